@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def publish_location(spark: SparkSession, db: str, name: str, location: str) -> DataFrame:
-    """Register (or repoint) catalog table db.name at a parquet folder and return it."""
+    """Register catalog table db.name over a parquet folder and return it.
+
+    The table is external: re-registering it only replaces catalog metadata,
+    never the files. Partitions of a partitioned folder are registered too;
+    re-creating (rather than relocating) the entry guarantees no partition
+    still points at an older version.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     qualified = f"{db}.{name}"
-    if spark.catalog.tableExists(qualified):
-        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {qualified}")
-    else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return spark.table(qualified)
 
 
