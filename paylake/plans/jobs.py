@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.operators import audit, customers, dashboard, gold, logs, merchants, reports, transactions
 from paylake.operators import latest as latest_ops
+from paylake.plans import dashboard as dashboard_plan
 from paylake.plans import gold as gold_plan
 from paylake.plans import silver as silver_plan
 from paylake.plans.layers import Layers
@@ -296,6 +297,13 @@ def top_fraud_customers(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.top_fraud_customers(customer_fraud_bands(spark, root))
 
 
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store the four dashboard datasets for the reporting window; return (dataset, rows)."""
+    layers = Layers(spark, root)
+    wh = Warehouse.fresh(spark, "dashboard")
+    return dashboard_plan.refresh_dashboard(wh, layers.fact, layers.dim_customer, _as_of(spark), _days(spark))
+
+
 # ---- build jobs ------------------------------------------------------------
 
 
