@@ -28,11 +28,8 @@ def to_cents(col: Column | str) -> Column:
 def fx_rate(currency: Column | str, rates: Mapping[str, Decimal] = rules.FX_RATES_TO_AUD) -> Column:
     """Rate to AUD for a standardised currency code, NULL for an unknown code."""
     cur = F.col(currency) if isinstance(currency, str) else currency
-    expr = None
-    for code, rate in rates.items():
-        value = F.lit(rate).cast(RATE)
-        expr = F.when(cur == code, value) if expr is None else expr.when(cur == code, value)
-    return expr.otherwise(F.lit(None).cast(RATE))
+    table = F.create_map(*[x for code, rate in rates.items() for x in (F.lit(code), F.lit(rate).cast(RATE))])
+    return F.try_element_at(table, cur)
 
 
 def amount_in_aud(amount: Column | str, rate: Column | str) -> Column:

@@ -18,6 +18,7 @@ from paylake.schemas import SILVER_TRANSACTION_COLUMNS, TRANSACTION
 
 REASON = "reject_reason"
 OUTCOME = "__outcome"
+CUR, ST = "__currency_code", "__status"
 CLEAN, REJECTED, UNRESOLVED = "clean", "rejected", "unresolved"
 
 PROFILE_METRICS = [
@@ -35,42 +36,54 @@ PROFILE_METRICS = [
 ]
 
 
-def _rules() -> list[tuple[str, Column]]:
+def _rules(cur: Column | None = None, st: Column | None = None) -> list[tuple[str, Column]]:
     amount = F.col("amount_usd")
+    cur = currency_code("currency") if cur is None else cur
+    st = norm("transaction_status") if st is None else st
     return [
         ("TXN_ID_NULL", F.col("transaction_id").isNull()),
         ("MERCHANT_ID_NULL", F.col("merchant_id").isNull()),
         ("CUSTOMER_ID_NULL", F.col("customer_id").isNull()),
         ("AMOUNT_NULL", amount.isNull()),
         ("AMOUNT_INVALID", amount <= 0),
-        ("CURRENCY_INVALID", ~currency_code("currency").isin(*rules.CURRENCIES)),
-        ("STATUS_INVALID", ~norm("transaction_status").isin(*rules.TRANSACTION_STATUSES)),
+        ("CURRENCY_INVALID", ~cur.isin(*rules.CURRENCIES)),
+        ("STATUS_INVALID", ~st.isin(*rules.TRANSACTION_STATUSES)),
     ]
 
 
-def passes_all_rules() -> Column:
+def passes_all_rules(cur: Column | None = None, st: Column | None = None) -> Column:
     """True only when every transaction rule is false (NULL counts as not passing)."""
     cond = None
-    for _, fails in _rules():
+    for _, fails in _rules(cur, st):
         ok = ~fails
         cond = ok if cond is None else cond & ok
     return F.coalesce(cond, F.lit(False))
 
 
 def tag_transactions(latest: DataFrame) -> DataFrame:
-    """Latest transaction rows with reject_reason and an outcome column."""
-    reason = first_failing(_rules())
-    return latest.withColumn(REASON, reason).withColumn(
-        OUTCOME,
-        F.when(F.col(REASON).isNotNull(), F.lit(REJECTED))
-        .when(passes_all_rules(), F.lit(CLEAN))
-        .otherwise(F.lit(UNRESOLVED)),
+    """Latest transaction rows with reject_reason and an outcome column.
+
+    The standardised currency and status are computed once per row and kept
+    in helper columns for the rules and the silver projection.
+    """
+    cur, st = F.col(CUR), F.col(ST)
+    return (
+        latest.withColumn(CUR, currency_code("currency"))
+        .withColumn(ST, norm("transaction_status"))
+        .withColumn(REASON, first_failing(_rules(cur, st)))
+        .withColumn(
+            OUTCOME,
+            F.when(F.col(REASON).isNotNull(), F.lit(REJECTED))
+            .when(passes_all_rules(cur, st), F.lit(CLEAN))
+            .otherwise(F.lit(UNRESOLVED)),
+        )
     )
 
 
 def standardise_transactions(rows: DataFrame, rates=rules.FX_RATES_TO_AUD) -> DataFrame:
     """Silver columns of valid transaction rows: AUD amount, fraud flag, failure category."""
-    cur, st = currency_code("currency"), norm("transaction_status")
+    cur = F.col(CUR) if CUR in rows.columns else currency_code("currency")
+    st = F.col(ST) if ST in rows.columns else norm("transaction_status")
     category = None
     for status, cat in rules.FAILURE_CATEGORY.items():
         category = F.when(st == status, F.lit(cat)) if category is None else category.when(st == status, F.lit(cat))

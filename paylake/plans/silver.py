@@ -110,24 +110,29 @@ def publish_silver(spark: SparkSession, wh: Warehouse, db: str = SILVER_DB) -> d
 def build_silver(spark: SparkSession, layers: Layers, wh: Warehouse) -> DataFrame:
     """Rebuild the whole silver layer and return its bronze-to-silver reconciliation.
 
-    Also publishes the views and stores the row counts and referential
-    integrity counts; integrity failures are reported, never fatal.
+    All silver tables are committed together, so readers switch from the old
+    layer to the new one at once. Afterwards the views are published and the
+    row counts and referential integrity counts stored; integrity failures are
+    reported, never fatal.
     """
-    clean = {
-        "customer": build_customers(layers, wh),
-        "merchant": build_merchants(layers, wh),
-        "transaction": build_transactions(layers, wh),
-    }
-    clean["transaction_log"] = build_logs(layers, wh, clean["transaction"])
+    with wh.atomic():
+        clean = {
+            "customer": build_customers(layers, wh),
+            "merchant": build_merchants(layers, wh),
+            "transaction": build_transactions(layers, wh),
+        }
+        clean["transaction_log"] = build_logs(layers, wh, clean["transaction"])
     publish_silver(spark, wh)
     rejects = {e: wh.read(t) for e, t in REJECTS.items()}
     bronze = {e: layers.bronze(e) for e in TABLES}
-    wh.replace("silver/row_counts", audit.silver_row_counts(clean))
-    wh.replace(
-        "silver/referential_integrity",
-        audit.referential_integrity(clean["transaction"], clean["merchant"], clean["customer"], clean["transaction_log"]),
-    )
-    return wh.replace("silver/data_quality_summary", audit.data_quality_summary(bronze, clean, rejects))
+    with wh.atomic():
+        wh.replace("silver/row_counts", audit.silver_row_counts(clean))
+        wh.replace(
+            "silver/referential_integrity",
+            audit.referential_integrity(clean["transaction"], clean["merchant"], clean["customer"], clean["transaction_log"]),
+        )
+        summary = wh.replace("silver/data_quality_summary", audit.data_quality_summary(bronze, clean, rejects))
+    return summary
 
 
 def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:
