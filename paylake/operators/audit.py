@@ -74,8 +74,15 @@ def silver_row_counts(clean: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    return child.select(key).join(parent.select(key), key, "left_anti")
+def _orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """One-row frame: child rows whose key has no parent row (NULL keys count as orphans).
+
+    The child is counted per key first, so the anti-join moves one row per key
+    and a hot key is combined map-side before any shuffle.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    missing = per_key.join(parent.select(key).distinct(), key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("count"))
 
 
 def referential_integrity(
@@ -83,20 +90,20 @@ def referential_integrity(
 ) -> DataFrame:
     """(check_type, count) of clean rows whose reference has no clean counterpart."""
     checks = [
-        ("Transactions with invalid merchant_id", _orphans(clean_txn, clean_merchant, "merchant_id")),
-        ("Transactions with invalid customer_id", _orphans(clean_txn, clean_customer, "customer_id")),
-        ("Logs without matching transaction", _orphans(clean_log, clean_txn, "transaction_id")),
+        ("Transactions with invalid merchant_id", _orphan_rows(clean_txn, clean_merchant, "merchant_id")),
+        ("Transactions with invalid customer_id", _orphan_rows(clean_txn, clean_customer, "customer_id")),
+        ("Logs without matching transaction", _orphan_rows(clean_log, clean_txn, "transaction_id")),
     ]
     out = None
-    for label, df in checks:
-        part = df.agg(F.count(F.lit(1)).alias("count")).select(F.lit(label).alias("check_type"), "count")
+    for label, counted in checks:
+        part = counted.select(F.lit(label).alias("check_type"), "count")
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def orphan_check(fact: DataFrame, dim: DataFrame, key: str, label: str) -> DataFrame:
     """One row: label, fact rows whose key is missing from the dimension, pass/fail."""
-    n = _orphans(fact, dim, key).agg(F.count(F.lit(1)).alias("orphan_count"))
+    n = _orphan_rows(fact, dim, key).withColumnRenamed("count", "orphan_count")
     return n.select(
         F.lit(label).alias("validation_check"),
         "orphan_count",

@@ -87,8 +87,8 @@ def transactions_analytics(
 
     Customer and merchant ids come from the dimensions, so an orphan shows NULL.
     The joins are left outer joins on each dimension's unique key; Spark picks
-    broadcast or sort-merge from the measured sizes, and AQE splits a skewed
-    fact-side partition.
+    broadcast or sort-merge from the measured sizes, and adaptive execution
+    splits a skewed fact-side partition (a shared account, a hot merchant).
     """
     c = customers.select(
         F.col("customer_id").alias("c_customer_id"),
@@ -117,10 +117,12 @@ def transactions_analytics(
         "last_error_message",
         "last_system_component",
     )
+    # The log summary joins first: fact and rollup are both keyed by
+    # transaction_id, so that join can reuse their partitioning.
     joined = (
-        fact.join(c, fact["customer_id"] == c["c_customer_id"], "left")
+        fact.join(lg, fact["transaction_id"] == lg["l_transaction_id"], "left")
+        .join(c, fact["customer_id"] == c["c_customer_id"], "left")
         .join(m, fact["merchant_id"] == m["m_merchant_id"], "left")
-        .join(lg, fact["transaction_id"] == lg["l_transaction_id"], "left")
     )
     approved = F.when(F.col("transaction_status") == rules.APPROVED, 1).otherwise(0)
     domestic = F.coalesce(F.col("customer_country") == F.col("merchant_country"), F.lit(False))
