@@ -107,3 +107,26 @@ def test_fraud_alerts_first_valid_version(spark, wh):
     streams.fraud_alerts_stream(stream, wh, os.path.join(wh.root, "_ck"))
     got = {r["transaction_id"]: (r["customer_id"], r["alert_versions"]) for r in incremental.current(wh, streams.ALERTS).collect()}
     assert got == {"T1": (6, 2), "T3": (8, 2)}
+
+
+def test_event_summary_and_daily_totals_over_several_batches(spark, data_dir):
+    from tests.compare import duck
+
+    root = os.path.join(data_dir, "sf0.001")
+    con = duck(root)
+    from paylake.plans import reference_sql as sql
+
+    logs = read_bronze(spark, root, "transaction_log")
+    wh = Warehouse.fresh(spark, "events")
+    folder = _files(spark, logs.unionByName(logs.limit(50)), 3)
+    stream = spark.readStream.schema(logs.schema).option("maxFilesPerTrigger", "1").parquet(os.path.join(folder, "part*"))
+    streams.event_summary_stream(stream, wh, os.path.join(wh.root, "_ck"))
+    assert_same_rows(incremental.current(wh, streams.EVENT_SUMMARY).collect(), con.execute(sql.STREAM_TRANSACTION_EVENT_SUMMARY).fetchall())
+
+    raw = read_bronze(spark, root, "transaction")
+    wh2 = Warehouse.fresh(spark, "totals")
+    folder2 = _files(spark, raw, 3)
+    stream2 = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "1").parquet(os.path.join(folder2, "part*"))
+    streams.daily_status_totals_stream(stream2, wh2, os.path.join(wh2.root, "_ck"))
+    got = wh2.read(streams.DAILY_TOTALS).select("transaction_date", "transaction_status", "transaction_count", "total_amount_aud")
+    assert_same_rows(got.collect(), con.execute(sql.STREAM_DAILY_STATUS_TOTALS).fetchall())
