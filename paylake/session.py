@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from measured
 # sizes, coalesces small shuffle partitions and splits skewed ones; timestamps
-# are zone-less, so the session zone only matters for display.
+# are zone-less, so the session zone only matters for display. Streaming state
+# (per-transaction aggregates, seen log rows) lives in RocksDB on local disk
+# instead of the executor heap, so it can grow with the data.
 DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
