@@ -171,6 +171,25 @@ def reject_reason_counts(rejects: Mapping[str, DataFrame]) -> DataFrame:
     return out.orderBy("entity", "reject_reason")
 
 
+def reject_trend(rejects: Mapping[str, DataFrame]) -> DataFrame:
+    """Quarantined rows per entity, reject reason and load day, to watch data quality over time.
+
+    The load day is the calendar date of the rejected version's load_timestamp
+    (NULL when the load time is missing).
+    """
+    labels = {"customer": "CUSTOMERS", "merchant": "MERCHANTS", "transaction": "TRANSACTIONS"}
+    out = None
+    for entity, label in labels.items():
+        part = (
+            rejects[entity]
+            .groupBy(F.to_date("load_timestamp").alias("load_date"), "reject_reason")
+            .agg(F.count(F.lit(1)).alias("reject_count"))
+            .select(F.lit(label).alias("entity"), "load_date", "reject_reason", "reject_count")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.orderBy("entity", F.col("load_date").asc_nulls_first(), "reject_reason")
+
+
 def approx_distinct_counts(
     raw_txn: DataFrame, raw_log: DataFrame, raw_customer: DataFrame, rsd: float = 0.01, exact_below: int = 2000
 ) -> DataFrame:

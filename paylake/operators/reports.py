@@ -235,3 +235,25 @@ def component_errors(fact: DataFrame, log_agg: DataFrame) -> DataFrame:
         ratio_half_up(F.col("error_count"), F.col("transaction_count"), 2, factor=100).alias("error_rate_pct"),
         ratio_half_up(F.col("events"), F.col("transaction_count"), 2).alias("avg_log_events_per_transaction"),
     ).orderBy(F.col("error_count").desc(), F.col("system_component").asc_nulls_first())
+
+
+def daily_component_errors(fact: DataFrame, log_agg: DataFrame) -> DataFrame:
+    """Per day and handling system component: transactions, errors and fraud detections.
+
+    Transactions without a log summary are left out, as in component_errors.
+    The rollup is joined to the fact's date only (both keyed by transaction_id).
+    """
+    handled = log_agg.join(fact.select("transaction_id", "transaction_date_key"), "transaction_id")
+    g = handled.groupBy("transaction_date_key", F.col("last_system_component").alias("system_component")).agg(
+        _n().alias("transaction_count"),
+        F.sum("has_error").cast("bigint").alias("error_count"),
+        F.sum("has_fraud_detection").cast("bigint").alias("fraud_detection_count"),
+    )
+    return g.select(
+        "transaction_date_key",
+        "system_component",
+        "transaction_count",
+        "error_count",
+        "fraud_detection_count",
+        ratio_half_up(F.col("error_count"), F.col("transaction_count"), 2, factor=100).alias("error_rate_pct"),
+    ).orderBy("transaction_date_key", F.col("system_component").asc_nulls_first())

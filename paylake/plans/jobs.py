@@ -156,6 +156,11 @@ def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     return audit.reject_reason_counts(_rejects(Layers(spark, root)))
 
 
+def reject_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per entity, reason and load day."""
+    return audit.reject_trend(_rejects(Layers(spark, root)))
+
+
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root)
     return audit.approx_distinct_counts(
@@ -261,6 +266,12 @@ def component_errors(spark: SparkSession, root: str) -> DataFrame:
     return reports.component_errors(layers.fact, layers.log_rollup)
 
 
+def daily_component_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Errors and fraud detections per day and handling system component."""
+    layers = Layers(spark, root)
+    return reports.daily_component_errors(layers.fact, layers.log_rollup)
+
+
 # ---- dashboard -------------------------------------------------------------
 
 

@@ -485,6 +485,23 @@ SELECT * FROM (
 ) ORDER BY entity, reject_reason
 """
 
+REJECT_TREND = f"""
+SELECT * FROM (
+  SELECT 'CUSTOMERS' AS entity, CAST(load_timestamp AS DATE) AS load_date, reject_reason, count(*) AS reject_count
+  FROM ({REJECT_CUSTOMERS}) GROUP BY 2, 3
+  UNION ALL SELECT 'MERCHANTS', CAST(load_timestamp AS DATE), reject_reason, count(*) FROM ({REJECT_MERCHANTS}) GROUP BY 2, 3
+  UNION ALL SELECT 'TRANSACTIONS', CAST(load_timestamp AS DATE), reject_reason, count(*) FROM ({REJECT_TRANSACTIONS}) GROUP BY 2, 3
+) ORDER BY entity, load_date NULLS FIRST, reject_reason
+"""
+
+DAILY_COMPONENT_ERRORS = f"""
+SELECT f.transaction_date_key, l.last_system_component AS system_component, count(*) AS transaction_count,
+  CAST(sum(l.has_error) AS BIGINT) AS error_count, CAST(sum(l.has_fraud_detection) AS BIGINT) AS fraud_detection_count,
+  {_pct("sum(l.has_error)", "count(*)")} AS error_rate_pct
+FROM ({GOLD_FACT_TRANSACTIONS}) f JOIN ({LOG_ROLLUP}) l ON f.transaction_id = l.transaction_id
+GROUP BY 1, 2 ORDER BY 1, 2 NULLS FIRST
+"""
+
 # ---- dashboard (as_of 2026-12-31, 90 days) -------------------------------------
 
 

@@ -32,6 +32,8 @@ CASES = {
     "silver_row_counts": sql.SILVER_ROW_COUNTS,
     "referential_integrity": sql.REFERENTIAL_INTEGRITY,
     "reject_reason_counts": sql.REJECT_REASON_COUNTS,
+    "reject_trend": sql.REJECT_TREND,
+    "daily_component_errors": sql.DAILY_COMPONENT_ERRORS,
     "gold_dim_customer": sql.GOLD_DIM_CUSTOMER,
     "gold_dim_merchant": sql.GOLD_DIM_MERCHANT,
     "log_rollup": sql.LOG_ROLLUP,
