@@ -33,7 +33,8 @@ def _n_if(cond: Column) -> Column:
 
 
 def _sum_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, _aud()))
+    """Sum of amount_aud over rows where cond holds; 0 (not NULL) when no row does."""
+    return F.sum(F.when(cond, _aud()).otherwise(F.lit(0).cast("decimal(18,2)")))
 
 
 def money(col: Column | str) -> Column:

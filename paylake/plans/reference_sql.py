@@ -393,7 +393,7 @@ SELECT m.merchant_country, count(*) AS total_transactions,
   count(*) FILTER (WHERE f.is_fraud) AS fraud_count,
   {_pct("count(*) FILTER (WHERE f.is_fraud)", "count(*)")} AS fraud_rate_pct,
   CAST(sum(f.amount_aud) AS DOUBLE) AS total_revenue_aud,
-  CAST(sum(f.amount_aud) FILTER (WHERE f.transaction_status <> 'APPROVED') AS DOUBLE) AS lost_revenue_aud
+  CAST(sum(CASE WHEN f.transaction_status <> 'APPROVED' THEN f.amount_aud ELSE 0 END) AS DOUBLE) AS lost_revenue_aud
 FROM ({GOLD_FACT_TRANSACTIONS}) f JOIN ({GOLD_DIM_MERCHANT}) m ON f.merchant_id = m.merchant_id
 GROUP BY 1 ORDER BY failure_rate_pct DESC, merchant_country
 """
@@ -405,8 +405,8 @@ SELECT c.customer_id, c.customer_country, c.customer_age, c.risk_score, c.uses_t
   count(*) FILTER (WHERE f.is_fraud) AS fraud_count,
   count(*) FILTER (WHERE f.transaction_status <> 'APPROVED') AS failed_count,
   CAST(sum(f.amount_aud) AS DOUBLE) AS total_attempted_aud,
-  CAST(sum(f.amount_aud) FILTER (WHERE f.transaction_status = 'APPROVED') AS DOUBLE) AS total_approved_aud,
-  CAST(sum(f.amount_aud) FILTER (WHERE f.is_fraud) AS DOUBLE) AS fraud_amount_aud
+  CAST(sum(CASE WHEN f.transaction_status = 'APPROVED' THEN f.amount_aud ELSE 0 END) AS DOUBLE) AS total_approved_aud,
+  CAST(sum(CASE WHEN f.is_fraud THEN f.amount_aud ELSE 0 END) AS DOUBLE) AS fraud_amount_aud
 FROM ({GOLD_DIM_CUSTOMER}) c JOIN ({GOLD_FACT_TRANSACTIONS}) f ON f.customer_id = c.customer_id
 WHERE c.risk_score > 700 OR c.uses_twofactor_auth = false
 GROUP BY 1, 2, 3, 4, 5) WHERE fraud_count > 0 OR failed_count > 2

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from paylake.operators import audit, customers, dashboard, gold, merchants, reports, transactions
-from tests.rows import customer, frame, log, merchant, txn
+from tests.rows import customer, frame, merchant, txn
 
 
 def fact_of(spark, rows):
@@ -55,7 +55,9 @@ def test_high_risk_needs_false_not_null_twofactor(spark):
     fact = fact_of(spark, [txn("T1", cid=1, status="FRAUD_DETECTED"), txn("T2", cid=2, status="FRAUD_DETECTED")])
     dims = spark.createDataFrame([(1, "US", 40, 700, None), (2, "US", 40, 500, False)],
                                  "customer_id bigint, customer_country string, customer_age int, risk_score int, uses_twofactor_auth boolean")
-    assert [r["customer_id"] for r in reports.high_risk_customers(fact, dims).collect()] == [2]
+    rows = reports.high_risk_customers(fact, dims).collect()
+    assert [r["customer_id"] for r in rows] == [2]
+    assert rows[0]["total_approved_aud"] == 0.0 and rows[0]["fraud_amount_aud"] == 153.0
 
 
 def test_status_report_shares_sum_to_all_rows(spark):
