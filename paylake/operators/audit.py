@@ -11,10 +11,6 @@ from paylake import rules
 from paylake.functions import ratio_half_up, to_double
 
 
-def _count(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
-
-
 def merge_rows(frames: list[DataFrame]) -> DataFrame:
     """Combine one-row frames with disjoint columns into a single row (no cross join)."""
     cols = [c for df in frames for c in df.columns]

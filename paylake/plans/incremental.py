@@ -138,21 +138,21 @@ def current(wh: Warehouse, table: str) -> DataFrame:
     return wh.read(table).drop(BUCKET)
 
 
-def upsert_customers(wh: Warehouse, batch: DataFrame) -> DataFrame:
+def upsert_customers(wh: Warehouse, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply raw customer versions; returns the silver customer table after the batch."""
-    merge_batch(wh, CUSTOMERS, batch)
+    merge_batch(wh, CUSTOMERS, batch, buckets)
     return current(wh, CUSTOMERS.clean_table)
 
 
-def upsert_merchants(wh: Warehouse, batch: DataFrame) -> DataFrame:
+def upsert_merchants(wh: Warehouse, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply raw merchant versions; returns the silver merchant table after the batch."""
-    merge_batch(wh, MERCHANTS, batch)
+    merge_batch(wh, MERCHANTS, batch, buckets)
     return current(wh, MERCHANTS.clean_table)
 
 
-def upsert_transactions(wh: Warehouse, batch: DataFrame) -> DataFrame:
+def upsert_transactions(wh: Warehouse, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Apply raw transaction versions; returns the silver fact after the batch."""
-    merge_batch(wh, TRANSACTIONS, batch)
+    merge_batch(wh, TRANSACTIONS, batch, buckets)
     return current(wh, TRANSACTIONS.clean_table)
 
 

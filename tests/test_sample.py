@@ -1,0 +1,35 @@
+"""Seeded sample tables: deterministic, in domain, and usable by the warehouse."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from paylake import rules
+from paylake.operators import transactions
+from paylake.sources import sample
+
+
+def test_samples_are_deterministic_and_in_domain(spark):
+    m1 = sample.generate_merchants(spark, 200, seed=3).collect()
+    m2 = sample.generate_merchants(spark, 200, seed=3).collect()
+    assert m1 == m2 and len({r["merchant_id"] for r in m1}) == 200
+    assert all(5411 <= r["merchant_category_code"] <= 5999 for r in m1)
+    c = sample.generate_customers(spark, 500, seed=3)
+    stats = c.agg(F.min("customer_age"), F.max("customer_age"), F.min("risk_score"), F.max("risk_score")).first()
+    assert 18 <= stats[0] and stats[1] <= 80 and 300 <= stats[2] and stats[3] <= 850
+
+
+def test_transactions_duplicates_and_logs(spark):
+    as_of = dt.datetime(2026, 12, 31)
+    tx = sample.generate_transactions(spark, 5000, n_merchants=50, n_customers=300, seed=5, as_of=as_of)
+    statuses = {r[0]: r[1] for r in tx.groupBy("transaction_status").count().collect()}
+    assert set(statuses) <= set(rules.TRANSACTION_STATUSES) and statuses["APPROVED"] > 3500
+    span = tx.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    assert span[0] >= as_of - dt.timedelta(days=30) and span[1] <= as_of
+    with_dups = sample.inject_duplicates(tx, seed=5, cap=20)
+    assert 5000 < with_dups.count() <= 5020
+    assert transactions.clean_transactions(with_dups).count() == 5000
+    logs = sample.derive_logs(with_dups, seed=5)
+    assert logs.count() == with_dups.count()
+    fraud = logs.join(tx.where("transaction_status = 'FRAUD_DETECTED'"), "transaction_id", "left_semi")
+    assert {r["event_type"] for r in fraud.collect()} <= {"FRAUD_DETECTION"}

@@ -66,3 +66,13 @@ def test_rerun_after_stop_equals_clean_run(spark, data_dir):
     assert_same_rows(rerun.collect(), Layers(spark, root).fact.collect())
     again = build_warehouse(spark, Warehouse(spark, wh.root), load=False)
     assert_same_rows(again.collect(), rerun.collect())
+
+
+def test_ingest_appends_every_row_each_load(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    wh = Warehouse.fresh(spark, "ingest")
+    first = ingest_bronze(spark, wh, {"transaction": source_files(root)["transaction"]})["transaction"]
+    raw = spark.read.parquet(source_files(root)["transaction"])
+    assert_same_rows(first.collect(), raw.collect())
+    second = ingest_bronze(spark, wh, {"transaction": source_files(root)["transaction"]})["transaction"]
+    assert second.count() == 2 * raw.count()
