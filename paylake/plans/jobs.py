@@ -38,80 +38,99 @@ def _days(spark: SparkSession) -> int:
 
 
 def latest_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version of every customer key in the raw customer table."""
     return latest_ops.latest_customers(Layers(spark, root).bronze("customer"))
 
 
 def profile_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Eleven data-quality counts over raw and newest customer rows."""
     return customers.profile_customers(Layers(spark, root).bronze("customer"))
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised customer dimension: newest versions that pass every customer rule."""
     return Layers(spark, root).clean_customers
 
 
 def reject_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined customers: raw newest version plus the first failing rule."""
     return Layers(spark, root).reject_customers
 
 
 def latest_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version of every merchant key in the raw merchant table."""
     return latest_ops.latest_merchants(Layers(spark, root).bronze("merchant"))
 
 
 def profile_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Eight data-quality counts over raw and newest merchant rows."""
     return merchants.profile_merchants(Layers(spark, root).bronze("merchant"))
 
 
 def clean_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised merchant dimension: newest versions that pass every merchant rule."""
     return Layers(spark, root).clean_merchants
 
 
 def reject_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined merchants: raw newest version plus the first failing rule."""
     return Layers(spark, root).reject_merchants
 
 
 def latest_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Newest delivered version of every transaction key."""
     return latest_ops.latest_transactions(Layers(spark, root).bronze("transaction"))
 
 
 def profile_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Eleven data-quality counts over raw and newest transaction rows."""
     return transactions.profile_transactions(Layers(spark, root).bronze("transaction"))
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Validated, standardised transactions in AUD with fraud flag and failure category."""
     return Layers(spark, root).clean_transactions
 
 
 def reject_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined transactions: raw newest version plus the first failing rule."""
     return Layers(spark, root).reject_transactions
 
 
 def unresolved_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Newest transactions in neither output because currency or status is NULL."""
     return Layers(spark, root).unresolved_transactions
 
 
 def transaction_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction keys delivered more than once, with version counts and change flags."""
     return transactions.transaction_version_history(Layers(spark, root).bronze("transaction"))
 
 
 def profile_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Six data-quality counts over raw and deduplicated log events."""
     layers = Layers(spark, root)
     return logs.profile_logs(layers.bronze("transaction_log"), layers.clean_transactions)
 
 
 def clean_logs(spark: SparkSession, root: str) -> DataFrame:
+    """One standardised latest log event per clean transaction."""
     return Layers(spark, root).clean_logs
 
 
 def log_count_check(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log rows against distinct raw transaction ids."""
     layers = Layers(spark, root)
     return logs.log_count_check(layers.bronze("transaction_log"), layers.bronze("transaction"))
 
 
 def fraud_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean transaction whose status is FRAUD_DETECTED."""
     return reports.fraud_transactions(Layers(spark, root).clean_transactions)
 
 
 def fraud_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and unrounded AUD amounts by fraud flag and failure category."""
     return reports.fraud_summary(Layers(spark, root).clean_transactions)
 
 
@@ -136,16 +155,19 @@ def _rejects(layers: Layers) -> dict[str, DataFrame]:
 
 
 def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze-to-silver reconciliation: raw, clean, rejected counts and clean share per entity."""
     layers = Layers(spark, root)
     bronze = {e: layers.bronze(e) for e in ("customer", "merchant", "transaction", "transaction_log")}
     return audit.data_quality_summary(bronze, _clean(layers), _rejects(layers))
 
 
 def silver_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each clean silver table."""
     return audit.silver_row_counts(_clean(Layers(spark, root)))
 
 
 def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Clean rows whose references have no clean counterpart."""
     layers = Layers(spark, root)
     return audit.referential_integrity(
         layers.clean_transactions, layers.clean_merchants, layers.clean_customers, layers.clean_logs
@@ -153,6 +175,7 @@ def referential_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows per entity and reject reason."""
     return audit.reject_reason_counts(_rejects(Layers(spark, root)))
 
 
@@ -162,6 +185,7 @@ def reject_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct-key counts of the raw tables (exact when small)."""
     layers = Layers(spark, root)
     return audit.approx_distinct_counts(
         layers.bronze("transaction"), layers.bronze("transaction_log"), layers.bronze("customer")
@@ -172,14 +196,17 @@ def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Gold customer dimension."""
     return Layers(spark, root).dim_customer
 
 
 def gold_dim_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """Gold merchant dimension."""
     return Layers(spark, root).dim_merchant
 
 
 def log_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per-transaction summary of its clean log events."""
     return Layers(spark, root).log_rollup
 
 
@@ -192,25 +219,30 @@ def gold_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_customers_check(spark: SparkSession, root: str) -> DataFrame:
+    """Pass/fail count of fact rows without a gold customer."""
     layers = Layers(spark, root)
     return audit.orphan_customers_check(layers.fact, layers.dim_customer)
 
 
 def orphan_merchants_check(spark: SparkSession, root: str) -> DataFrame:
+    """Pass/fail count of fact rows without a gold merchant."""
     layers = Layers(spark, root)
     return audit.orphan_merchants_check(layers.fact, layers.dim_merchant)
 
 
 def gold_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the four gold tables."""
     layers = Layers(spark, root)
     return audit.gold_row_counts(layers.dim_customer, layers.dim_merchant, layers.log_rollup, layers.fact)
 
 
 def gold_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of the gold fact: totals, fraud, approvals, failures, revenue."""
     return audit.gold_quality_metrics(Layers(spark, root).fact)
 
 
 def build_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row completion summary of the gold layer."""
     layers = Layers(spark, root)
     return audit.build_summary(layers.dim_customer, layers.dim_merchant, layers.log_rollup, layers.fact)
 
@@ -226,10 +258,12 @@ def transactions_analytics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analytics_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The ten rows of the wide analytics view with the smallest transaction ids."""
     return gold.analytics_preview(Layers(spark, root).analytics)
 
 
 def status_revenue_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per status: count, share, AUD total and revenue gained or lost."""
     return reports.status_revenue_impact(Layers(spark, root).fact)
 
 
@@ -239,29 +273,35 @@ def flagship_success_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Failure categories with their share of failures and the AUD revenue lost."""
     return reports.failure_breakdown(Layers(spark, root).fact)
 
 
 def daily_country_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Newest 100 (customer country, day) groups by volume with rate, revenue, approvals, fraud."""
     layers = Layers(spark, root)
     return reports.daily_country_volume(layers.fact, layers.dim_customer)
 
 
 def merchant_country_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Failure and fraud rates and lost AUD revenue by merchant country."""
     layers = Layers(spark, root)
     return reports.merchant_country_failures(layers.fact, layers.dim_merchant)
 
 
 def high_risk_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Top 50 risky customers (high score or no two-factor) with fraud or repeated failures."""
     layers = Layers(spark, root)
     return reports.high_risk_customers(layers.fact, layers.dim_customer)
 
 
 def payment_type_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Success rate, fraud and AUD revenue per standardised payment type."""
     return reports.payment_type_performance(Layers(spark, root).fact)
 
 
 def component_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Error and fraud-detection rates by the system component that handled each transaction."""
     layers = Layers(spark, root)
     return reports.component_errors(layers.fact, layers.log_rollup)
 
@@ -276,35 +316,43 @@ def daily_component_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lookback_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Gold fact rows inside the dashboard lookback window."""
     return dashboard.lookback(Layers(spark, root).fact, _as_of(spark), _days(spark))
 
 
 def kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Headline dashboard figures for the lookback window."""
     return dashboard.kpis(Layers(spark, root).fact, _as_of(spark), _days(spark))
 
 
 def outcome_split(spark: SparkSession, root: str) -> DataFrame:
+    """Approved versus failed counts and AUD amounts in the lookback window."""
     return dashboard.outcome_split(Layers(spark, root).fact, _as_of(spark), _days(spark))
 
 
 def revenue_gained_lost(spark: SparkSession, root: str) -> DataFrame:
+    """Two-row revenue gained and lost dataset for the lookback window."""
     return dashboard.revenue_gained_lost(outcome_split(spark, root))
 
 
 def country_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Failure counts by customer country and failure kind in the lookback window."""
     layers = Layers(spark, root)
     return dashboard.country_failures(layers.fact, layers.dim_customer, _as_of(spark), _days(spark))
 
 
 def country_failure_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Country failure counts with readable names, most failures first."""
     return dashboard.country_failure_ranking(country_failures(spark, root))
 
 
 def customer_fraud_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with fraud in the lookback window, their fraud share and risk band."""
     return dashboard.customer_fraud_bands(Layers(spark, root).fact, _as_of(spark), _days(spark))
 
 
 def top_fraud_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty customers with the highest fraud share in the lookback window."""
     return dashboard.top_fraud_customers(customer_fraud_bands(spark, root))
 
 
@@ -325,31 +373,37 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_customer_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver customer table, rejects and profile; return the stored table."""
     wh = Warehouse.fresh(spark, "silver-customer")
     return silver_plan.build_customers(Layers(spark, root), wh)
 
 
 def silver_merchant_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver merchant table, rejects and profile; return the stored table."""
     wh = Warehouse.fresh(spark, "silver-merchant")
     return silver_plan.build_merchants(Layers(spark, root), wh)
 
 
 def silver_transaction_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver fact, rejects and profile; return the stored fact."""
     wh = Warehouse.fresh(spark, "silver-transaction")
     return silver_plan.build_transactions(Layers(spark, root), wh)
 
 
 def silver_log_build(spark: SparkSession, root: str) -> DataFrame:
+    """Write the silver log table and its profile; return the stored table."""
     wh = Warehouse.fresh(spark, "silver-log")
     return silver_plan.build_logs(Layers(spark, root), wh)
 
 
 def silver_layer_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the whole silver layer; return its reconciliation."""
     wh = Warehouse.fresh(spark, "silver")
     return silver_plan.build_silver(spark, Layers(spark, root), wh)
 
 
 def gold_layer_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build silver and gold, run the checks, publish the view; return the build summary."""
     wh = Warehouse.fresh(spark, "gold")
     silver_plan.build_silver(spark, Layers(spark, root), wh)
     return gold_plan.build_gold(spark, wh)

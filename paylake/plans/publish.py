@@ -19,7 +19,10 @@ def publish_location(spark: SparkSession, db: str, name: str, location: str) ->
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     qualified = f"{db}.{name}"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    if spark.catalog.tableExists(qualified):
+        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            raise RuntimeError(f"{qualified} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {qualified}")
     spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
     if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
