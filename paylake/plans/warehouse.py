@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.plans.gold import TABLES as GOLD
 from paylake.plans.gold import build_gold
 from paylake.plans.layers import Layers
+from paylake.plans.silver import TABLES as SILVER
 from paylake.plans.silver import build_silver
 from paylake.sources.bronze import FILES, read_raw
 from paylake.sources.warehouse import Warehouse
@@ -53,3 +54,50 @@ def build_warehouse(spark: SparkSession, wh: Warehouse, load: bool = True, root:
     build_silver(spark, layers, wh)
     build_gold(spark, wh)
     return wh.read(GOLD["fact_transactions"])
+
+
+class StoredLayers:
+    """The committed silver and gold tables of a warehouse under the names Layers uses.
+
+    Reports and dashboard datasets take these frames the same way they take the
+    lazy layers, but read stored tables: no dedup is recomputed, and date
+    windows prune the fact's day partitions.
+    """
+
+    def __init__(self, wh: Warehouse):
+        self.warehouse = wh
+
+    def _table(self, name: str) -> DataFrame:
+        return self.warehouse.read(name)
+
+    @property
+    def clean_customers(self) -> DataFrame:
+        return self._table(SILVER["customer"])
+
+    @property
+    def clean_merchants(self) -> DataFrame:
+        return self._table(SILVER["merchant"])
+
+    @property
+    def clean_transactions(self) -> DataFrame:
+        return self._table(SILVER["transaction"])
+
+    @property
+    def clean_logs(self) -> DataFrame:
+        return self._table(SILVER["transaction_log"])
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._table(GOLD["dim_customer"])
+
+    @property
+    def dim_merchant(self) -> DataFrame:
+        return self._table(GOLD["dim_merchant"])
+
+    @property
+    def log_rollup(self) -> DataFrame:
+        return self._table(GOLD["dim_transaction_log_agg"])
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._table(GOLD["fact_transactions"])

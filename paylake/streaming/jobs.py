@@ -60,6 +60,7 @@ def _exactly_once(wh: Warehouse, stream_name: str, apply):
 
 
 def merge_stream(stream: DataFrame, wh: Warehouse, name: str, apply, checkpoint: str, available_now: bool = True):
+    """Run apply(batch) on every micro-batch exactly once, with progress in checkpoint."""
     writer = stream.writeStream.foreachBatch(_exactly_once(wh, name, apply)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
@@ -179,10 +180,6 @@ def _upsert_by_key_stream(running: DataFrame, wh: Warehouse, table: str, key: st
     return query
 
 
-def read_result(wh: Warehouse, table: str) -> DataFrame:
-    return incremental.current(wh, table)
-
-
 # ---- runnable jobs over a folder of raw tables (one pass until caught up) ----
 
 def _stream_of(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -207,12 +204,14 @@ def stream_silver_transaction_upsert(spark: SparkSession, root: str) -> DataFram
 
 
 def stream_daily_status_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw transactions into running per-day, per-status totals; return the totals."""
     wh = Warehouse.fresh(spark, "stream-totals")
     daily_status_totals_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/totals")
     return wh.read(DAILY_TOTALS).select("transaction_date", "transaction_status", "transaction_count", "total_amount_aud")
 
 
 def stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw transactions into one fraud alert per transaction; return the alerts."""
     wh = Warehouse.fresh(spark, "stream-alerts")
     fraud_alerts_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/alerts")
     if not wh.exists(ALERTS):
@@ -221,6 +220,7 @@ def stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_transaction_event_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw log events into a running per-transaction summary; return the summary."""
     wh = Warehouse.fresh(spark, "stream-events")
     event_summary_stream(_stream_of(spark, root, "transaction_log"), wh, f"{wh.root}/_checkpoints/events")
     return incremental.current(wh, EVENT_SUMMARY)

@@ -76,3 +76,27 @@ def test_ingest_appends_every_row_each_load(spark, data_dir):
     assert_same_rows(first.collect(), raw.collect())
     second = ingest_bronze(spark, wh, {"transaction": source_files(root)["transaction"]})["transaction"]
     assert second.count() == 2 * raw.count()
+
+
+def test_reports_over_stored_tables_equal_lazy_ones(spark, data_dir):
+    from paylake.operators import dashboard, reports
+    from paylake.plans.warehouse import StoredLayers
+
+    root = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse.fresh(spark, "stored")
+    build_warehouse(spark, wh, load=True, root=root)
+    stored, lazy = StoredLayers(wh), Layers(spark, root)
+    assert_same_rows(reports.merchant_country_failures(stored.fact, stored.dim_merchant).collect(),
+                     reports.merchant_country_failures(lazy.fact, lazy.dim_merchant).collect())
+    assert_same_rows(reports.component_errors(stored.fact, stored.log_rollup).collect(),
+                     reports.component_errors(lazy.fact, lazy.log_rollup).collect())
+    assert_same_rows(dashboard.customer_fraud_bands(stored.fact, "2026-12-31", 30).collect(),
+                     dashboard.customer_fraud_bands(lazy.fact, "2026-12-31", 30).collect())
+
+
+def test_many_partition_versions_are_compacted(spark):
+    wh = Warehouse.fresh(spark, "compact")
+    for i in range(7):
+        wh.replace_partitions("t", spark.createDataFrame([(i, str(i % 3))], "k int, p string"), "p", [str(i % 3)], max_versions=3)
+    assert sorted((r["k"], r["p"]) for r in wh.read("t").collect()) == [(4, "1"), (5, "2"), (6, "0")]
+    assert len(wh._live("t")) < 3
