@@ -130,3 +130,29 @@ def test_event_summary_and_daily_totals_over_several_batches(spark, data_dir):
     streams.daily_status_totals_stream(stream2, wh2, os.path.join(wh2.root, "_ck"))
     got = wh2.read(streams.DAILY_TOTALS).select("transaction_date", "transaction_status", "transaction_count", "total_amount_aud")
     assert_same_rows(got.collect(), con.execute(sql.STREAM_DAILY_STATUS_TOTALS).fetchall())
+
+
+def test_replayed_batch_is_applied_once(spark, wh):
+    applied = []
+    handler = streams._exactly_once(wh, "replay", lambda b: applied.append(b.count()))
+    batch = frame(spark, "transaction", [txn("T1")])
+    handler(batch, 0)
+    handler(batch, 0)
+    handler(batch, 1)
+    assert applied == [1, 1]
+    assert Warehouse(spark, wh.root).has_mark("_streams/replay", "0")
+
+
+def test_failed_batch_leaves_no_trace_and_can_rerun(spark, wh):
+    def boom(batch):
+        incremental.merge_batch(wh, incremental.TRANSACTIONS, batch)
+        raise RuntimeError("driver lost mid-batch")
+
+    batch = frame(spark, "transaction", [txn("T1"), txn("T2", currency="BTC")])
+    with pytest.raises(RuntimeError):
+        streams._exactly_once(wh, "upsert", boom)(batch, 0)
+    fresh = Warehouse(spark, wh.root)
+    assert not fresh.exists(incremental.TRANSACTIONS.clean_table)
+    streams._exactly_once(fresh, "upsert", lambda b: incremental.merge_batch(fresh, incremental.TRANSACTIONS, b))(batch, 0)
+    assert [r["transaction_id"] for r in incremental.current(fresh, incremental.TRANSACTIONS.clean_table).collect()] == ["T1"]
+    assert [r["transaction_id"] for r in incremental.current(fresh, incremental.TRANSACTIONS.reject_table).collect()] == ["T2"]
