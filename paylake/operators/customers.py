@@ -7,12 +7,12 @@ makes them disjoint and together equal to the latest rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylake import rules
 from paylake.functions import norm, pick_or
-from paylake.operators.latest import latest_customers
+from paylake.operators.latest import latest_customers, recency_order
 from paylake.operators.quality import count_if, first_failing, metrics_long, rows_with_repeated_key
 from paylake.schemas import SILVER_CUSTOMER_COLUMNS
 
@@ -108,3 +108,31 @@ def profile_customers(raw: DataFrame, latest: DataFrame | None = None) -> DataFr
         .unionByName(metrics_long(on_latest, [m for m in PROFILE_METRICS if m not in ("customer_bronze_total", "customer_duplicates")]))
         .orderBy("metric")
     )
+
+
+def customer_risk_drift(raw: DataFrame, threshold: int = 700) -> DataFrame:
+    """Customers whose newest version moved risk_score across the high-risk line.
+
+    Compares the newest version with the one before it (versions ordered as
+    for the silver dimension, exact repeats counted once). A customer shows up
+    when exactly one of the two scores is above the threshold; direction says
+    which way it moved. Only the two newest versions per key are kept, which
+    Spark limits map-side before the shuffle.
+    """
+    versions = raw.where(F.col("customer_id").isNotNull()).dropDuplicates()
+    w = Window.partitionBy("customer_id").orderBy(*recency_order(versions, "customer_id", ["load_timestamp"], False))
+    two = versions.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= 2)
+    pairs = two.groupBy("customer_id").agg(
+        F.max(F.when(F.col("__rank") == 1, F.col("risk_score"))).alias("new_risk_score"),
+        F.max(F.when(F.col("__rank") == 2, F.col("risk_score"))).alias("previous_risk_score"),
+        F.max(F.when(F.col("__rank") == 1, F.col("load_timestamp"))).alias("changed_at"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    new_high, old_high = F.col("new_risk_score") > threshold, F.col("previous_risk_score") > threshold
+    return pairs.where((F.col("n") == 2) & (new_high != old_high)).select(
+        "customer_id",
+        "previous_risk_score",
+        "new_risk_score",
+        F.when(new_high, F.lit("INTO_HIGH_RISK")).otherwise(F.lit("OUT_OF_HIGH_RISK")).alias("direction"),
+        "changed_at",
+    )

@@ -100,3 +100,24 @@ def profile_merchants(raw: DataFrame, latest: DataFrame | None = None) -> DataFr
         .unionByName(metrics_long(on_latest, [m for m in PROFILE_METRICS if m not in ("merchant_bronze_total", "merchant_duplicates")]))
         .orderBy("metric")
     )
+
+
+def merchant_version_history(raw: DataFrame) -> DataFrame:
+    """Merchant keys delivered more than once: versions, distinct versions, status and risk changes.
+
+    Exact repeats collapse in a first aggregation over whole rows (combined
+    map-side), so the per-key aggregation sees one row per distinct version.
+    """
+    per_row = raw.where(F.col("merchant_id").isNotNull()).groupBy(*MERCHANT.fieldNames()).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_row.groupBy("merchant_id")
+        .agg(
+            F.sum("n").alias("versions"),
+            F.count(F.lit(1)).alias("distinct_versions"),
+            (F.count_distinct(norm("merchant_account_status")) > 1).alias("status_changed"),
+            (F.count_distinct(norm("merchant_risk_level")) > 1).alias("risk_changed"),
+            F.min("load_timestamp").alias("first_load"),
+            F.max("load_timestamp").alias("last_load"),
+        )
+        .where(F.col("versions") > 1)
+    )

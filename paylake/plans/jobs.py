@@ -47,6 +47,11 @@ def profile_customers(spark: SparkSession, root: str) -> DataFrame:
     return customers.profile_customers(Layers(spark, root).bronze("customer"))
 
 
+def customer_risk_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose newest version crossed the high-risk score line, and which way."""
+    return customers.customer_risk_drift(Layers(spark, root).bronze("customer"))
+
+
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
     """Standardised customer dimension: newest versions that pass every customer rule."""
     return Layers(spark, root).clean_customers
@@ -67,6 +72,11 @@ def profile_merchants(spark: SparkSession, root: str) -> DataFrame:
     return merchants.profile_merchants(Layers(spark, root).bronze("merchant"))
 
 
+def merchant_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant keys delivered more than once, with status and risk-level changes."""
+    return merchants.merchant_version_history(Layers(spark, root).bronze("merchant"))
+
+
 def clean_merchants(spark: SparkSession, root: str) -> DataFrame:
     """Standardised merchant dimension: newest versions that pass every merchant rule."""
     return Layers(spark, root).clean_merchants

@@ -218,6 +218,29 @@ FROM bronze_transaction t WHERE transaction_id IS NOT NULL
 GROUP BY transaction_id HAVING count(*) > 1
 """
 
+MERCHANT_VERSION_HISTORY = """
+SELECT merchant_id, count(*) AS versions,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM bronze_merchant b WHERE b.merchant_id = m.merchant_id)) AS distinct_versions,
+  count(DISTINCT upper(trim(merchant_account_status))) > 1 AS status_changed,
+  count(DISTINCT upper(trim(merchant_risk_level))) > 1 AS risk_changed,
+  min(load_timestamp) AS first_load, max(load_timestamp) AS last_load
+FROM bronze_merchant m WHERE merchant_id IS NOT NULL
+GROUP BY merchant_id HAVING count(*) > 1
+"""
+
+CUSTOMER_RISK_DRIFT = f"""
+WITH v AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY load_timestamp DESC NULLS LAST,
+    {_tiebreak(CUSTOMER, {"customer_id", "load_timestamp"})}) AS rk
+  FROM (SELECT DISTINCT * FROM bronze_customer WHERE customer_id IS NOT NULL)),
+p AS (
+  SELECT n.customer_id, o.risk_score AS previous_risk_score, n.risk_score AS new_risk_score, n.load_timestamp AS changed_at
+  FROM v n JOIN v o ON n.customer_id = o.customer_id AND n.rk = 1 AND o.rk = 2)
+SELECT customer_id, previous_risk_score, new_risk_score,
+  CASE WHEN new_risk_score > 700 THEN 'INTO_HIGH_RISK' ELSE 'OUT_OF_HIGH_RISK' END AS direction, changed_at
+FROM p WHERE (new_risk_score > 700) <> (previous_risk_score > 700)
+"""
+
 FRAUD_TRANSACTIONS = f"SELECT * FROM ({CLEAN_TRANSACTIONS}) c WHERE transaction_status = 'FRAUD_DETECTED'"
 
 FRAUD_SUMMARY = f"""

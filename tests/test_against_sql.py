@@ -33,6 +33,8 @@ CASES = {
     "referential_integrity": sql.REFERENTIAL_INTEGRITY,
     "reject_reason_counts": sql.REJECT_REASON_COUNTS,
     "reject_trend": sql.REJECT_TREND,
+    "merchant_version_history": sql.MERCHANT_VERSION_HISTORY,
+    "customer_risk_drift": sql.CUSTOMER_RISK_DRIFT,
     "daily_component_errors": sql.DAILY_COMPONENT_ERRORS,
     "gold_dim_customer": sql.GOLD_DIM_CUSTOMER,
     "gold_dim_merchant": sql.GOLD_DIM_MERCHANT,

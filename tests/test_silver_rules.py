@@ -141,3 +141,15 @@ def test_logs_filter_before_latest(spark):
     assert (row["log_id"], row["event_type"], row["error_code"], row["error_message"]) == ("L1", "ERROR", "DO_NOT_HONOR", "Card declined")
     metrics = dict(logs.profile_logs(raw, tx).collect())
     assert metrics["log_deduped_count"] == 3 and metrics["log_id_null"] == 1 and metrics["log_orphaned"] == 2
+
+
+def test_customer_risk_drift_uses_two_newest_versions(spark):
+    raw = frame(spark, "customer", [
+        customer(1, risk=650, load=0), customer(1, risk=720, load=5),
+        customer(2, risk=800, load=0), customer(2, risk=600, load=5), customer(2, risk=600, load=5),
+        customer(3, risk=710, load=0), customer(3, risk=690, load=5), customer(3, risk=750, load=9),
+        customer(4, risk=500, load=0),
+    ])
+    got = {r["customer_id"]: (r["previous_risk_score"], r["new_risk_score"], r["direction"])
+           for r in customers.customer_risk_drift(raw).collect()}
+    assert got == {1: (650, 720, "INTO_HIGH_RISK"), 2: (800, 600, "OUT_OF_HIGH_RISK"), 3: (690, 750, "INTO_HIGH_RISK")}
