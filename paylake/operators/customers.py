@@ -114,19 +114,20 @@ def customer_risk_drift(raw: DataFrame, threshold: int = 700) -> DataFrame:
     """Customers whose newest version moved risk_score across the high-risk line.
 
     Compares the newest version with the one before it (versions ordered as
-    for the silver dimension, exact repeats counted once). A customer shows up
-    when exactly one of the two scores is above the threshold; direction says
-    which way it moved. Only the two newest versions per key are kept, which
-    Spark limits map-side before the shuffle.
+    for the silver dimension). A customer shows up when exactly one of the two
+    scores is above the threshold; direction says which way it moved.
+    dense_rank over the full row order gives exact repeats the same rank, so
+    they count once without a separate distinct; only ranks 1 and 2 are kept,
+    which Spark limits map-side before the shuffle.
     """
-    versions = raw.where(F.col("customer_id").isNotNull()).dropDuplicates()
+    versions = raw.where(F.col("customer_id").isNotNull())
     w = Window.partitionBy("customer_id").orderBy(*recency_order(versions, "customer_id", ["load_timestamp"], False))
-    two = versions.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= 2)
+    two = versions.withColumn("__rank", F.dense_rank().over(w)).where(F.col("__rank") <= 2)
     pairs = two.groupBy("customer_id").agg(
         F.max(F.when(F.col("__rank") == 1, F.col("risk_score"))).alias("new_risk_score"),
         F.max(F.when(F.col("__rank") == 2, F.col("risk_score"))).alias("previous_risk_score"),
         F.max(F.when(F.col("__rank") == 1, F.col("load_timestamp"))).alias("changed_at"),
-        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("__rank").alias("n"),
     )
     new_high, old_high = F.col("new_risk_score") > threshold, F.col("previous_risk_score") > threshold
     return pairs.where((F.col("n") == 2) & (new_high != old_high)).select(
