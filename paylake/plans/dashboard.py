@@ -14,22 +14,20 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Store the KPI, outcome, country and fraud-band datasets; return (dataset, rows).
 
-    The window's fact rows are read once (partition-pruned on the date key)
-    and persisted while the four datasets are written.
+    The window's fact rows are computed once (partition-pruned on the date key
+    when the fact is stored) and written as a staging table that all four
+    datasets read, which also cuts their lineage.
     """
-    window = dashboard.lookback(fact, as_of, days).persist()
-    try:
-        datasets = {
-            "kpis": dashboard.kpis(window, as_of, days),
-            "outcome_split": dashboard.outcome_split(window, as_of, days),
-            "country_failure_ranking": dashboard.country_failure_ranking(
-                dashboard.country_failures(window, customers, as_of, days)
-            ),
-            "customer_fraud_bands": dashboard.customer_fraud_bands(window, as_of, days),
-        }
-        stored = {name: wh.replace(f"dashboard/{name}", df) for name, df in datasets.items()}
-    finally:
-        window.unpersist()
+    window = wh.replace("dashboard/_staging/window", dashboard.lookback(fact, as_of, days))
+    datasets = {
+        "kpis": dashboard.kpis(window, as_of, days),
+        "outcome_split": dashboard.outcome_split(window, as_of, days),
+        "country_failure_ranking": dashboard.country_failure_ranking(
+            dashboard.country_failures(window, customers, as_of, days)
+        ),
+        "customer_fraud_bands": dashboard.customer_fraud_bands(window, as_of, days),
+    }
+    stored = {name: wh.replace(f"dashboard/{name}", df) for name, df in datasets.items()}
     out = None
     for name, df in stored.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")

@@ -1,10 +1,11 @@
 """Silver build jobs: deduplicate, standardise, quarantine and profile bronze tables.
 
-Each entity is tagged once (latest version plus first failing rule); that
-frame is persisted while its clean table, reject table and profile are
-written, so the dedup shuffle runs once per entity. Every table is replaced
-whole by a new committed version, so a rerun on the same input yields the
-same tables.
+Each entity is tagged once (latest version plus first failing rule) and that
+frame is written as a staging table; the clean table, reject table and
+profile are all read from it. The dedup shuffle therefore runs once per
+entity, and the lineage is cut at a stored table, so a lost executor never
+forces the dedup to run again. Every table is replaced whole by a new
+committed version, so a rerun on the same input yields the same tables.
 """
 
 from __future__ import annotations
@@ -36,6 +37,12 @@ PROFILES = {
     "transaction": "silver/transaction_profile",
     "transaction_log": "silver/log_profile",
 }
+# Newest versions tagged with their first failing rule, shared by clean, rejects and profile.
+STAGING = {
+    "customer": "silver/_staging/customer_tagged",
+    "merchant": "silver/_staging/merchant_tagged",
+    "transaction": "silver/_staging/transaction_tagged",
+}
 VIEWS = {
     "customer": "v_dim_customer",
     "merchant": "v_dim_merchant",
@@ -46,25 +53,19 @@ VIEWS = {
 
 def build_customers(layers: Layers, wh: Warehouse) -> DataFrame:
     """Write the silver customer table, its rejects and its profile; return the stored clean table."""
-    tagged = layers.customers_tagged.persist()
-    try:
-        clean = wh.replace(TABLES["customer"], customers.clean_customers(None, tagged))
-        wh.replace(REJECTS["customer"], customers.reject_customers(None, tagged))
-        wh.replace(PROFILES["customer"], customers.profile_customers(layers.bronze("customer"), tagged))
-    finally:
-        tagged.unpersist()
+    tagged = wh.replace(STAGING["customer"], layers.customers_tagged)
+    clean = wh.replace(TABLES["customer"], customers.clean_customers(None, tagged))
+    wh.replace(REJECTS["customer"], customers.reject_customers(None, tagged))
+    wh.replace(PROFILES["customer"], customers.profile_customers(layers.bronze("customer"), tagged))
     return clean
 
 
 def build_merchants(layers: Layers, wh: Warehouse) -> DataFrame:
     """Write the silver merchant table, its rejects and its profile; return the stored clean table."""
-    tagged = layers.merchants_tagged.persist()
-    try:
-        clean = wh.replace(TABLES["merchant"], merchants.clean_merchants(None, tagged))
-        wh.replace(REJECTS["merchant"], merchants.reject_merchants(None, tagged))
-        wh.replace(PROFILES["merchant"], merchants.profile_merchants(layers.bronze("merchant"), tagged))
-    finally:
-        tagged.unpersist()
+    tagged = wh.replace(STAGING["merchant"], layers.merchants_tagged)
+    clean = wh.replace(TABLES["merchant"], merchants.clean_merchants(None, tagged))
+    wh.replace(REJECTS["merchant"], merchants.reject_merchants(None, tagged))
+    wh.replace(PROFILES["merchant"], merchants.profile_merchants(layers.bronze("merchant"), tagged))
     return clean
 
 
@@ -73,13 +74,10 @@ def build_transactions(layers: Layers, wh: Warehouse) -> DataFrame:
 
     Unresolved rows (NULL currency or status, no other fault) go to neither table.
     """
-    tagged = layers.transactions_tagged.persist()
-    try:
-        clean = wh.replace(TABLES["transaction"], transactions.clean_transactions(None, tagged))
-        wh.replace(REJECTS["transaction"], transactions.reject_transactions(None, tagged))
-        wh.replace(PROFILES["transaction"], transactions.profile_transactions(layers.bronze("transaction"), tagged))
-    finally:
-        tagged.unpersist()
+    tagged = wh.replace(STAGING["transaction"], layers.transactions_tagged)
+    clean = wh.replace(TABLES["transaction"], transactions.clean_transactions(None, tagged))
+    wh.replace(REJECTS["transaction"], transactions.reject_transactions(None, tagged))
+    wh.replace(PROFILES["transaction"], transactions.profile_transactions(layers.bronze("transaction"), tagged))
     return clean
 
 
