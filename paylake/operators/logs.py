@@ -41,14 +41,16 @@ def standardise_logs(latest: DataFrame) -> DataFrame:
 def clean_logs(raw_log: DataFrame, clean_txn: DataFrame) -> DataFrame:
     """Keep events with both ids whose transaction is clean, then the latest per transaction.
 
-    The filter runs before the latest event is chosen. The semi-join shuffles on
-    transaction_id, which is also the window's partitioning, so the window needs
-    no second exchange.
+    The row filters (both ids present) run before the latest event is chosen.
+    Membership in the clean transactions is a property of the whole key, so
+    that filter commutes with the per-key choice and is applied after it: the
+    newest-event window then gets its map-side limit (a hot transaction is cut
+    to one row per task before the shuffle), and the semi-join moves one row
+    per transaction instead of every event.
     """
-    valid = raw_log.where(F.col("log_id").isNotNull() & F.col("transaction_id").isNotNull()).join(
-        clean_txn.select("transaction_id"), "transaction_id", "left_semi"
-    )
-    return standardise_logs(latest_log_events(valid.select(*raw_log.columns)))
+    valid = raw_log.where(F.col("log_id").isNotNull() & F.col("transaction_id").isNotNull())
+    latest = latest_log_events(valid).join(clean_txn.select("transaction_id"), "transaction_id", "left_semi")
+    return standardise_logs(latest.select(*raw_log.columns))
 
 
 def profile_logs(raw_log: DataFrame, clean_txn: DataFrame, latest: DataFrame | None = None) -> DataFrame:
