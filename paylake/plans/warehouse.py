@@ -35,6 +35,19 @@ def ingest_bronze(
     return out
 
 
+def write_layer(
+    wh: Warehouse, layer: str, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Replace every table of a layer in one atomic commit; return the stored tables.
+
+    Rerunning with the same input yields the same tables; readers see either
+    the old layer or the new one, never a mix.
+    """
+    partition_by = partition_by or {}
+    with wh.atomic():
+        return {name: wh.replace(f"{layer}/{name}", df, partition_by.get(name)) for name, df in tables.items()}
+
+
 def source_files(root: str) -> dict[str, str]:
     """Raw file paths of the four entities in a source folder."""
     return {entity: f"{root.rstrip('/')}/{name}" for entity, name in FILES.items()}

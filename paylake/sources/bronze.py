@@ -22,6 +22,18 @@ def source_path(root: str, entity: str) -> str:
     return f"{root.rstrip('/')}/{FILES[entity]}"
 
 
+def ntz(value: dt.datetime | Column | None) -> Column:
+    """A zone-less timestamp column: the value's wall-clock time, unaffected by session zones.
+
+    None means the current local time of the session.
+    """
+    if value is None:
+        return F.localtimestamp()
+    if isinstance(value, Column):
+        return value
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def conform(df: DataFrame, entity: str, load_ts: dt.datetime | Column | None = None) -> DataFrame:
     """Rows conformed to the entity's bronze schema, by column name in any order.
 
@@ -36,8 +48,7 @@ def conform(df: DataFrame, entity: str, load_ts: dt.datetime | Column | None = N
         if field.name in present:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         elif field.name == "load_timestamp":
-            stamp = F.localtimestamp() if load_ts is None else (load_ts if isinstance(load_ts, Column) else F.lit(load_ts))
-            cols.append(stamp.cast(field.dataType).alias(field.name))
+            cols.append(ntz(load_ts).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -100,3 +100,15 @@ def test_many_partition_versions_are_compacted(spark):
         wh.replace_partitions("t", spark.createDataFrame([(i, str(i % 3))], "k int, p string"), "p", [str(i % 3)], max_versions=3)
     assert sorted((r["k"], r["p"]) for r in wh.read("t").collect()) == [(4, "1"), (5, "2"), (6, "0")]
     assert len(wh._live("t")) < 3
+
+
+def test_write_layer_is_atomic_and_idempotent(spark):
+    from paylake.plans.warehouse import write_layer
+
+    wh = Warehouse.fresh(spark, "layer")
+    tables = {"a": spark.createDataFrame([(1,), (2,)], "x int"), "b": spark.createDataFrame([(3, "d")], "y int, p string")}
+    first = write_layer(wh, "gold", tables, {"b": "p"})
+    second = write_layer(wh, "gold", tables, {"b": "p"})
+    for name in tables:
+        assert_same_rows(first[name].collect(), second[name].collect())
+    assert len(wh.commits("gold/a")) == 2
