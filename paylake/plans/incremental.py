@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paylake.operators import customers, gold, merchants, transactions
 from paylake.operators import latest as latest_ops
 from paylake.schemas import CUSTOMER, MERCHANT, TRANSACTION
-from paylake.sources.warehouse import Warehouse
+from paylake.sources.warehouse import Warehouse, partition_in, partition_values
 
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
@@ -115,7 +115,7 @@ def merge_batch(wh: Warehouse, entity: Entity, batch: DataFrame, buckets: int =
     touched = _touched_buckets(batch, entity, buckets)
     if not touched:
         return {"buckets": []}
-    bucket_filter = F.col(BUCKET).isin(*touched)
+    bucket_filter = partition_in(BUCKET, touched)
     state_schema = batch.withColumn(BUCKET, key_bucket(entity.key, buckets)).schema
     previous = _read_or_empty(wh, entity.state_table, state_schema).where(bucket_filter)
     merged = entity.latest(previous.select(*entity.columns).unionByName(batch))
@@ -164,7 +164,8 @@ def refresh_fact_partitions(wh: Warehouse, batch: DataFrame, buckets: int = DEFA
     """Merge raw transaction versions and rewrite only the gold fact days they touch.
 
     A day is touched when a transaction of the batch had a fact row there
-    before, or has one there now. Returns the rewritten days.
+    before, or has one there now; rows without a date form their own (NULL)
+    partition. Returns the rewritten days (None for the NULL partition).
     """
     with wh.atomic():
         merged = merge_batch(wh, TRANSACTIONS, batch, buckets)
@@ -180,12 +181,12 @@ def refresh_fact_partitions(wh: Warehouse, batch: DataFrame, buckets: int = DEFA
         dates = new_rows.select(DATE_KEY)
         if old_rows is not None:
             dates = dates.unionByName(old_rows.select(DATE_KEY))
-        days = sorted(str(r[0]) for r in dates.distinct().collect())
+        days = partition_values(dates, DATE_KEY)
         if not days:
             return []
         content = new_rows
         if has_fact:
-            kept = old_fact.where(F.col(DATE_KEY).cast("string").isin(*days)).join(keys, "transaction_id", "left_anti")
+            kept = old_fact.where(partition_in(DATE_KEY, days)).join(keys, "transaction_id", "left_anti")
             content = kept.unionByName(new_rows)
         wh.replace_partitions(FACT_TABLE, content, DATE_KEY, days)
     return days

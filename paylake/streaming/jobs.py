@@ -10,7 +10,7 @@ from paylake.functions import norm
 from paylake.operators.transactions import passes_all_rules
 from paylake.plans import incremental
 from paylake.schemas import BRONZE
-from paylake.sources.warehouse import Warehouse
+from paylake.sources.warehouse import Warehouse, partition_in
 
 
 def read_raw_stream(
@@ -88,7 +88,7 @@ def _refresh_daily_totals(wh: Warehouse, batch: DataFrame) -> None:
     days = incremental.refresh_fact_partitions(wh, batch)
     if not days:
         return
-    fact = wh.read(incremental.FACT_TABLE).where(F.col(incremental.DATE_KEY).cast("string").isin(*days))
+    fact = wh.read(incremental.FACT_TABLE).where(partition_in(incremental.DATE_KEY, days))
     totals = fact.groupBy(F.col(incremental.DATE_KEY).alias("transaction_date"), "transaction_status").agg(
         F.count(F.lit(1)).alias("transaction_count"), F.sum("amount_aud").cast("double").alias("total_amount_aud")
     )
@@ -164,7 +164,7 @@ def _upsert_by_key_stream(running: DataFrame, wh: Warehouse, table: str, key: st
             return
         content = updated
         if wh.exists(table):
-            old = wh.read(table).where(F.col(incremental.BUCKET).cast("string").isin(*touched))
+            old = wh.read(table).where(partition_in(incremental.BUCKET, touched))
             content = old.join(updated.select(key), key, "left_anti").unionByName(updated)
         wh.replace_partitions(table, content, incremental.BUCKET, touched)
 

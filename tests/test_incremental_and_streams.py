@@ -54,8 +54,9 @@ def test_fact_refresh_moves_rows_between_days(spark, wh):
     assert [(r["transaction_id"], str(r["transaction_date_key"])) for r in fact] == [("T1", "2026-10-04")]
 
 
-def test_incremental_fact_equals_full_fact(spark, wh, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_incremental_fact_equals_full_fact(spark, wh, data_dir, scale):
+    root = os.path.join(data_dir, scale)
     raw = read_bronze(spark, root, "transaction")
     for b in batches(raw, 3):
         incremental.refresh_fact_partitions(wh, b)
@@ -156,3 +157,17 @@ def test_failed_batch_leaves_no_trace_and_can_rerun(spark, wh):
     streams._exactly_once(fresh, "upsert", lambda b: incremental.merge_batch(fresh, incremental.TRANSACTIONS, b))(batch, 0)
     assert [r["transaction_id"] for r in incremental.current(fresh, incremental.TRANSACTIONS.clean_table).collect()] == ["T1"]
     assert [r["transaction_id"] for r in incremental.current(fresh, incremental.TRANSACTIONS.reject_table).collect()] == ["T2"]
+
+
+def test_fact_refresh_keeps_undated_rows(spark, wh):
+    undated = list(txn("T0"))
+    undated[3] = None
+    schema = frame(spark, "transaction", [txn("T9")]).schema
+    incremental.refresh_fact_partitions(wh, spark.createDataFrame([tuple(undated), txn("T1", when=0)], schema))
+    incremental.refresh_fact_partitions(wh, frame(spark, "transaction", [txn("T2", when=86400)]))
+    got = sorted((r["transaction_id"], r["transaction_date_key"] is None) for r in wh.read(incremental.FACT_TABLE).collect())
+    assert got == [("T0", True), ("T1", False), ("T2", False)]
+    again = list(undated)
+    again[9] = undated[9].replace(second=59)
+    incremental.refresh_fact_partitions(wh, spark.createDataFrame([tuple(again)], schema))
+    assert wh.read(incremental.FACT_TABLE).count() == 3
