@@ -5,7 +5,7 @@ import os
 import pytest
 
 from paylake.plans import jobs
-from paylake.plans import reference_sql as sql
+from paylake.plans import answer_sql as sql
 from tests.compare import assert_same_rows, duck
 
 CASES = {

@@ -115,7 +115,7 @@ def test_event_summary_and_daily_totals_over_several_batches(spark, data_dir):
 
     root = os.path.join(data_dir, "sf0.001")
     con = duck(root)
-    from paylake.plans import reference_sql as sql
+    from paylake.plans import answer_sql as sql
 
     logs = read_bronze(spark, root, "transaction_log")
     wh = Warehouse.fresh(spark, "events")
