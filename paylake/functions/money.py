@@ -20,9 +20,9 @@ RATE = "decimal(4,3)"
 
 
 def to_cents(col: Column | str) -> Column:
-    """A double amount as an exact decimal(18,2)."""
+    """A double amount as an exact decimal(18,2), NULL where it does not fit."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(MONEY)
+    return c.try_cast(MONEY)
 
 
 def fx_rate(currency: Column | str, rates: Mapping[str, Decimal] = rules.FX_RATES_TO_AUD) -> Column:
@@ -35,7 +35,7 @@ def fx_rate(currency: Column | str, rates: Mapping[str, Decimal] = rules.FX_RATE
 def amount_in_aud(amount: Column | str, rate: Column | str) -> Column:
     """amount x rate, rounded half up to cents, as decimal(18,2)."""
     r = F.col(rate) if isinstance(rate, str) else rate
-    return F.round(to_cents(amount) * r, 2).cast(MONEY)
+    return F.round(to_cents(amount) * r, 2).try_cast(MONEY)
 
 
 def to_double(col: Column | str) -> Column:

@@ -77,7 +77,7 @@ def _orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     and a hot key is combined map-side before any shuffle.
     """
     per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    missing = per_key.join(parent.select(key).distinct(), key, "left_anti")
+    missing = per_key.join(parent.select(key), key, "left_anti")
     return missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("count"))
 
 
@@ -186,27 +186,20 @@ def reject_trend(rejects: Mapping[str, DataFrame]) -> DataFrame:
     return out.orderBy("entity", F.col("load_date").asc_nulls_first(), "reject_reason")
 
 
-def approx_distinct_counts(
-    raw_txn: DataFrame, raw_log: DataFrame, raw_customer: DataFrame, rsd: float = 0.01, exact_below: int = 2000
-) -> DataFrame:
-    """Approximate distinct-key counts (HyperLogLog++) for profiling raw tables at scale.
+def approx_distinct_counts(raw_txn: DataFrame, raw_log: DataFrame, raw_customer: DataFrame) -> DataFrame:
+    """Approximate distinct-key counts for profiling raw tables at scale.
 
-    Each estimate is one partial-aggregated pass. Where the estimate is small
-    (under exact_below), the count is recomputed exactly, which is cheap at that
-    cardinality, so small counts are exact and large ones are within the
-    sketch's error (rsd=0.01 keeps them well inside 5 %). NULLs and repeats
-    never add to a count.
+    One pass per table fills a theta sketch of 65,536 entries for each key: exact
+    below that many keys, within about one per cent above. NULLs and repeats
+    never add to a count. Keys are hashed first, because a sketch skips empty text.
     """
-    targets = [
-        (raw_txn, "transaction_id", "txn_ids"),
-        (raw_txn, "customer_id", "txn_customers"),
-        (raw_log, "transaction_id", "log_txn_ids"),
-        (raw_customer, "customer_id", "customer_ids"),
-    ]
-    parts = []
-    for df, col, alias in targets:
-        est = df.agg(F.approx_count_distinct(col, rsd).alias(alias))
-        if est.first()[0] < exact_below:
-            est = df.agg(F.count_distinct(col).alias(alias))
-        parts.append(est.select(F.col(alias).cast("bigint").alias(alias)))
-    return merge_rows(parts)
+
+    def distinct(column: str):
+        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, 16)).cast("bigint")
+
+    return merge_rows([
+        raw_txn.agg(distinct("transaction_id").alias("txn_ids"), distinct("customer_id").alias("txn_customers")),
+        raw_log.agg(distinct("transaction_id").alias("log_txn_ids")),
+        raw_customer.agg(distinct("customer_id").alias("customer_ids")),
+    ])

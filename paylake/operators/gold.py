@@ -137,6 +137,12 @@ def transactions_analytics(
     )
 
 
-def analytics_preview(view: DataFrame, n: int = 10) -> DataFrame:
-    """The n rows of the analytics view with the smallest transaction ids."""
-    return view.orderBy("transaction_id").limit(n)
+def analytics_preview(
+    fact: DataFrame, customers: DataFrame, merchants: DataFrame, log_agg: DataFrame, n: int = 10
+) -> DataFrame:
+    """The n rows of the analytics view with the smallest transaction ids.
+
+    The view keeps every fact row, so the rows are chosen before anything is joined.
+    """
+    first = fact.orderBy("transaction_id").limit(n)
+    return transactions_analytics(first, customers, merchants, log_agg).orderBy("transaction_id")

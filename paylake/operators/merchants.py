@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paylake import rules
 from paylake.functions import collapse_whitespace, norm, pick_or
 from paylake.operators.latest import latest_merchants
-from paylake.operators.quality import count_if, first_failing, metrics_long, rows_with_repeated_key
+from paylake.operators.quality import count_if, differs, first_failing, metrics_long, repeated_keys, rows_with_repeated_key
 from paylake.schemas import MERCHANT
 
 REASON = "reject_reason"
@@ -108,16 +108,15 @@ def merchant_version_history(raw: DataFrame) -> DataFrame:
     Exact repeats collapse in a first aggregation over whole rows (combined
     map-side), so the per-key aggregation sees one row per distinct version.
     """
-    per_row = raw.where(F.col("merchant_id").isNotNull()).groupBy(*MERCHANT.fieldNames()).agg(F.count(F.lit(1)).alias("n"))
+    per_row = raw.join(repeated_keys(raw, "merchant_id"), "merchant_id", "left_semi").groupBy(*MERCHANT.fieldNames()).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_row.groupBy("merchant_id")
         .agg(
             F.sum("n").alias("versions"),
             F.count(F.lit(1)).alias("distinct_versions"),
-            (F.count_distinct(norm("merchant_account_status")) > 1).alias("status_changed"),
-            (F.count_distinct(norm("merchant_risk_level")) > 1).alias("risk_changed"),
+            differs(norm("merchant_account_status")).alias("status_changed"),
+            differs(norm("merchant_risk_level")).alias("risk_changed"),
             F.min("load_timestamp").alias("first_load"),
             F.max("load_timestamp").alias("last_load"),
         )
-        .where(F.col("versions") > 1)
     )

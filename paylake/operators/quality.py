@@ -35,3 +35,13 @@ def rows_with_repeated_key(raw: DataFrame, key: str) -> DataFrame:
     """One-row frame: rows whose non-NULL key occurs more than once (every such row)."""
     per_key = raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("dups"))
+
+
+def repeated_keys(raw: DataFrame, key: str) -> DataFrame:
+    """The non-NULL keys that occur more than once."""
+    return raw.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+
+
+def differs(value: Column) -> Column:
+    """Aggregate: true when a group has two different non-NULL values."""
+    return F.coalesce(F.min(value) != F.max(value), F.lit(False))

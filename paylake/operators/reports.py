@@ -95,20 +95,15 @@ def failure_breakdown(fact: DataFrame) -> DataFrame:
 
 def daily_country_volume(fact: DataFrame, customers: DataFrame, limit: int = 100) -> DataFrame:
     """Newest (customer country, day) groups by volume, with rate, revenue, approvals and fraud."""
-    per_customer_day = fact.groupBy("customer_id", F.to_date("transaction_date").alias("transaction_date")).agg(
-        _n().alias("n"),
-        F.sum(_aud()).alias("s"),
-        _n_if(_st() == rules.APPROVED).alias("approved"),
-        _n_if(F.col("is_fraud")).alias("fraud"),
-    )
+    day = F.to_date("transaction_date").alias("transaction_date")
     g = (
-        per_customer_day.join(customers.select("customer_id", "customer_country"), "customer_id")
-        .groupBy("customer_country", "transaction_date")
+        fact.join(customers.select("customer_id", "customer_country"), "customer_id")
+        .groupBy("customer_country", day)
         .agg(
-            F.sum("n").alias("daily_transaction_count"),
-            F.sum("s").alias("s"),
-            F.sum("approved").alias("approved_count"),
-            F.sum("fraud").alias("fraud_count"),
+            _n().alias("daily_transaction_count"),
+            F.sum(_aud()).alias("s"),
+            _n_if(_st() == rules.APPROVED).alias("approved_count"),
+            _n_if(F.col("is_fraud")).alias("fraud_count"),
         )
     )
     return (

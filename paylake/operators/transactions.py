@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paylake import rules
 from paylake.functions import amount_in_aud, currency_code, fx_rate, norm, payment_method
 from paylake.operators.latest import latest_transactions
-from paylake.operators.quality import count_if, first_failing, metrics_long
+from paylake.operators.quality import count_if, differs, first_failing, metrics_long, repeated_keys
 from paylake.schemas import SILVER_TRANSACTION_COLUMNS, TRANSACTION
 
 REASON = "reject_reason"
@@ -157,12 +157,13 @@ def profile_transactions(raw: DataFrame, latest: DataFrame | None = None) -> Dat
 def transaction_version_history(raw: DataFrame) -> DataFrame:
     """Transaction keys delivered more than once, with version counts and change flags.
 
-    Pre-aggregates on (key, full row) so exact repeats collapse map-side before
-    the per-key aggregation; a hot key therefore never ships all its rows.
+    Keys are counted first, so whole rows are read on only for repeated ones.
+    Exact repeats then collapse map-side before the per-key aggregation; a hot
+    key therefore never ships all its rows.
     """
     cols = TRANSACTION.fieldNames()
     per_row = (
-        raw.where(F.col("transaction_id").isNotNull())
+        raw.join(repeated_keys(raw, "transaction_id"), "transaction_id", "left_semi")
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -171,9 +172,8 @@ def transaction_version_history(raw: DataFrame) -> DataFrame:
         .agg(
             F.sum("n").alias("versions"),
             F.count(F.lit(1)).alias("distinct_versions"),
-            (F.count_distinct(norm("transaction_status")) > 1).alias("status_changed"),
+            differs(norm("transaction_status")).alias("status_changed"),
             F.min("load_timestamp").alias("first_load"),
             F.max("load_timestamp").alias("last_load"),
         )
-        .where(F.col("versions") > 1)
     )

@@ -27,7 +27,8 @@ def refresh_dashboard(
         ),
         "customer_fraud_bands": dashboard.customer_fraud_bands(window, as_of, days),
     }
-    stored = {name: wh.replace(f"dashboard/{name}", df) for name, df in datasets.items()}
+    with wh.atomic():
+        stored = {name: wh.replace(f"dashboard/{name}", df) for name, df in datasets.items()}
     out = None
     for name, df in stored.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")

@@ -113,7 +113,7 @@ def merge_batch(wh: Warehouse, entity: Entity, batch: DataFrame, buckets: int =
     """
     batch = batch.select(*entity.columns)
     touched = _touched_buckets(batch, entity, buckets)
-    if not touched:
+    if not touched and wh.exists(entity.clean_table):
         return {"buckets": []}
     bucket_filter = partition_in(BUCKET, touched)
     state_schema = batch.withColumn(BUCKET, key_bucket(entity.key, buckets)).schema
@@ -160,6 +160,12 @@ FACT_TABLE = "gold/fact_transactions_incremental"
 DATE_KEY = "transaction_date_key"
 
 
+def _fact_rows(state: DataFrame, keys: DataFrame) -> DataFrame:
+    """Gold fact rows that newest raw versions of the given transactions lead to."""
+    tagged = transactions.tag_transactions(state.select(*TRANSACTION.fieldNames()).join(keys, "transaction_id", "left_semi"))
+    return gold.fact_transactions(transactions.clean_transactions(None, tagged))
+
+
 def refresh_fact_partitions(wh: Warehouse, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[str]:
     """Merge raw transaction versions and rewrite only the gold fact days they touch.
 
@@ -169,26 +175,18 @@ def refresh_fact_partitions(wh: Warehouse, batch: DataFrame, buckets: int = DEFA
     """
     with wh.atomic():
         merged = merge_batch(wh, TRANSACTIONS, batch, buckets)
-        if not merged["buckets"]:
+        if not merged["buckets"] and wh.exists(FACT_TABLE):
             return []
         keys = batch.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-        new_rows = gold.fact_transactions(
-            transactions.clean_transactions(None, transactions.tag_transactions(merged["state"].select(*TRANSACTION.fieldNames())))
-        ).join(keys, "transaction_id", "left_semi")
-        has_fact = wh.exists(FACT_TABLE)
-        old_fact = wh.read(FACT_TABLE) if has_fact else None
-        old_rows = old_fact.join(keys, "transaction_id", "left_semi") if has_fact else None
-        dates = new_rows.select(DATE_KEY)
-        if old_rows is not None:
-            dates = dates.unionByName(old_rows.select(DATE_KEY))
-        days = partition_values(dates, DATE_KEY)
+        new_rows, old_rows = (_fact_rows(merged[state], keys) for state in ("state", "previous_state"))
+        if not wh.exists(FACT_TABLE):
+            wh.replace(FACT_TABLE, new_rows, DATE_KEY)
+            return partition_values(new_rows, DATE_KEY)
+        days = partition_values(new_rows.select(DATE_KEY).unionByName(old_rows.select(DATE_KEY)), DATE_KEY)
         if not days:
             return []
-        content = new_rows
-        if has_fact:
-            kept = old_fact.where(partition_in(DATE_KEY, days)).join(keys, "transaction_id", "left_anti")
-            content = kept.unionByName(new_rows)
-        wh.replace_partitions(FACT_TABLE, content, DATE_KEY, days)
+        kept = wh.read(FACT_TABLE).where(partition_in(DATE_KEY, days)).join(keys, "transaction_id", "left_anti")
+        wh.replace_partitions(FACT_TABLE, kept.unionByName(new_rows), DATE_KEY, days)
     return days
 
 

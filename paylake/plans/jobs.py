@@ -269,7 +269,8 @@ def transactions_analytics(spark: SparkSession, root: str) -> DataFrame:
 
 def analytics_preview(spark: SparkSession, root: str) -> DataFrame:
     """The ten rows of the wide analytics view with the smallest transaction ids."""
-    return gold.analytics_preview(Layers(spark, root).analytics)
+    layers = Layers(spark, root)
+    return gold.analytics_preview(layers.fact, layers.dim_customer, layers.dim_merchant, layers.log_rollup)
 
 
 def status_revenue_impact(spark: SparkSession, root: str) -> DataFrame:

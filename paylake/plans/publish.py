@@ -1,7 +1,8 @@
-"""Catalog publishing: committed table versions become catalog tables and views.
+"""Catalog publishing: committed table versions become lasting catalog views.
 
-A catalog table is (re)pointed at the folder of the committed version, so SQL
-users and BI tools query `db.table` while the stored versions stay immutable.
+SQL users and BI tools query `db.table`. A view names the folder of one version,
+which never changes, so a query that has begun keeps its rows while a later build
+replaces the view.
 """
 
 from __future__ import annotations
@@ -9,28 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def publish_location(spark: SparkSession, db: str, name: str, location: str) -> DataFrame:
-    """Register catalog table db.name over a parquet folder and return it.
-
-    The table is external: re-registering it only replaces catalog metadata,
-    never the files. Partitions of a partitioned folder are registered too;
-    re-creating (rather than relocating) the entry guarantees no partition
-    still points at an older version.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    qualified = f"{db}.{name}"
-    if spark.catalog.tableExists(qualified):
-        if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
-            raise RuntimeError(f"{qualified} is a managed table; refusing to replace it")
-        spark.sql(f"DROP TABLE {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
-    if any(c.isPartition for c in spark.catalog.listColumns(qualified)):
-        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
-    return spark.table(qualified)
-
-
 def publish_view(spark: SparkSession, db: str, name: str, select_sql: str) -> DataFrame:
     """Create or replace the lasting catalog view db.name and return it."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS {select_sql}")
     return spark.table(f"{db}.{name}")
+
+
+def publish_table(spark: SparkSession, db: str, name: str, stored: DataFrame, location: str) -> DataFrame:
+    """Publish a stored parquet folder as db.name and return it.
+
+    A partitioned table without rows has no files to take columns from, so its
+    view spells them out.
+    """
+    if stored.inputFiles():
+        return publish_view(spark, db, name, f"SELECT * FROM parquet.`{location}`")
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in stored.dtypes)
+    return publish_view(spark, db, name, f"SELECT {columns} WHERE false")

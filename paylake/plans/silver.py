@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paylake.operators import audit, customers, logs, merchants, transactions
 from paylake.operators.latest import latest_log_events
 from paylake.plans.layers import Layers
-from paylake.plans.publish import publish_location, publish_view
+from paylake.plans.publish import publish_table
 from paylake.sources.warehouse import Warehouse
 
 SILVER_DB = "paylake_silver"
@@ -96,12 +96,12 @@ def build_logs(layers: Layers, wh: Warehouse, clean_txn: DataFrame | None = None
 
 
 def publish_silver(spark: SparkSession, wh: Warehouse, db: str = SILVER_DB) -> dict[str, DataFrame]:
-    """Register the clean tables in the catalog and publish the v_* views over them."""
+    """Publish each clean table in the catalog, under its own name and as a v_* view."""
     views = {}
     for entity, table in TABLES.items():
         name = table.split("/", 1)[1]
-        publish_location(spark, db, name, wh.location(table))
-        views[entity] = publish_view(spark, db, VIEWS[entity], f"SELECT * FROM {db}.{name}")
+        publish_table(spark, db, name, wh.read(table), wh.location(table))
+        views[entity] = publish_table(spark, db, VIEWS[entity], wh.read(table), wh.location(table))
     return views
 
 
@@ -130,7 +130,7 @@ def build_silver(spark: SparkSession, layers: Layers, wh: Warehouse) -> DataFram
             audit.referential_integrity(clean["transaction"], clean["merchant"], clean["customer"], clean["transaction_log"]),
         )
         summary = wh.replace("silver/data_quality_summary", audit.data_quality_summary(bronze, clean, rejects))
-    return summary
+    return summary.orderBy("table_name", "metric")
 
 
 def silver_tables(wh: Warehouse) -> dict[str, DataFrame]:

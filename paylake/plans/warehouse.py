@@ -27,12 +27,11 @@ def ingest_bronze(
 
     sources maps an entity (customer, merchant, transaction, transaction_log)
     to a path of raw parquet files. Files are read by column name and cast to
-    the declared schema; a missing load_timestamp takes load_ts.
+    the declared schema; a missing load_timestamp takes load_ts. All entities
+    are committed together, so a load that was stopped can be run again.
     """
-    out = {}
-    for entity, path in sources.items():
-        out[entity] = wh.append(bronze_table(entity), read_raw(spark, path, entity, load_ts))
-    return out
+    with wh.atomic():
+        return {e: wh.append(bronze_table(e), read_raw(spark, path, e, load_ts)) for e, path in sources.items()}
 
 
 def write_layer(

@@ -10,19 +10,18 @@ from paylake.functions import norm
 from paylake.operators.transactions import passes_all_rules
 from paylake.plans import incremental
 from paylake.schemas import BRONZE
+from paylake.sources.bronze import source_path
 from paylake.sources.warehouse import Warehouse, partition_in
 
 
 def read_raw_stream(
-    spark: SparkSession, folder: str, entity: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, entity: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Arriving parquet files of an entity, read with its declared schema."""
+    """Arriving parquet files of an entity under a path or glob, read with its declared schema."""
     reader = spark.readStream.schema(BRONZE[entity])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(query) -> None:
@@ -86,7 +85,7 @@ DAILY_TOTALS = "gold/daily_status_totals"
 
 def _refresh_daily_totals(wh: Warehouse, batch: DataFrame) -> None:
     days = incremental.refresh_fact_partitions(wh, batch)
-    if not days:
+    if not days and wh.exists(DAILY_TOTALS):
         return
     fact = wh.read(incremental.FACT_TABLE).where(partition_in(incremental.DATE_KEY, days))
     totals = fact.groupBy(F.col(incremental.DATE_KEY).alias("transaction_date"), "transaction_status").agg(
@@ -136,9 +135,17 @@ EVENT_SUMMARY = "gold/transaction_event_summary"
 
 
 def event_summary_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True):
-    """Running per-transaction summary of all raw log events (exact repeats counted once)."""
+    """Running per-transaction summary of all raw log events (exact repeats counted once).
+
+    The state that recognises repeats holds a digest of each row, not the row
+    with its messages. JSON leaves NULL fields out, so NULL and empty text differ.
+    """
     code = F.trim(F.col("error_code"))
-    distinct_rows = stream.where(F.col("transaction_id").isNotNull()).dropDuplicates()
+    distinct_rows = (
+        stream.where(F.col("transaction_id").isNotNull())
+        .select("transaction_id", "event_time", "error_code", "event_type", F.sha2(F.to_json(F.struct("*")), 256).alias("row_digest"))
+        .dropDuplicates(["row_digest"])
+    )
     running = distinct_rows.groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.min("event_time").alias("first_event_time"),
@@ -156,16 +163,18 @@ def _upsert_by_key_stream(running: DataFrame, wh: Warehouse, table: str, key: st
     Replacing a key's row with its latest aggregate is idempotent.
     """
     buckets = incremental.DEFAULT_BUCKETS
+    if not wh.exists(table):
+        empty = wh.spark.createDataFrame([], running.schema).withColumn(incremental.BUCKET, incremental.key_bucket(key, buckets))
+        wh.replace(table, empty, incremental.BUCKET)
 
     def apply(batch: DataFrame) -> None:
-        updated = batch.withColumn(incremental.BUCKET, incremental.key_bucket(key, buckets))
+        # Stored first: several steps read the updates, and each would run the stateful query again.
+        updated = wh.replace(f"{table}_updates", batch.withColumn(incremental.BUCKET, incremental.key_bucket(key, buckets)))
         touched = [str(r[0]) for r in updated.select(incremental.BUCKET).distinct().collect()]
         if not touched:
             return
-        content = updated
-        if wh.exists(table):
-            old = wh.read(table).where(partition_in(incremental.BUCKET, touched))
-            content = old.join(updated.select(key), key, "left_anti").unionByName(updated)
+        old = wh.read(table).where(partition_in(incremental.BUCKET, touched))
+        content = old.join(updated.select(key), key, "left_anti").unionByName(updated)
         wh.replace_partitions(table, content, incremental.BUCKET, touched)
 
     writer = (
@@ -183,9 +192,13 @@ def _upsert_by_key_stream(running: DataFrame, wh: Warehouse, table: str, key: st
 # ---- runnable jobs over a folder of raw tables (one pass until caught up) ----
 
 def _stream_of(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    from paylake.sources.bronze import FILES
+    # A glob, so that a table may be one file or a folder of part files.
+    return read_raw_stream(spark, f"{source_path(root, entity)[:-1]}[t]", entity)
+
 
-    return read_raw_stream(spark, root, entity, file_glob=FILES[entity])
+def _no_transactions(spark: SparkSession) -> DataFrame:
+    """An empty batch: merging it first makes the target tables exist even if nothing ever arrives."""
+    return spark.createDataFrame([], BRONZE["transaction"])
 
 
 def stream_bronze_transaction_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -199,6 +212,7 @@ def stream_bronze_transaction_ingest(spark: SparkSession, root: str) -> DataFram
 def stream_silver_transaction_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw transactions into the silver fact and rejects; return the final fact."""
     wh = Warehouse.fresh(spark, "stream-upsert")
+    incremental.merge_batch(wh, incremental.TRANSACTIONS, _no_transactions(spark))
     upsert_transactions_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/upsert")
     return incremental.current(wh, incremental.TRANSACTIONS.clean_table)
 
@@ -206,6 +220,7 @@ def stream_silver_transaction_upsert(spark: SparkSession, root: str) -> DataFram
 def stream_daily_status_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw transactions into running per-day, per-status totals; return the totals."""
     wh = Warehouse.fresh(spark, "stream-totals")
+    _refresh_daily_totals(wh, _no_transactions(spark))
     daily_status_totals_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/totals")
     return wh.read(DAILY_TOTALS).select("transaction_date", "transaction_status", "transaction_count", "total_amount_aud")
 
@@ -214,8 +229,6 @@ def stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw transactions into one fraud alert per transaction; return the alerts."""
     wh = Warehouse.fresh(spark, "stream-alerts")
     fraud_alerts_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/alerts")
-    if not wh.exists(ALERTS):
-        return spark.createDataFrame([], "transaction_id string, customer_id bigint, merchant_id string, alert_versions bigint, first_load_timestamp timestamp_ntz")
     return incremental.current(wh, ALERTS)
 
 

@@ -4,11 +4,12 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from paylake.plans import silver
+from paylake.plans import jobs, silver
 from paylake.plans.layers import Layers
 from paylake.plans.warehouse import build_warehouse, ingest_bronze, source_files
-from paylake.sources.bronze import conform
+from paylake.sources.bronze import conform, read_raw
 from paylake.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
 
@@ -94,12 +95,35 @@ def test_reports_over_stored_tables_equal_lazy_ones(spark, data_dir):
                      dashboard.customer_fraud_bands(lazy.fact, "2026-12-31", 30).collect())
 
 
-def test_many_partition_versions_are_compacted(spark):
-    wh = Warehouse.fresh(spark, "compact")
-    for i in range(7):
-        wh.replace_partitions("t", spark.createDataFrame([(i, str(i % 3))], "k int, p string"), "p", [str(i % 3)], max_versions=3)
-    assert sorted((r["k"], r["p"]) for r in wh.read("t").collect()) == [(4, "1"), (5, "2"), (6, "0")]
-    assert len(wh._live("t")) < 3
+def test_untouched_partitions_keep_their_files(spark):
+    wh = Warehouse.fresh(spark, "partitions")
+    wh.replace("t", spark.createDataFrame([(0, "kept"), (0, "0")], "k int, p string"), partition_by="p")
+    before = wh.read("t").where("p = 'kept'").inputFiles()
+    for i in range(40):
+        wh.replace_partitions("t", spark.createDataFrame([(i, str(i % 3))], "k int, p string"), "p", [str(i % 3)])
+    assert sorted((r["k"], r["p"]) for r in wh.read("t").collect()) == [(0, "kept"), (37, "1"), (38, "2"), (39, "0")]
+    assert set(before) & set(wh.read("t").inputFiles())
+
+
+@pytest.mark.parametrize("stamped_first", [True, False])
+def test_files_without_a_load_time_are_stamped(spark, tmp_path, stamped_first):
+    plain = spark.createDataFrame([("TXN-1", 1.0)], "transaction_id string, amount_usd double")
+    timed = spark.sql("select 'TXN-2' transaction_id, timestamp_ntz'2026-01-01 00:00:00' load_timestamp union all select 'TXN-3', null")
+    for name, df in zip("ab", (timed, plain) if stamped_first else (plain, timed)):
+        df.coalesce(1).write.parquet(f"{tmp_path}/t/{name}")
+    stamp = dt.datetime(2026, 5, 6, 7, 8, 9)
+    rows = read_raw(spark, f"{tmp_path}/t/*", "transaction", stamp).collect()
+    assert {r.transaction_id: r.load_timestamp for r in rows} == {"TXN-1": stamp, "TXN-2": dt.datetime(2026, 1, 1), "TXN-3": None}
+
+
+def test_a_stopped_load_leaves_nothing_behind(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    wh = Warehouse.fresh(spark, "stopped-load")
+    files = {"customer": source_files(root)["customer"], "merchant": f"{root}/missing.parquet"}
+    with pytest.raises(AnalysisException):
+        ingest_bronze(spark, wh, files)
+    loaded = ingest_bronze(spark, Warehouse(spark, wh.root), {"customer": files["customer"]})["customer"]
+    assert loaded.count() == spark.read.parquet(files["customer"]).count()
 
 
 def test_write_layer_is_atomic_and_idempotent(spark):
@@ -112,3 +136,16 @@ def test_write_layer_is_atomic_and_idempotent(spark):
     for name in tables:
         assert_same_rows(first[name].collect(), second[name].collect())
     assert len(wh.commits("gold/a")) == 2
+
+
+def test_published_views_keep_the_rows_of_their_build(spark, data_dir):
+    first = jobs.transactions_analytics(spark, os.path.join(data_dir, "sf0.001"))
+    wanted = first.count()
+    second = jobs.transactions_analytics(spark, os.path.join(data_dir, "odd"))
+    assert second.count() != wanted and first.count() == wanted
+    layers = Layers(spark, os.path.join(data_dir, "odd"))
+    for view, rows in {
+        "v_dim_customer": layers.clean_customers, "v_dim_merchant": layers.clean_merchants,
+        "v_fact_transaction": layers.clean_transactions, "v_dim_transaction_log": layers.clean_logs,
+    }.items():
+        assert_same_rows(spark.table(f"{silver.SILVER_DB}.{view}").collect(), rows.collect())
