@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.tables import own_columns
+from paylake.llm.tables import own_columns, stored
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)"
@@ -259,7 +259,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     html = F.coalesce("html", F.lit(""))
-    wrappers = infer_wrappers(pages.select(host.alias("host"), html.alias("html")))
+    wrappers = stored(infer_wrappers(pages.select(host.alias("host"), html.alias("html"))), "wrappers")
 
     @F.pandas_udf("string")
     def texts(html: pd.Series, wrapper: pd.Series) -> pd.Series:
