@@ -33,12 +33,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """docs with a new text and, where the table has it, the matching n_chars."""
-    out = docs.withColumn("text", text)
-    return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
-
-
 def own_columns(docs: DataFrame, *added: str) -> DataFrame:
     """docs without columns that an operator is about to add under the same name."""
     return docs.drop(*[c for c in docs.columns if c.lower() in {a.lower() for a in added}])

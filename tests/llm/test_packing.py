@@ -68,7 +68,9 @@ def first_fit_decreasing(lengths, capacity):
 def test_pieces_and_sequences(request, table, tokenizer, tokenizer_file):
     docs = request.getfixturevalue(table)
     rows = pack_documents(docs, tokenizer_file, capacity=1000).collect()
-    assert check(rows, docs.collect(), tokenizer, 1000) <= first_fit_decreasing([r.length for r in rows], 1000)
+    used = check(rows, docs.collect(), tokenizer, 1000)
+    assert used <= first_fit_decreasing([r.length for r in rows], 1000)
+    assert used <= math.ceil(1.02 * sum(r.length for r in rows) / 1000) + 4
 
 
 def test_search_empties_bins_that_best_fit_leaves():

@@ -39,6 +39,18 @@ def test_held_out_texts_score_above_shuffled_ones(spark, trained):
     assert np.mean(list(real.values())) > np.mean(list(untrained.values())) + 1
 
 
+def test_given_documents(spark, data_dir):
+    """Their words hardly depend on order, so most, not all, score above a shuffled copy."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
+    seen, held_out = docs.where("doc_id % 3 > 0"), docs.where("doc_id % 3 = 0 and length(text) > 300")
+    words, draws = vocabulary(seen), random.Random(4)
+    model = train(word_classes(seen, words))
+    shuffled = [(r.doc_id, " ".join(draws.sample(w := r.text.split(), len(w)))) for r in held_out.collect()]
+    score = lambda found: {r.doc_id: r.per_word for r in score_documents(word_classes(found, words), model, words).collect()}
+    real, mixed = score(held_out), score(spark.createDataFrame(shuffled, "doc_id long, text string"))
+    assert sum(real[i] > mixed[i] for i in real) >= 0.65 * len(real)
+
+
 def test_likelihoods_against_single_places(trained):
     words, model, held_out = trained
     documents = [bytes(r.classes) for r in word_classes(held_out, words).limit(4).collect()] + [b"", b"\x05"]
