@@ -53,8 +53,8 @@ def tag_customers(raw: DataFrame) -> DataFrame:
     return latest_customers(raw).withColumn(REASON, customer_reject_reason())
 
 
-def standardise_customers(latest: DataFrame) -> DataFrame:
-    """Standardised silver columns of clean latest customer rows."""
+def standardise_customers(latest: DataFrame, *kept: str) -> DataFrame:
+    """Standardised silver columns of clean latest customer rows, then the columns kept as they are."""
     method = norm("primary_payment_method")
     return latest.select(
         "customer_id",
@@ -70,6 +70,7 @@ def standardise_customers(latest: DataFrame) -> DataFrame:
         "account_created_date",
         norm("customer_bank_name").alias("customer_bank_name"),
         "load_timestamp",
+        *kept,
     )
 
 

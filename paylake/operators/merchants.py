@@ -49,8 +49,8 @@ def tag_merchants(raw: DataFrame) -> DataFrame:
     return latest_merchants(raw).withColumn(REASON, merchant_reject_reason())
 
 
-def standardise_merchants(latest: DataFrame) -> DataFrame:
-    """Standardised silver columns of clean latest merchant rows."""
+def standardise_merchants(latest: DataFrame, *kept: str) -> DataFrame:
+    """Standardised silver columns of clean latest merchant rows, then the columns kept as they are."""
     return latest.select(
         "merchant_id",
         norm(collapse_whitespace("merchant_name")).alias("merchant_name"),
@@ -62,6 +62,7 @@ def standardise_merchants(latest: DataFrame) -> DataFrame:
         norm("merchant_bank_name").alias("merchant_bank_name"),
         "registration_date",
         "load_timestamp",
+        *kept,
     )
 
 

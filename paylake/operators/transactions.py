@@ -51,6 +51,11 @@ def _rules(cur: Column | None = None, st: Column | None = None) -> list[tuple[st
     ]
 
 
+def transaction_reject_reason() -> Column:
+    """First failing rule of a raw row judged by itself, NULL when none is true."""
+    return first_failing(_rules())
+
+
 def passes_all_rules(cur: Column | None = None, st: Column | None = None) -> Column:
     """True only when every transaction rule is false (NULL counts as not passing)."""
     cond = None

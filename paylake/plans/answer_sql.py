@@ -629,3 +629,137 @@ GROUP BY transaction_id
 """
 
 BRONZE_TRANSACTIONS = "SELECT * FROM bronze_transaction"
+
+STREAM_REJECT_ALERTS = f"""
+SELECT reject_reason, count(*) AS reject_count FROM (
+SELECT CASE WHEN transaction_id IS NULL THEN 'TXN_ID_NULL'
+  WHEN merchant_id IS NULL THEN 'MERCHANT_ID_NULL'
+  WHEN customer_id IS NULL THEN 'CUSTOMER_ID_NULL'
+  WHEN amount_usd IS NULL THEN 'AMOUNT_NULL'
+  WHEN amount_usd <= 0 THEN 'AMOUNT_INVALID'
+  WHEN upper(trim(regexp_replace(currency, '[^A-Z]', '', 'g'))) NOT IN ({CURRENCIES}) THEN 'CURRENCY_INVALID'
+  WHEN upper(trim(transaction_status)) NOT IN ({STATUSES}) THEN 'STATUS_INVALID' END AS reject_reason
+FROM bronze_transaction) WHERE reject_reason IS NOT NULL GROUP BY 1
+"""
+
+# ---- history, purchases and fraud ---------------------------------------------
+
+
+def _as_known(clean_sql, table, instants, condition):
+    """clean_sql evaluated once per instant (column at__), over only the rows of table that were known then."""
+    inner = clean_sql.replace("PARTITION BY", "PARTITION BY at__,").replace(
+        f"FROM {table})", f"FROM (SELECT i.at__, b.* FROM {table} b JOIN ({instants}) i ON {condition}))"
+    )
+    return inner.replace("SELECT ", "SELECT at__, ", 1)
+
+
+_CUSTOMER_INSTANTS = "SELECT DISTINCT load_timestamp AS at__ FROM bronze_customer"
+_KNOWN = "b.load_timestamp IS NULL OR b.load_timestamp <= i.at__"
+
+# Each load time is an instant at which a customer's state may change.
+CUSTOMER_HISTORY = f"""
+WITH own AS (SELECT DISTINCT customer_id, load_timestamp AS at__ FROM bronze_customer WHERE customer_id IS NOT NULL),
+known AS ({_as_known(CLEAN_CUSTOMERS, "bronze_customer", _CUSTOMER_INSTANTS, _KNOWN)}),
+steps AS (
+  SELECT own.customer_id, own.at__, CASE WHEN k.customer_id IS NULL THEN NULL ELSE
+    struct_pack(a := k.customer_age, b := k.customer_country, c := k.account_status, d := k.primary_payment_method,
+      e := k.risk_score, f := k.uses_twofactor_auth, g := k.account_created_date, h := k.customer_bank_name) END AS state
+  FROM own LEFT JOIN known k ON k.customer_id = own.customer_id AND k.at__ IS NOT DISTINCT FROM own.at__),
+changes AS (
+  SELECT *, row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w AS starts
+  FROM steps WINDOW w AS (PARTITION BY customer_id ORDER BY at__ NULLS FIRST)),
+spans AS (
+  SELECT *, lead(at__) OVER (PARTITION BY customer_id ORDER BY at__ NULLS FIRST) AS valid_to FROM changes WHERE starts)
+SELECT customer_id, state.a AS customer_age, state.b AS customer_country, state.c AS account_status,
+  state.d AS primary_payment_method, state.e AS risk_score, state.f AS uses_twofactor_auth, state.g AS account_created_date,
+  state.h AS customer_bank_name, at__ AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM spans WHERE state IS NOT NULL
+"""
+
+
+def _state_at(clean_sql, table, key):
+    """clean_sql per fact row, over the versions of that row's key known at its transaction_date."""
+    inner = clean_sql.replace(f"PARTITION BY {key}", "PARTITION BY fact_id").replace(
+        f"FROM {table})",
+        f"FROM (SELECT f.transaction_id AS fact_id, b.* FROM fact f JOIN {table} b ON f.{key} = b.{key}"
+        " AND f.transaction_date IS NOT NULL AND (b.load_timestamp IS NULL OR b.load_timestamp <= f.transaction_date)))",
+    )
+    return inner.replace("SELECT ", "SELECT fact_id, ", 1)
+
+
+POINT_IN_TIME_FACT = f"""
+WITH fact AS MATERIALIZED ({GOLD_FACT_TRANSACTIONS}),
+c AS ({_state_at(CLEAN_CUSTOMERS, "bronze_customer", "customer_id")}),
+m AS ({_state_at(CLEAN_MERCHANTS, "bronze_merchant", "merchant_id")})
+SELECT fact.transaction_id, transaction_date, transaction_status, is_fraud, amount_aud, fact.customer_id,
+  c.risk_score AS customer_risk_score, c.account_status AS customer_account_status, c.uses_twofactor_auth,
+  fact.merchant_id, m.merchant_risk_level, m.merchant_account_status, m.processing_tier
+FROM fact LEFT JOIN c ON c.fact_id = fact.transaction_id LEFT JOIN m ON m.fact_id = fact.transaction_id
+"""
+
+_DAYS = "SELECT DISTINCT CAST(transaction_date AS DATE) AS at__ FROM bronze_transaction WHERE transaction_date IS NOT NULL"
+
+DAILY_REVENUE_RESTATEMENT = f"""
+WITH known AS ({_as_known(CLEAN_TRANSACTIONS, "bronze_transaction", _DAYS, "b.load_timestamp < i.at__ + INTERVAL 1 DAY")}),
+parts AS (
+  SELECT at__ AS day, 1 AS early, 0 AS late, coalesce(amount_aud, 0) AS aud
+  FROM known WHERE transaction_status = 'APPROVED' AND CAST(transaction_date AS DATE) = at__
+  UNION ALL
+  SELECT CAST(transaction_date AS DATE), 0, 1, coalesce(amount_aud, 0) FROM ({CLEAN_TRANSACTIONS}) c
+  WHERE transaction_status = 'APPROVED' AND transaction_date IS NOT NULL)
+SELECT day AS transaction_date, sum(early) AS first_count, sum(late) AS final_count, sum(early * aud) AS first_revenue_aud,
+  sum(late * aud) AS final_revenue_aud, sum((late - early) * aud) AS change_aud
+FROM parts GROUP BY day
+"""
+
+PURCHASE_RETRY_OUTCOMES = f"""
+WITH fact AS ({GOLD_FACT_TRANSACTIONS}),
+marked AS (
+  SELECT *, CASE WHEN lag(transaction_status) OVER w <> 'APPROVED'
+    AND transaction_date - lag(transaction_date) OVER w <= INTERVAL 24 HOURS THEN 0 ELSE 1 END AS starts
+  FROM fact WHERE transaction_date IS NOT NULL
+  WINDOW w AS (PARTITION BY customer_id, merchant_id ORDER BY transaction_date, transaction_id)),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY customer_id, merchant_id ORDER BY transaction_date, transaction_id) AS purchase FROM marked),
+listed AS (
+  SELECT customer_id, merchant_id, list(struct_pack(id := transaction_id, status := transaction_status, aud := amount_aud)
+    ORDER BY transaction_date, transaction_id) AS tries
+  FROM numbered GROUP BY customer_id, merchant_id, purchase
+  UNION ALL
+  SELECT customer_id, merchant_id, [struct_pack(id := transaction_id, status := transaction_status, aud := amount_aud)]
+  FROM fact WHERE transaction_date IS NULL)
+SELECT tries[1].id AS first_transaction_id, tries[-1].id AS last_transaction_id, customer_id, merchant_id, len(tries) AS attempts,
+  CASE WHEN tries[1].status = 'APPROVED' THEN 'APPROVED' WHEN tries[-1].status = 'APPROVED' THEN 'RECOVERED' ELSE 'LOST' END AS outcome,
+  tries[-1].aud AS amount_aud
+FROM listed
+"""
+
+ISSUER_FRAUD_CHECK = f"""
+WITH joined AS (
+  SELECT f.is_fraud, f.amount_aud, trim(regexp_replace(c.customer_bank_name, '\\s+', ' ', 'g')) AS issuer,
+    trim(regexp_replace(f.bank_name, '\\s+', ' ', 'g')) AS bank
+  FROM ({GOLD_FACT_TRANSACTIONS}) f JOIN ({CLEAN_CUSTOMERS}) c USING (customer_id))
+SELECT issuer, bank = issuer AS same_bank, count(*) AS transaction_count, count(*) FILTER (is_fraud) AS fraud_count,
+  {_pct("count(*) FILTER (is_fraud)", "count(*)")} AS fraud_rate_pct, coalesce(sum(amount_aud) FILTER (is_fraud), 0) AS fraud_amount_aud
+FROM joined GROUP BY 1, 2
+"""
+
+FRAUD_RINGS = f"""
+WITH RECURSIVE frauds AS MATERIALIZED (
+  SELECT customer_id, merchant_id, transaction_date_key AS day, amount_aud FROM ({GOLD_FACT_TRANSACTIONS}) f
+  WHERE is_fraud AND transaction_date_key IS NOT NULL),
+links AS MATERIALIZED (
+  SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM frauds a JOIN frauds b USING (merchant_id, day)
+  WHERE a.customer_id <> b.customer_id),
+reach AS (SELECT a, b FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+rings AS (SELECT a AS customer_id, min(b) AS ring_id, count(*) AS ring_size FROM reach GROUP BY a),
+own AS (SELECT customer_id, count(*) AS fraud_count, coalesce(sum(amount_aud), 0) AS aud FROM frauds GROUP BY 1)
+SELECT customer_id, ring_id, ring_size, fraud_count, sum(aud) OVER (PARTITION BY ring_id) AS ring_fraud_aud
+FROM rings JOIN own USING (customer_id)
+"""
+
+CUSTOMER_ERASURE = f"""
+WITH closed AS (SELECT customer_id FROM ({CLEAN_CUSTOMERS}) c WHERE account_status = 'CLOSED')
+SELECT * FROM ({GOLD_FACT_TRANSACTIONS}) f WHERE transaction_id NOT IN (
+  SELECT transaction_id FROM bronze_transaction WHERE transaction_id IS NOT NULL AND customer_id IN (SELECT customer_id FROM closed))
+"""

@@ -9,20 +9,26 @@ warehouse in the cluster's shared folder and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from paylake.operators import audit, customers, dashboard, gold, logs, merchants, reports, transactions
+from paylake.operators import audit, customers, dashboard, fraud, gold, history, logs, merchants, purchases, reports, transactions
 from paylake.operators import latest as latest_ops
 from paylake.plans import dashboard as dashboard_plan
 from paylake.plans import gold as gold_plan
 from paylake.plans import silver as silver_plan
+from paylake.plans.erasure import closed_customers, erase_customers
 from paylake.plans.layers import Layers
 from paylake.plans.warehouse import build_warehouse, ingest_bronze, source_files
+from paylake.sources.shared import stored
 from paylake.sources.warehouse import Warehouse
 
 # Reporting date of the dashboard jobs and their default lookback in days.
 DASHBOARD_AS_OF = "2026-12-31"
 DASHBOARD_DAYS = 90
+# Fraud is learned from transactions before this day and scored from it on.
+FRAUD_SCORED_SINCE = dt.date(2026, 12, 1)
 
 
 def _as_of(spark: SparkSession) -> str:
@@ -423,3 +429,56 @@ def gold_layer_build(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, root: str) -> DataFrame:
     """Full bronze-to-gold build into a new warehouse; returns the gold fact."""
     return build_warehouse(spark, Warehouse.fresh(spark, "full"), load=True, root=root)
+
+
+# ---- history, purchases and fraud --------------------------------------------
+
+
+def customer_history_build(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned state of each customer and the span in which it held, written as a table."""
+    wh = Warehouse.fresh(spark, "customer-history")
+    return wh.replace("silver/dim_customer_history", history.customer_history(Layers(spark, root).bronze("customer")))
+
+
+def point_in_time_fact_build(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction with its customer and merchant as they were known when it happened."""
+    layers = Layers(spark, root)
+    fact = history.point_in_time_fact(layers.fact, layers.bronze("customer"), layers.bronze("merchant"))
+    wh = Warehouse.fresh(spark, "point-in-time")
+    return wh.replace("gold/fact_point_in_time", fact.select(*history.POINT_IN_TIME_COLUMNS))
+
+
+def daily_revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's approved revenue as known when the day ended, against the final figure."""
+    return history.daily_revenue_restatement(Layers(spark, root).bronze("transaction"))
+
+
+def purchase_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Payment attempts grouped into purchases: approved at once, recovered by a retry, or lost."""
+    return purchases.purchase_retry_outcomes(Layers(spark, root).fact)
+
+
+def issuer_fraud_check(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud rates where a transaction's bank is the customer's own bank and where it is not."""
+    layers = Layers(spark, root)
+    return fraud.issuer_fraud_check(layers.fact, layers.clean_customers)
+
+
+def fraud_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Customers tied together by fraud at the same merchant on the same day."""
+    return fraud.fraud_rings(Layers(spark, root).fact)
+
+
+def fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of fraud of each transaction since FRAUD_SCORED_SINCE, learned from the earlier ones."""
+    layers = Layers(spark, root)
+    known = history.point_in_time_fact(layers.fact, layers.bronze("customer"), layers.bronze("merchant"))
+    return fraud.score_fraud(stored(known, "known-at-the-time"), FRAUD_SCORED_SINCE)
+
+
+def customer_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Closed customers and their transactions erased from a newly built warehouse; returns its gold fact."""
+    wh = Warehouse.fresh(spark, "erasure")
+    build_warehouse(spark, wh, root=root)
+    erase_customers(wh, closed_customers(wh))
+    return wh.read(gold_plan.TABLES["fact_transactions"])

@@ -54,19 +54,20 @@ def conform(df: DataFrame, entity: str, load_ts: dt.datetime | Column | None = N
     return df.select(*cols)
 
 
-def read_raw(spark: SparkSession, path: str, entity: str, load_ts: dt.datetime | None = None) -> DataFrame:
-    """Raw files of one entity, conformed to its bronze schema; their columns may differ.
+def read_raw(spark: SparkSession, path: str | list[str], entity: str, load_ts: dt.datetime | None = None) -> DataFrame:
+    """Raw files of one entity under one or more paths, conformed to its bronze schema; their columns may differ.
 
     Rows of a file without load_timestamp get load_ts, while NULL load times of
     other files stay: the stamp is set as the column's default for files that lack it.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    paths = [path] if isinstance(path, str) else path
+    found = spark.read.option("mergeSchema", "true").parquet(*paths).schema
     if "load_timestamp" in found.fieldNames():
         stamp = load_ts or spark.range(1).select(F.localtimestamp()).first()[0]
         field = found["load_timestamp"]
         default = f"CAST('{stamp.isoformat(sep=' ')}' AS {field.dataType.simpleString()})"
         field.metadata = {**field.metadata, "CURRENT_DEFAULT": default, "EXISTS_DEFAULT": default}
-    return conform(spark.read.schema(found).parquet(path), entity, load_ts)
+    return conform(spark.read.schema(found).parquet(*paths), entity, load_ts)
 
 
 def read_bronze(spark: SparkSession, root: str, entity: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paylake import rules
 from paylake.functions import norm
-from paylake.operators.transactions import passes_all_rules
+from paylake.operators.transactions import passes_all_rules, transaction_reject_reason
 from paylake.plans import incremental
 from paylake.schemas import BRONZE
 from paylake.sources.bronze import source_path
@@ -131,6 +131,20 @@ def fraud_alerts_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, avail
     return _upsert_by_key_stream(running, wh, ALERTS, "transaction_id", checkpoint, available_now)
 
 
+REJECT_ALERTS = "silver/reject_alerts"
+
+
+def reject_alerts_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, available_now: bool = True):
+    """Running count of arriving rows that break a transaction rule, per first failing rule.
+
+    Each row is judged by itself, whatever other versions of it exist, so a
+    count never falls. The state is one number per rule.
+    """
+    reasons = stream.select(transaction_reject_reason().alias("reject_reason")).where("reject_reason IS NOT NULL")
+    running = reasons.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("reject_count"))
+    return _upsert_by_key_stream(running, wh, REJECT_ALERTS, "reject_reason", checkpoint, available_now)
+
+
 EVENT_SUMMARY = "gold/transaction_event_summary"
 
 
@@ -232,6 +246,13 @@ def stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     return incremental.current(wh, ALERTS)
 
 
+def stream_reject_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream raw transactions into running reject counts per reason; return the counts."""
+    wh = Warehouse.fresh(spark, "stream-rejects")
+    reject_alerts_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/rejects")
+    return incremental.current(wh, REJECT_ALERTS)
+
+
 def stream_transaction_event_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw log events into a running per-transaction summary; return the summary."""
     wh = Warehouse.fresh(spark, "stream-events")

@@ -63,6 +63,12 @@ CASES = {
     "country_failure_ranking": sql.COUNTRY_FAILURE_RANKING,
     "customer_fraud_bands": sql.CUSTOMER_FRAUD_BANDS,
     "top_fraud_customers": sql.TOP_FRAUD_CUSTOMERS,
+    "customer_history_build": sql.CUSTOMER_HISTORY,
+    "point_in_time_fact_build": sql.POINT_IN_TIME_FACT,
+    "daily_revenue_restatement": sql.DAILY_REVENUE_RESTATEMENT,
+    "purchase_retry_outcomes": sql.PURCHASE_RETRY_OUTCOMES,
+    "issuer_fraud_check": sql.ISSUER_FRAUD_CHECK,
+    "fraud_rings": sql.FRAUD_RINGS,
     "bronze_ingest": sql.BRONZE_TRANSACTIONS,
     "silver_customer_build": sql.CLEAN_CUSTOMERS,
     "silver_merchant_build": sql.CLEAN_MERCHANTS,

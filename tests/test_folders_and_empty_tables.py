@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows
 
 STREAMS = [
     "stream_bronze_transaction_ingest", "stream_silver_transaction_upsert", "stream_daily_status_totals",
-    "stream_fraud_alerts", "stream_transaction_event_summary",
+    "stream_fraud_alerts", "stream_transaction_event_summary", "stream_reject_alerts",
 ]
 BATCH_JOBS = [n for n, f in vars(jobs).items() if getattr(f, "__module__", "") == jobs.__name__ and n[0] != "_" and callable(f)]
 

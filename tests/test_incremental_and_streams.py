@@ -133,6 +133,18 @@ def test_event_summary_and_daily_totals_over_several_batches(spark, data_dir):
     assert_same_rows(got.collect(), con.execute(sql.STREAM_DAILY_STATUS_TOTALS).fetchall())
 
 
+def test_reject_counts_over_several_batches(spark, wh, data_dir):
+    from paylake.plans import answer_sql as sql
+    from tests.compare import duck
+
+    root = os.path.join(data_dir, "odd")
+    raw = read_bronze(spark, root, "transaction")
+    folder = _files(spark, raw, 3)
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "1").parquet(os.path.join(folder, "part*"))
+    streams.reject_alerts_stream(stream, wh, os.path.join(wh.root, "_ck"))
+    assert_same_rows(incremental.current(wh, streams.REJECT_ALERTS).collect(), duck(root).execute(sql.STREAM_REJECT_ALERTS).fetchall())
+
+
 def test_replayed_batch_is_applied_once(spark, wh):
     applied = []
     handler = streams._exactly_once(wh, "replay", lambda b: applied.append(b.count()))
