@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paylake.llm import line_rules, mixing, packing, secret_models, simhash
 from paylake.llm.jobs import tokenizer
-from paylake.llm.tables import read_table, stored
+from paylake.llm.tables import read_table
+from paylake.sources.shared import stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

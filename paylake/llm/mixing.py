@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paylake.llm.tables import WORD, own_columns, stored, whole_text
+from paylake.llm.tables import WORD, own_columns, whole_text
+from paylake.sources.shared import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylake.llm.tables import own_columns, stored, whole_text
+from paylake.llm.tables import own_columns, whole_text
+from paylake.sources.shared import stored
 
 #: Hex digits that one round of probes looks at: 4,096 candidate boundaries in every open interval.
 DIGITS = 3

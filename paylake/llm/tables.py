@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.session import shared_dir
-
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,17 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write df into the cluster's shared folder and return the written table.
-
-    Later steps then start from files that every executor can read, so neither
-    a second use nor a lost executor repeats the work behind df.
-    """
-    path = f"{shared_dir(df.sparkSession)}/corpus-{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_text(column: str = "text") -> Column:
     """The text, with NULL read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
