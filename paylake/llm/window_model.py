@@ -5,8 +5,9 @@ there. It predicts the word's class: each frequent word is one, and the others a
 grouped by their endings, with equal chances inside a group. A document's score is
 the sum of the log-probabilities of all its words (pseudo-log-likelihood).
 
-The network is trained on all documents. In each round every partition trains a copy
-on its own words, with a random share of them masked, and the copies are averaged.
+The network is trained on every word of all documents. In each round every partition
+trains a copy on its own words, in random order, and the copies are averaged. The word
+to predict is never among those that the network sees.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ AROUND = (-2, -1, 1, 2)
 _EDGE = CLASSES
 _WIDTH = 32
 _SHAPES = ((len(AROUND), CLASSES + 1, _WIDTH), (_WIDTH,), (_WIDTH, CLASSES), (CLASSES,))
-_STEP_ROWS = 8192
+_STEP_ROWS = 2048
 
 
 @dataclass(frozen=True)
@@ -95,38 +96,57 @@ def joined(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return line, np.flatnonzero(line != _EDGE)
 
 
-def _forward(model: list[np.ndarray], line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Classes around each place, the hidden layer, and the log-probability of every class there."""
+def _forward(model: list[np.ndarray], line: np.ndarray, places: np.ndarray) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+    """Classes around each place, the hidden layer, the chances of every class (a row each), and the log of the true one's."""
     inner, bias, outer, base = model
-    around = np.stack([line[places + shift] for shift in AROUND])
-    hidden = np.maximum(sum(inner[i][around[i]] for i in range(len(AROUND))) + bias, 0)
-    scores = hidden @ outer + base
-    scores -= scores.max(1, keepdims=True)
-    return around, hidden, scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    around = [line[places + shift] for shift in AROUND]
+    hidden = np.maximum(sum(part.take(seen, 0) for part, seen in zip(inner, around)) + bias, 0)
+    chances = outer.T @ hidden.T + base[:, None]
+    chances -= chances.max(0)
+    own = chances[line[places], np.arange(len(places))]
+    np.exp(chances, out=chances)
+    total = chances.sum(0)
+    chances /= total
+    return around, hidden, chances, own - np.log(total)
+
+
+def _summed(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """The sum of the rows of each class."""
+    order = classes.argsort(kind="stable")
+    ordered = classes[order]
+    starts = np.flatnonzero(np.diff(ordered, prepend=ordered[0] ^ 1))
+    out = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
+    out[ordered[starts]] = np.add.reduceat(rows.take(order, 0), starts)
+    return out
 
 
 class Trainer:
-    """Adagrad on masked places."""
+    """Adagrad on the words of documents."""
 
     def __init__(self, model: list[np.ndarray], rate: float):
         self.model, self.rate, self.places = [part.copy() for part in model], rate, 0
         self.squares = [np.full(shape, 1e-4, np.float32) for shape in _SHAPES]
 
     def learn(self, line: np.ndarray, places: np.ndarray) -> None:
-        around, hidden, logs = _forward(self.model, line, places)
-        error = np.exp(logs)
-        error[np.arange(len(places)), line[places]] -= 1
+        around, hidden, error, _ = _forward(self.model, line, places)
+        error[line[places], np.arange(len(places))] -= 1
         error /= len(places)
-        back = (error @ self.model[2].T) * (hidden > 0)
-        rows = np.arange(CLASSES + 1, dtype=np.uint8)
-        inner = np.stack([(rows[:, None] == seen).astype(np.float32) @ back for seen in around])
-        for part, square, slope in zip(self.model, self.squares, (inner, back.sum(0), hidden.T @ error, error.sum(0))):
+        back = (error.T @ self.model[2].T) * (hidden > 0)
+        inner = np.stack([_summed(back, seen) for seen in around])
+        for part, square, slope in zip(self.model, self.squares, (inner, back.sum(0), (error @ hidden).T, error.sum(1))):
             square += slope * slope
             part -= self.rate * slope / np.sqrt(square)
         self.places += len(places)
 
+    def learn_all(self, documents: list[bytes], draws: np.random.Generator) -> None:
+        """Every word once, in random order and in steps of nearly the same size."""
+        line, places = joined(documents)
+        if len(places):
+            for some in np.array_split(draws.permutation(places), -(-len(places) // _STEP_ROWS)):
+                self.learn(line, some)
 
-def train(classes: DataFrame, rounds: int = 2, masked: float = 0.15, rate: float = 0.05) -> list[np.ndarray]:
+
+def train(classes: DataFrame, rounds: int = 2, rate: float = 0.05) -> list[np.ndarray]:
     """A model trained on every document of classes.
 
     Each partition sends back one copy of the model, of fixed size; copies are
@@ -138,10 +158,7 @@ def train(classes: DataFrame, rounds: int = 2, masked: float = 0.15, rate: float
         def learn(batches: Iterator[pd.DataFrame], start=model, turn=turn) -> Iterator[pd.DataFrame]:
             trainer, draws = Trainer(start, rate), np.random.default_rng(turn)
             for batch in batches:
-                line, places = joined(list(batch["classes"]))
-                chosen = draws.permutation(places[draws.random(len(places)) < masked])
-                for at in range(0, len(chosen), 512):
-                    trainer.learn(line, chosen[at : at + 512])
+                trainer.learn_all(list(batch["classes"]), draws)
             if trainer.places:
                 yield pd.DataFrame({"model": [_flat(trainer.model)], "words": [float(trainer.places)]})
 
@@ -162,8 +179,7 @@ def log_likelihoods(documents: list[bytes], model: list[np.ndarray], words: Voca
     logs = np.zeros(len(line))
     for at in range(0, len(places), _STEP_ROWS):
         some = places[at : at + _STEP_ROWS]
-        _, _, of_classes = _forward(model, line, some)
-        logs[some] = of_classes[np.arange(len(some)), line[some]] + inside[line[some]]
+        logs[some] = _forward(model, line, some)[-1] + inside[line[some]]
     ends = np.cumsum([len(d) + 2 for d in documents])
     return np.diff(np.concatenate([[0], np.concatenate([[0], np.cumsum(logs)])[ends]]))
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from paylake.llm.window_model import (
-    AROUND, CLASSES, initial, log_likelihoods, score_corpus, score_documents, train, vocabulary, word_classes,
+    AROUND, CLASSES, Trainer, initial, log_likelihoods, score_corpus, score_documents, train, vocabulary, word_classes,
 )
 
 
@@ -65,6 +65,16 @@ def test_likelihoods_against_single_places(trained):
         assert found == pytest.approx(total, rel=1e-3, abs=1e-3)
 
 
+def test_every_word_is_learned_from():
+    draws = np.random.default_rng(2)
+    documents = [bytes(draws.integers(0, CLASSES, n, np.uint8)) for n in (0, 1, 7, 5000, 300)]
+    trainer, seen = Trainer(initial(), 0.05), []
+    learn = trainer.learn
+    trainer.learn = lambda line, places: (seen.extend(places.tolist()), learn(line, places))
+    trainer.learn_all(documents, draws)
+    assert trainer.places == len(seen) == len(set(seen)) == sum(map(len, documents))
+
+
 @pytest.mark.parametrize("table", ["odd_documents", "clashing_documents", "no_documents"])
 def test_odd_tables(request, table):
     docs = request.getfixturevalue(table)
