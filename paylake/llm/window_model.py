@@ -2,8 +2,9 @@
 
 A small network sees two words on either side of a place and predicts the word
 there. It predicts the word's class: each frequent word is one, and the others are
-grouped by their endings, with equal chances inside a group. A document's score is
-the sum of the log-probabilities of all its words (pseudo-log-likelihood).
+grouped by their endings. Inside a group every word of the corpus has its own chance,
+by its count. A document's score is the sum of the log-probabilities of all its words
+(pseudo-log-likelihood).
 
 The network is trained on every word of all documents. In each round every partition
 trains a copy on its own words, in random order, and the copies are averaged. The word
@@ -12,9 +13,11 @@ to predict is never among those that the network sees.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -28,6 +31,8 @@ from paylake.sources.shared import stored
 
 FREQUENT, ENDINGS = 96, 32
 CLASSES = FREQUENT + ENDINGS
+#: At most so many words are looked up where documents are read; the others are joined with the table of counts.
+COMMON = 200_000
 AROUND = (-2, -1, 1, 2)
 _EDGE = CLASSES
 _WIDTH = 32
@@ -37,10 +42,17 @@ _STEP_ROWS = 2048
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Frequent words, and how many others share each ending class."""
+    """All words with their counts.
+
+    A word that is not frequent has its count out of its ending's total in others.
+    The totals leave room for unseen words: as many as were seen once, and one
+    more. Each of them has the chance of a word seen once.
+    """
 
     frequent: tuple[str, ...]
     others: tuple[int, ...]
+    common: dict[str, int]
+    counts: DataFrame
 
 
 def _ending() -> Column:
@@ -48,12 +60,23 @@ def _ending() -> Column:
 
 
 def vocabulary(docs: DataFrame) -> Vocabulary:
-    """Counted over every word of docs; the driver gets the frequent words (64 characters at most) and one sum per ending."""
+    """Counted over every word of docs; the driver gets the common words (64 characters at most) and one sum per ending."""
     words = docs.select(F.explode(F.split(whole_text(), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
     counts = stored(words.groupBy("word").count(), "word-counts")
-    frequent = counts.where(F.length("word") <= 64).orderBy(F.desc("count"), "word").limit(FREQUENT)
-    others = dict(counts.groupBy(_ending().cast("int")).count().collect())
-    return Vocabulary(tuple(r[0] for r in frequent.collect()), tuple(others.get(i, 0) for i in range(ENDINGS)))
+    short = counts.where(F.length("word") <= 64)
+    frequent = [r[0] for r in short.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
+    total = F.sum("count") + F.count_if(F.col("count") == 1) + 1
+    others = dict(counts.where(~F.col("word").isin(frequent)).groupBy(_ending().cast("int")).agg(total).collect())
+
+    level = F.floor(F.log2("count")).cast("int")
+    sizes, lowest, held = dict(short.groupBy(level).count().collect()), 64, 0
+    for at in sorted(sizes, reverse=True):
+        held += sizes[at]
+        if held > COMMON:
+            break
+        lowest = at
+    common = dict(short.where(level >= lowest).collect())
+    return Vocabulary(tuple(frequent), tuple(others.get(i, 1) for i in range(ENDINGS)), common, counts)
 
 
 class _Classes(dict):
@@ -63,16 +86,27 @@ class _Classes(dict):
 
 
 def word_classes(docs: DataFrame, words: Vocabulary) -> DataFrame:
-    """doc_id and classes: one byte for each word of the text."""
+    """A stored table with a row for each one of docs.
 
-    @F.pandas_udf("binary")
-    def classes(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        frequent = {word.encode(): i for i, word in enumerate(words.frequent)}
+    row numbers the rows. classes has one byte for each word of the text. log_counts
+    sums the logs of the common words' counts, without the frequent ones, which
+    are classes of their own. rare has the words that are still to be counted.
+    """
+    frequent = {word.encode(): i for i, word in enumerate(words.frequent)}
+    logs = {word.encode(): math.log(count) for word, count in words.common.items()} | dict.fromkeys(frequent, 0.0)
+
+    @F.pandas_udf("classes binary, log_counts double, rare string")
+    def classes(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in texts:
-            known = _Classes(frequent)
-            yield pd.Series([bytes(map(known.__getitem__, (t or "").encode().split())) for t in series], dtype=object)
+            known, rows = _Classes(frequent), []
+            for text in series:
+                found = (text or "").encode().split()
+                rare = b" ".join([word for word in found if word not in logs])
+                rows.append((bytes(map(known.__getitem__, found)), sum(map(logs.get, found, repeat(0.0))), rare.decode()))
+            yield pd.DataFrame(rows, columns=["classes", "log_counts", "rare"])
 
-    return docs.select("doc_id", classes("text").alias("classes"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", classes("text").alias("words"))
+    return stored(rows, "word-classes").select("row", "doc_id", "words.*")
 
 
 def initial() -> list[np.ndarray]:
@@ -173,9 +207,9 @@ def train(classes: DataFrame, rounds: int = 2, rate: float = 0.05) -> list[np.nd
 
 
 def log_likelihoods(documents: list[bytes], model: list[np.ndarray], words: Vocabulary) -> np.ndarray:
-    """Summed log-probability of each document's words."""
+    """Summed log-probability of each document's words, if all but the frequent ones had been seen once."""
     line, places = joined(documents)
-    inside = np.concatenate([np.zeros(FREQUENT), -np.log(np.maximum(words.others, 1))])
+    inside = np.concatenate([np.zeros(FREQUENT), -np.log(words.others)])
     logs = np.zeros(len(line))
     for at in range(0, len(places), _STEP_ROWS):
         some = places[at : at + _STEP_ROWS]
@@ -186,14 +220,21 @@ def log_likelihoods(documents: list[bytes], model: list[np.ndarray], words: Voca
 
 def score_documents(classes: DataFrame, model: list[np.ndarray], words: Vocabulary) -> DataFrame:
     """doc_id, n_words, log_likelihood, and its mean per word (NULL without words)."""
+    known = Vocabulary(words.frequent, words.others, {}, None)
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for series in batches:
-            yield pd.Series(log_likelihoods(list(series), model, words))
+            yield pd.Series(log_likelihoods(list(series), model, known))
+
+    rare = classes.where("rare <> ''").select("row", F.explode(F.split("rare", " ")).alias("word"))
+    repeated = words.counts.where("count > 1")  # the log of 1 adds nothing
+    rare = rare.join(repeated, "word").groupBy("row").agg(F.sum(F.log("count")).alias("rare_log_counts"))
 
     n_words = F.octet_length("classes").cast("long")
-    scored = classes.select("doc_id", n_words.alias("n_words"), scores("classes").alias("log_likelihood"))
+    scored = classes.select("row", "doc_id", n_words.alias("n_words"), (scores("classes") + F.col("log_counts")).alias("score"))
+    total = F.col("score") + F.coalesce("rare_log_counts", F.lit(0.0))
+    scored = scored.join(rare, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
     return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
 
 
@@ -205,5 +246,5 @@ def score_corpus(docs: DataFrame) -> DataFrame:
     are not carried, and an empty table gives an empty result.
     """
     words = vocabulary(docs)
-    classes = stored(word_classes(docs, words), "word-classes")
+    classes = word_classes(docs, words)
     return score_documents(classes, train(classes), words)

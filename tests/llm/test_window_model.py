@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from paylake.llm import window_model
 from paylake.llm.window_model import (
     AROUND, CLASSES, Trainer, initial, log_likelihoods, score_corpus, score_documents, train, vocabulary, word_classes,
 )
@@ -65,6 +66,19 @@ def test_likelihoods_against_single_places(trained):
         assert found == pytest.approx(total, rel=1e-3, abs=1e-3)
 
 
+@pytest.mark.parametrize("common", [window_model.COMMON, 150, 0])
+def test_words_of_one_ending_score_by_their_counts(spark, monkeypatch, common):
+    monkeypatch.setattr(window_model, "COMMON", common)
+    frequent = " ".join(f"word{i}" for i in range(96))
+    seen = [(i, frequent + " manyxy" * (i < 20) + " somexy" * (i < 3) + " oncexy" * (i < 1)) for i in range(40)]
+    words = vocabulary(spark.createDataFrame(seen, "doc_id long, text string"))
+    assert sorted(words.others)[-2:] == [1, 20 + 3 + 1 + 1 + 1]
+    texts = [f"word1 {word} word2" for word in ("manyxy", "somexy", "oncexy", "neverxy")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r.log_likelihood for r in score_documents(word_classes(docs, words), initial(), words).collect()}
+    assert [scores[i] - scores[3] for i in range(4)] == pytest.approx([np.log(20), np.log(3), 0, 0], abs=1e-4)
+
+
 def test_every_word_is_learned_from():
     draws = np.random.default_rng(2)
     documents = [bytes(draws.integers(0, CLASSES, n, np.uint8)) for n in (0, 1, 7, 5000, 300)]
