@@ -4,7 +4,7 @@ A wrapper is a regular expression without unions over page structure: elements i
 order, each of which may be optional or repeated, and slots for text. It starts as
 the structure of one page and is aligned with that of the others; where they
 differ, elements become optional or repeated. The wrapper also sums up how much
-text its slots hold, which shows where a host keeps its articles.
+text its slots hold, which shows what can be left out without losing any.
 """
 
 from __future__ import annotations
@@ -51,6 +51,7 @@ FURNITURE_MARKS = re.compile(
     r"|breadcrumbs?|pagination|login|search|contentinfo|complementary)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT = "#"
 
 
@@ -64,6 +65,7 @@ class Node:
     chars: int = 0
     optional: bool = False
     repeated: bool = False
+    skipped: bool = False
 
     @property
     def furniture(self) -> bool:
@@ -169,36 +171,57 @@ def from_json(text: str) -> Node:
     return node(json.loads(text))
 
 
+def _has_h1(node: Node) -> bool:
+    return node.name.partition(" ")[0] == "h1" or any(map(_has_h1, node.children))
+
+
+def mark_furniture(root: Node) -> Node:
+    """root with its furniture marked as skipped; a header of the body is that of the site, unless it has the page's heading."""
+    nodes = [(root, "")]
+    while nodes:
+        node, parent = nodes.pop()
+        tag = node.name.partition(" ")[0]
+        node.skipped = node.furniture or (tag == "header" and parent == "body" and not _has_h1(node))
+        nodes += [(child, tag) for child in node.children]
+    return root
+
+
 def _mass(node: Node) -> int:
     """Unlinked characters below a node, outside of furniture."""
-    return 0 if node.furniture else node.chars + sum(map(_mass, node.children))
+    return 0 if node.skipped else node.chars + sum(map(_mass, node.children))
+
+
+def _headed(node: Node) -> bool:
+    """Whether a node has a heading outside of furniture."""
+    return not node.skipped and (node.name[:2] in HEADINGS or any(map(_headed, node.children)))
 
 
 @lru_cache(4096)
 def article_path(wrapper: str) -> tuple[str, ...]:
     """Names from the root to the element that holds a host's articles.
 
-    Goes down while one element has most of the text of its parent, and stops
-    above text blocks and above repeated elements, which are parts of an article.
+    Goes down while all that is left behind is furniture or links without a
+    heading. Stops at an article or main element, above text blocks, and above
+    repeated elements, which are parts of an article.
     """
-    node, path = from_json(wrapper), []
-    while True:
-        inner = [c for c in node.children if c.name != TEXT]
-        best = max(inner, key=_mass, default=None)
-        if best is None or not _mass(best) or 10 * _mass(best) < 6 * _mass(node):
-            return tuple(path)
+    node, path = mark_furniture(from_json(wrapper)), []
+    while node.name.partition(" ")[0] not in ("article", "main"):
+        best = max((c for c in node.children if c.name != TEXT), key=_mass, default=None)
+        if best is None or not _mass(best) or any(c is not best and (_mass(c) or _headed(c)) for c in node.children):
+            break
         if best.name.partition(" ")[0] not in ("article", "main") and (
             best.repeated or all(c.name == TEXT for c in best.children)
         ):
-            return tuple(path)
+            break
         path.append(best.name)
         node = best
+    return tuple(path)
 
 
 def _blocks(node: Node) -> Iterator[str]:
     if node.name == TEXT:
         yield node.text
-    elif not node.furniture:
+    elif not node.skipped:
         for child in node.children:
             yield from _blocks(child)
 
@@ -210,9 +233,11 @@ def _at(nodes: list[Node], path: tuple[str, ...]) -> list[Node]:
 
 
 def extract(html: str, wrapper: str) -> str:
-    """Text blocks of the page's article, in page order; of the whole page where it lacks the wrapper's article."""
-    page = parse(html)
-    regions = _at([page], article_path(wrapper)) or [page]
+    """Text blocks of the page's article, in page order; of the whole page where the wrapper's article lacks some of its text."""
+    page = mark_furniture(parse(html))
+    regions = _at([page], article_path(wrapper))
+    if not regions or sum(map(_mass, regions)) < _mass(page):
+        regions = [page]
     return "\n\n".join(block for region in regions for block in _blocks(region))
 
 

@@ -3,7 +3,7 @@ from html import unescape
 
 import pytest
 
-from paylake.llm.wrappers import extract_main_text, generalised, merge, parse
+from paylake.llm.wrappers import extract, extract_main_text, generalised, merge, parse, to_json
 
 
 def page(body, title="A title"):
@@ -23,6 +23,23 @@ def test_article_of_a_host(spark):
     assert {r.page_id: r.text for r in rows} == {i: "\n\n".join([f"Page {i}", *map(clean, ts)]) for i, ts in enumerate(texts)}
 
 
+def alone(html):
+    """Text of a page that is the only one of its host."""
+    return extract(html, to_json(generalised(parse(html)))).split("\n\n")
+
+
+LONG = "A long paragraph that has most of the text of this page, as the main part of an article does."
+
+
+@pytest.mark.parametrize("outer", ["article", "main", "div"])
+def test_parts_beside_the_longest_one_stay(outer):
+    menu = "<nav>Menu</nav><div class=links><a href=/>Home</a></div>"
+    body = f"<h1>Heading</h1><p>Intro</p><div class=entry><p>{LONG}</p><p>End</p></div>"
+    assert alone(f"<body>{menu}<{outer}>{body}</{outer}></body>") == ["Heading", "Intro", LONG, "End"]
+    for part in (f"<ul><li>{LONG}<li>Two</ul>", f"<table><tr><td>{LONG}<td>Two</table>", f"<blockquote><p>{LONG}</p><p>Two</p></blockquote>"):
+        assert alone(f"<body>{menu}<{outer}><p>Before</p>{part}<p>After</p></{outer}></body>") == ["Before", LONG, "Two", "After"]
+
+
 def test_given_pages(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
     for r in extract_main_text(pages).collect():
