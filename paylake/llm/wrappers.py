@@ -45,12 +45,20 @@ ENDED_BY = {
     ),
 }
 FURNITURE = frozenset("head nav footer aside form button select option dialog menu iframe object".split())
-FURNITURE_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav(?:igation|bar)?|side-?bar|footer|masthead"
+_KINDS = (
+    r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|menu|nav(?:igation|bar)?|side-?bar|footer|masthead"
     r"|cookies?|consent|notices?|alert|popup|modal|comments?|replies|respond|share|social|related|newsletter|subscribe"
-    r"|breadcrumbs?|pagination|login|search|contentinfo|complementary)(?:$|[\s_-])",
+    r"|breadcrumbs?|pagination|login|search|contentinfo|complementary)"
+)
+#: Whole class names, with what sites commonly put before and after them.
+FURNITURE_MARKS = re.compile(
+    r"(?<!\S)(?:(?:site|page|post|entry|article|blog|main|primary|secondary|global|top|bottom|left|right|header|google|js)[_-]+)*"
+    + _KINDS
+    + rf"(?:[_-]+(?:{_KINDS}|area|bar|block|box|button|buttons|container|form|icons|inner|items?|left|right|links?|list|posts?|section"
+    r"|slot|top|bottom|unit|widget|wrap|wrapper|\d+))*(?!\S)",
     re.IGNORECASE,
 )
+COMMENTS = re.compile(r"(?<![^\s_-])(?:comments?|replies|respond)(?![^\s_-])", re.IGNORECASE)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT = "#"
 
@@ -176,13 +184,32 @@ def _has_h1(node: Node) -> bool:
 
 
 def mark_furniture(root: Node) -> Node:
-    """root with its furniture marked as skipped; a header of the body is that of the site, unless it has the page's heading."""
-    nodes = [(root, "")]
-    while nodes:
-        node, parent = nodes.pop()
+    """root with its furniture marked as skipped.
+
+    A header of the body is that of the site, unless it has the page's heading.
+    What holds the largest article or main element is no furniture whatever its
+    name. On a page without one, nor is a form or a marked element with most of
+    the unlinked text, unless that is its readers' comments.
+    """
+    nodes = [(root, -1)]
+    for at, (node, _) in enumerate(nodes):
+        nodes += [(child, at) for child in node.children]
+    held, article = [node.chars for node, _ in nodes], -1
+    for at in range(len(nodes) - 1, 0, -1):
+        node, parent = nodes[at]
         tag = node.name.partition(" ")[0]
-        node.skipped = node.furniture or (tag == "header" and parent == "body" and not _has_h1(node))
-        nodes += [(child, tag) for child in node.children]
+        if tag in ("article", "main") and held[at] >= max(held[article] if article > 0 else 1, 1):
+            article = at
+        held[parent] += 0 if tag in FURNITURE - {"form"} else held[at]
+    around = set()
+    while article >= 0:
+        around.add(article)
+        article = nodes[article][1]
+    for at, (node, parent) in enumerate(nodes):
+        tag, _, marks = node.name.partition(" ")
+        site_header = tag == "header" and nodes[parent][0].name.partition(" ")[0] == "body" and not _has_h1(node)
+        wraps = not around and 2 * held[at] > held[0] and (tag == "form" or tag not in FURNITURE) and not COMMENTS.search(marks)
+        node.skipped = at not in around and (site_header or (node.furniture and not wraps))
     return root
 
 

@@ -40,6 +40,15 @@ def test_parts_beside_the_longest_one_stay(outer):
         assert alone(f"<body>{menu}<{outer}><p>Before</p>{part}<p>After</p></{outer}></body>") == ["Before", LONG, "Two", "After"]
 
 
+@pytest.mark.parametrize("name", ["content no-sidebar", "has-sidebar", "with-banner", "sidebar", "site-banner"])
+def test_wrappers_around_the_text_are_no_furniture(name):
+    rest = "<div class=site-footer>Imprint</div><div class='widget post-comments'>A comment</div>"
+    for tag in ("article", "section"):
+        assert alone(f"<body><div class='{name}'><{tag}><h1>Heading</h1><p>{LONG}</p></{tag}></div>{rest}</body>") == ["Heading", LONG]
+    small = f"<body><article><p>{LONG}</p></article><div class='{name}'><p>Aside</p></div></body>"
+    assert ("Aside" in extract(small, to_json(parse("")))) == (name not in ("sidebar", "site-banner"))
+
+
 def test_given_pages(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
     for r in extract_main_text(pages).collect():
