@@ -22,10 +22,15 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = frozenset({"|", "||", "•", "·", "»", "«", "›", "‹", "→", ">", ">>", "/", "::", "¦"})
 #: Phrases of site furniture; a short line that has one is boilerplate.
 BOILERPLATE = re.compile(
-    r"\b(all rights reserved|terms of (use|service)|privacy policy|cookies?|copyright|©|javascript"
-    r"|click here|read more|sign (in|up)|log ?in|subscribe|newsletter|share (this|on)|skip to|lorem ipsum)\b",
+    r"\b(all rights reserved|terms of (use|service)|privacy policy|©|click here|read more|sign (in|up)|share (this|on)|skip to"
+    r"|lorem ipsum|(accept|allow|reject|manage) (all |our |the )?cookies|(we|(web)?site|page) uses? cookies"
+    r"|cookie (policy|settings|preferences|notice)|(enable|activate|turn on) javascript|javascript (is )?(disabled|required)"
+    r"|copyright (\(c\) ?)?\d{4}|(subscribe to|sign up for|join) (our|the) newsletter)\b",
     re.IGNORECASE,
 )
+#: Words that sentences use too; they make boilerplate only of a line that is very short or has no sentence end.
+FURNITURE_WORDS = re.compile(r"\b(cookies?|copyright|javascript|log ?in|subscribe|newsletter)\b", re.IGNORECASE)
+_SENTENCE_END = re.compile(r"[.!?…。！？।][\"'”’»)\]]*\s*\Z")
 _NOISY = re.compile(r"[#*$%&|<>!?=~^_]{2,}(?!\S)")
 _STOPS = re.compile(r"[.,;:!?…。，！？؟।]")
 _WINDOW = 5
@@ -49,6 +54,8 @@ def failing_rule(line: str, words: list[str]) -> str | None:
         return "boilerplate"
     if len(words) <= 25 and BOILERPLATE.search(line):
         return "boilerplate"
+    if len(words) <= 25 and FURNITURE_WORDS.search(line) and (len(words) <= 4 or not _SENTENCE_END.search(line)):
+        return "boilerplate"
     return None
 
 

@@ -41,6 +41,19 @@ def test_failing_lines_go_and_the_rest_stays():
     assert not judge("\n".join([menu, noise] * 5 + [prose[:57]]))[6]
 
 
+def test_sentences_may_use_the_words_of_site_furniture():
+    sentences = [
+        "My grandmother was baking cookies for all of us when the first snow fell.",
+        "He learned JavaScript in a single summer and wrote a small game with it.",
+        "The author held the copyright until her death, and then it went to her son.",
+        "Few people subscribe to a printed paper now, but the village still has one.",
+    ]
+    for text in [*sentences, "\n".join(sentences)]:
+        assert judge(text)[-2:] == (True, text)
+    for line in ("Cookies", "Newsletter and login", "Please enable JavaScript to see this page.", "We use cookies to make this site better for you."):
+        assert judge(f"{line}\n{sentences[0]}")[-1] == sentences[0]
+
+
 def test_labelled_documents(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
