@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import digests, line_rules, mixing, packing, secret_models, sharding, simhash, token_trees, window_model, wrappers
+from paylake.llm import digests, line_rules, mixing, packing, secret_models, sharding, simhash, stable_hashing, token_trees, window_model, wrappers
 from paylake.llm.tables import read_table, whole_text
 
 
@@ -99,3 +99,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = mixing.mix_sources(read_table(spark, root, "documents").select("doc_id", "source", "text"))
     taken = (F.col("size") * F.col("copies")).cast("long").alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken)
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near-duplicates of every embedding, and the group it belongs to."""
+    return stable_hashing.near_duplicate_vectors(read_table(spark, root, "embeddings"))
