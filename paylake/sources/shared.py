@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from paylake.session import shared_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write df into the cluster's shared folder and return the written table.
 
-    Later steps then start from files that every executor can read, so neither
+    With partition_by, rows lie in one folder for each value of that column, so
+    that reading one value leaves the others alone. Later steps then start from files that every executor can read, so neither
     a second use nor a lost executor repeats the work behind df.
     """
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
