@@ -33,7 +33,6 @@ _BREAK = b"\xff"
 _CHARACTERS = bytes.maketrans(
     bytes(range(65, 91)) + b"\t" + b".,;:!?\n\x0b\x0c\r", bytes(range(97, 123)) + b" " + _BREAK * 10
 )
-_BLOCK_BYTES = 8 << 20
 _COUNTED = "lang string, phrase binary, words int, start int, slot int, n long"
 
 
@@ -56,7 +55,7 @@ def _phrases(lang: str, texts: list[bytes], step: int, shards: int, longest: int
                 [pa.array([lang] * len(found)), pa.array(found, pa.binary()), pa.array(np.full(len(found), length, np.int32)),
                  pa.array(start[part].astype(np.int32)), pa.array(slot[part].astype(np.int32)), pa.array(n[part].astype(np.int64))],
                 ["lang", "phrase", "words", "start", "slot", "n"],
-            )
+            )
 
     slot = (word_hash * _SPREAD >> np.uint64(40)).astype(np.int64)
     if step < shards:
@@ -86,7 +85,7 @@ def _phrases(lang: str, texts: list[bytes], step: int, shards: int, longest: int
         hashed = wide
 
 
-def _count_shard(step: int, shards: int, longest: int, since) -> Callable:
+def _count_shard(step: int, shards: int, longest: int, since, block_bytes: int) -> Callable:
     """mapInArrow function: phrase counts of (lang, text), summed over blocks of texts before they leave the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +95,7 @@ def _count_shard(step: int, shards: int, longest: int, since) -> Callable:
                 text = text.as_py()
                 held[lang].append(text)
                 size += len(text)
-                if size >= _BLOCK_BYTES:
+                if size >= block_bytes:
                     for known, texts in held.items():
                         yield from _phrases(known, texts, step, shards, longest, since.value)
                     held, size = defaultdict(list), 0
@@ -114,10 +113,10 @@ def _slots_of(phrases: DataFrame) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *found])
 
 
-def frequent_phrases(docs: DataFrame, at_least: int, longest: int = 5, shards: int = 4) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, at_least: int, longest: int = 5, shards: int = 4, block_bytes: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
     """Phrases (lang, phrase, words, n) of up to longest words with n >= at_least, and word totals (lang, total).
 
-    Every n is exact and covers all texts. Two tables result; both are written to the shared folder.
+    Every n is exact and covers all texts. block_bytes is the text that a task sums up before it hands on counts. Two tables result; both are written to the shared folder.
     """
     spark = docs.sparkSession
     dealt = docs.select(
@@ -130,7 +129,7 @@ def frequent_phrases(docs: DataFrame, at_least: int, longest: int = 5, shards: i
     while step <= last_step:
         known = spark.sparkContext.broadcast(since)
         shard = dealt.where(F.col("shard") == step % shards).select("lang", "text")
-        counts = shard.mapInArrow(_count_shard(step, shards, longest, known), _COUNTED)
+        counts = shard.mapInArrow(_count_shard(step, shards, longest, known, block_bytes), _COUNTED)
         counts = counts.withColumns({"phrase": F.col("phrase").cast("string"), "fresh": F.col("n")})
         if open_counts is not None:
             counts = counts.unionByName(open_counts.withColumn("fresh", F.lit(0).cast("long")))
@@ -155,7 +154,7 @@ def frequent_phrases(docs: DataFrame, at_least: int, longest: int = 5, shards: i
     return stored(found, "frequent-phrases"), stored(totals, "word-totals")
 
 
-def collocations(docs: DataFrame, at_least: int = 100, longest: int = 5, top: int = 2000, shards: int = 4) -> DataFrame:
+def collocations(docs: DataFrame, at_least: int = 100, longest: int = 5, top: int = 2000, shards: int = 4, block_bytes: int = 8 << 20) -> DataFrame:
     """The top phrases of each language: lang, rank, phrase, a, l, r, n and score.
 
     Texts are lower-cased within A-Z and end a piece at . , ; : ! ? and line breaks;
@@ -168,7 +167,7 @@ def collocations(docs: DataFrame, at_least: int = 100, longest: int = 5, top: in
     NULL texts count as empty and a NULL language as "und". Repeated rows count
     repeatedly. Languages without any such phrase, and empty tables, give no rows.
     """
-    phrases, totals = frequent_phrases(docs, at_least, longest, shards)
+    phrases, totals = frequent_phrases(docs, at_least, longest, shards, block_bytes)
     several = phrases.where("words > 1")
     part = lambda words: F.call_function("substring_index", F.col("phrase"), F.lit(" "), words)
     shorter = F.explode(F.array(part(F.col("words") - 1), part(1 - F.col("words"))))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylake.llm import digests, line_rules, mixing, packing, secret_models, sharding, simhash, stable_hashing, token_trees, window_model, wrappers
+from paylake.llm import (
+    collocations, digests, divergence, line_rules, mixing, packing, secret_models, sharding, simhash, stable_hashing, token_trees, window_model, wrappers,
+)
 from paylake.llm.tables import read_table, whole_text
 
 
@@ -104,3 +106,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Number of near-duplicates of every embedding, and the group it belongs to."""
     return stable_hashing.near_duplicate_vectors(read_table(spark, root, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of each language whose words stand together far more often than chance."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their words, from one another and from the language."""
+    return divergence.source_divergence(read_table(spark, root, "documents"))

@@ -6,14 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
-def starts_of(*columns: np.ndarray) -> np.ndarray:
-    """Where a new group starts in sorted columns, as row numbers beginning with 0."""
-    changed = np.zeros(len(columns[0]), bool)
+def starts_of(table: pa.Table, columns: list[str]) -> np.ndarray:
+    """Where a new group starts in a sorted table without NULLs, as row numbers beginning with 0."""
+    changed = np.zeros(table.num_rows, bool)
     changed[:1] = True
-    for column in columns:
-        changed[1:] |= column[1:] != column[:-1]
+    for column in map(table.column, columns):
+        changed[1:] |= pc.not_equal(column.slice(1), column.slice(0, table.num_rows - 1)).to_numpy()
     return np.flatnonzero(changed)
 
 

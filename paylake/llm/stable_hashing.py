@@ -146,8 +146,8 @@ def _meetings(index: Index) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["bucket", "cell"]):
-            bucket, cell, node, low, high = (table.column(c).to_numpy() for c in ("bucket", "cell", "node", "low", "high"))
-            starts, low, high = starts_of(bucket, cell), low.view(np.uint64), high.view(np.uint64)
+            node, low, high = (table.column(c).to_numpy() for c in ("node", "low", "high"))
+            starts, low, high = starts_of(table, ["bucket", "cell"]), low.view(np.uint64), high.view(np.uint64)
 
             def close(a, b):
                 return np.bitwise_count(low[a] ^ low[b]).astype(int) + np.bitwise_count(high[a] ^ high[b]) <= index.max_bits
@@ -172,12 +172,12 @@ def _compared(least_cosine: float) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["component", "cell"], 1 << 13):
-            component, cell, sides, node, copies = (table.column(c).to_numpy() for c in ("component", "cell", "side", "node", "copies"))
+            sides, node, copies = (table.column(c).to_numpy() for c in ("side", "node", "copies"))
             # A loose group holds vectors of one length, a table perhaps several.
             vectors = {}
             for rows, same in _by_size(table.column("vector").combine_chunks()):
                 vectors |= dict(zip(rows.tolist(), unit_vectors(same)))
-            starts, links = starts_of(component, cell), np.zeros(len(node), np.int64)
+            starts, links = starts_of(table, ["component", "cell"]), np.zeros(len(node), np.int64)
             found = []
             for start, stop in zip(starts, np.append(starts[1:], len(node))):
                 units = np.stack([vectors[i] for i in range(start, stop)])

@@ -49,7 +49,7 @@ def found(docs, **settings):
 def test_against_all_phrases(documents, at_least, shards, top):
     rows = [(d.text, d.lang) for d in documents.collect()]
     expected = brute_force(rows, at_least, top=top)
-    assert expected and found(documents, at_least=at_least, shards=shards, top=top) == expected
+    assert expected and found(documents, at_least=at_least, shards=shards, top=top, block_bytes=50_000) == expected
 
 
 def test_a_phrase_that_becomes_frequent_in_the_last_shard(spark):
