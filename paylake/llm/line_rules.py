@@ -20,16 +20,19 @@ SPACE = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
 #: Words that do nothing but part the items of a menu or a breadcrumb trail.
 SEPARATORS = frozenset({"|", "||", "•", "·", "»", "«", "›", "‹", "→", ">", ">>", "/", "::", "¦"})
-#: Phrases of site furniture; a short line that has one is boilerplate.
+#: Phrases that only site furniture has; a short line with one of them is boilerplate.
 BOILERPLATE = re.compile(
-    r"\b(all rights reserved|terms of (use|service)|privacy policy|©|click here|read more|sign (in|up)|share (this|on)|skip to"
-    r"|lorem ipsum|(accept|allow|reject|manage) (all |our |the )?cookies|(we|(web)?site|page) uses? cookies"
+    r"©|\b(all rights reserved|lorem ipsum|(accept|allow|reject|manage) (all |our |the )?cookies|(we|(web)?site|page) uses? cookies"
     r"|cookie (policy|settings|preferences|notice)|(enable|activate|turn on) javascript|javascript (is )?(disabled|required)"
     r"|copyright (\(c\) ?)?\d{4}|(subscribe to|sign up for|join) (our|the) newsletter)\b",
     re.IGNORECASE,
 )
-#: Words that sentences use too; they make boilerplate only of a line that is very short or has no sentence end.
-FURNITURE_WORDS = re.compile(r"\b(cookies?|copyright|javascript|log ?in|subscribe|newsletter)\b", re.IGNORECASE)
+#: Words that sentences use too; a short line needs two of them, or one and very few words or no sentence end.
+FURNITURE_WORDS = re.compile(
+    r"\b(cookies?|copyright|javascript|log ?in|subscribe|newsletter|terms of (?:use|service)|privacy policy|click here|read more|sign (?:in|up)"
+    r"|share (?:this|on)|skip to)\b",
+    re.IGNORECASE,
+)
 _SENTENCE_END = re.compile(r"[.!?…。！？।][\"'”’»)\]]*\s*\Z")
 _NOISY = re.compile(r"[#*$%&|<>!?=~^_]{2,}(?!\S)")
 _STOPS = re.compile(r"[.,;:!?…。，！？؟।]")
@@ -54,8 +57,9 @@ def failing_rule(line: str, words: list[str]) -> str | None:
         return "boilerplate"
     if len(words) <= 25 and BOILERPLATE.search(line):
         return "boilerplate"
-    if len(words) <= 25 and FURNITURE_WORDS.search(line) and (len(words) <= 4 or not _SENTENCE_END.search(line)):
-        return "boilerplate"
+    if len(words) <= 25 and (signs := set(map(str.lower, FURNITURE_WORDS.findall(line)))):
+        if len(signs) > 1 or len(words) <= 4 or not _SENTENCE_END.search(line):
+            return "boilerplate"
     return None
 
 
@@ -99,7 +103,7 @@ def judge(text: str, most_lost: float = 0.5) -> tuple:
 
 def judge_documents(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
     """docs with a column verdict: a struct of n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept and text (without the failing lines).
+    base_failed, kept and text (without the failing lines, or NULL where no line fails).
 
     base_failed: fewer than ten words, or over a fifth of them in repeated runs
     of five. Such documents are not kept, nor are those that lose more than
@@ -111,7 +115,9 @@ def judge_documents(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
     def verdicts(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = [field.split()[0] for field in RESULT.split(", ")]
         for series in texts:
-            yield pd.DataFrame([judge(t or "", most_lost) for t in series], columns=names)
+            judged = pd.DataFrame([judge(t or "", most_lost) for t in series], columns=names)
+            # Most texts stay as they are; those need not travel back.
+            yield judged.assign(text=judged["text"].where(judged["text"] != series.fillna("").values, None))
 
     return docs.withColumn("verdict", verdicts("text"))
 
@@ -119,6 +125,6 @@ def judge_documents(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
 def clean_documents(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:
     """The documents that are kept, without their failing lines; n_chars follows the text where it exists."""
     judged = judge_documents(docs.select(F.struct("*").alias("doc"), "text"), most_lost).where("verdict.kept")
-    text = F.col("verdict.text")
+    text = F.coalesce("verdict.text", "doc.text")
     changed = {"text": text} | ({"n_chars": F.length(text).cast("long")} if "n_chars" in docs.columns else {})
     return judged.select(*(changed[c].alias(c) if c in changed else F.col(f"doc.`{c}`") for c in docs.columns))

@@ -61,3 +61,25 @@ def test_labelled_documents(spark, data_dir):
     seen = Counter((r.quality, r.kept) for r in judge_documents(docs).where("not verdict.base_failed").select("quality", "verdict.kept").collect())
     assert seen[1, True] >= 0.99 * (seen[1, True] + seen[1, False])
     assert seen[0, False] >= 0.9 * (seen[0, True] + seen[0, False])
+
+
+@pytest.mark.parametrize(
+    "sentence",
+    [
+        "I read more books in winter than in summer, and my sister does too.",
+        "She asked me to sign up for the race in June, but I was ill that week.",
+        "They share this view with most of their neighbours, who have lived here for years.",
+        "The lawyer explained the terms of use of the old harbour to everybody in the hall.",
+        "You can sign in at the front desk before you go up to the second floor.",
+        "If you click here and there without a plan, the game will soon be over.",
+    ],
+)
+def test_sentences_that_use_words_of_menus_stay(sentence):
+    *_, kept, text = judge(sentence)
+    assert kept and text == sentence
+
+
+@pytest.mark.parametrize("line", ["© 2024 Acme", "Copyright © 2019 Example Ltd.", "Read more", "Click here to sign in", "See our privacy policy and terms of service.", "Sign up"])
+def test_site_furniture_goes(line):
+    prose = "This is a sentence of some length, as people write them in letters."
+    assert judge(f"{prose}\n{line}")[-1] == prose
