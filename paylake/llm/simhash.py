@@ -120,8 +120,13 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataF
     return prints.join(components_of(prints, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """docs with one row of each group of near-duplicates: that with the least doc_id, NULL last."""
+def one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 2, broadcast_rows: int = 4_000_000) -> DataFrame:
+    """docs with one row of each group of near-duplicates: that with the least doc_id, NULL last.
+
+    Documents are not sorted or dealt anew to remove the others: the numbers of the
+    removed rows are sent to where the texts lie. Only beyond broadcast_rows of them,
+    32 MB, does Spark choose the join by size.
+    """
     marked = stored(
         docs.select(
             F.struct("*").alias("doc"),
@@ -131,6 +136,11 @@ def one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame
         "fingerprinted",
     )
     slim = marked.select("doc.doc_id", "row", "fingerprint")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    kept = slim.join(components_of(slim, max_bits), "fingerprint").groupBy("component").agg(first)
-    return marked.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row").alias("place")
+    grouped = slim.join(components_of(slim, max_bits), "fingerprint").select("component", place)
+    several = grouped.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    removed = grouped.join(several, "component").where("place.row <> first.row").select("place.row")
+    removed = stored(removed, "near-copies")
+    if removed.count() <= broadcast_rows:
+        removed = F.broadcast(removed)
+    return marked.join(removed, "row", "left_anti").select("doc.*")

@@ -21,3 +21,11 @@ def whole_text(column: str = "text") -> Column:
 def own_columns(docs: DataFrame, *added: str) -> DataFrame:
     """docs without columns that an operator is about to add under the same name."""
     return docs.drop(*[c for c in docs.columns if c.lower() in {a.lower() for a in added}])
+
+
+def batches_by_size(spark: SparkSession, megabytes: int = 8) -> None:
+    """Hand texts to Python in batches of bounded size, not only of a number of rows.
+
+    Texts differ in length by orders of magnitude, and a worker holds several copies of a batch.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
