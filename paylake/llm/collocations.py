@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,26 @@ _BREAK = b"\xff"
 _CHARACTERS = bytes.maketrans(
     bytes(range(65, 91)) + b"\t" + b".,;:!?\n\x0b\x0c\r", bytes(range(97, 123)) + b" " + _BREAK * 10
 )
-_COUNTED = "lang string, phrase binary, words int, start int, slot int, n long"
+_COUNTED = "lang string, phrase binary, words int, start int, n long"
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes * _SPREAD >> np.uint64(40)).astype(np.int64)
+
+
+def _counted(word: np.ndarray, at: np.ndarray, hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One place and the number of places of each phrase among those that begin at the given places."""
+    order = np.argsort(hashes)
+    at, hashes = at[order], hashes[order]
+    differs = np.ones(len(at), bool)
+    differs[1:] = hashes[1:] != hashes[:-1]
+    same = at[:-1][~differs[1:]], at[1:][~differs[1:]]
+    if not all(np.array_equal(word[same[0] + i], word[same[1] + i]) for i in range(length)):
+        # Two phrases with one hash: number them by their words.
+        numbers = np.unique(np.stack([word[at + i] for i in range(length)]), axis=1, return_inverse=True)[1]
+        return _counted(word, at, numbers.ravel(), length)
+    first = np.flatnonzero(differs)
+    return at[first], np.diff(np.append(first, len(at)))
 
 
 def _phrases(lang: str, texts: list[bytes], step: int, shards: int, longest: int, since: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -43,46 +63,38 @@ def _phrases(lang: str, texts: list[bytes], step: int, shards: int, longest: int
     numbers: dict[bytes, int] = defaultdict(count().__next__)
     numbers[_BREAK]  # number 0
     word = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-    vocabulary = len(numbers)
-    seed = xxhash.xxh64_intdigest(lang.encode())
-    word_hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in numbers), np.uint64, vocabulary)
+    del tokens
+    vocabulary, seed = pa.array(numbers, pa.binary()), xxhash.xxh64_intdigest(lang.encode())
+    word_hash = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in numbers), np.uint64, len(numbers))
 
-    def rows(at: np.ndarray, length: int, start: np.ndarray, slot: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def rows(at: np.ndarray, length: int, start: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(at), 1 << 16):
             part = slice(i, i + (1 << 16))
-            found = [b" ".join(tokens[j : j + length]) for j in at[part].tolist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found)), pa.array(found, pa.binary()), pa.array(np.full(len(found), length, np.int32)),
-                 pa.array(start[part].astype(np.int32)), pa.array(slot[part].astype(np.int32)), pa.array(n[part].astype(np.int64))],
-                ["lang", "phrase", "words", "start", "slot", "n"],
-            )
-
-    slot = (word_hash * _SPREAD >> np.uint64(40)).astype(np.int64)
+            parts = [vocabulary.take(pa.array(word[at[part] + j])) for j in range(length)]
+            joined = pc.binary_join_element_wise(*parts, b" ")
+            columns = [pa.repeat(lang, len(joined)), joined, pa.repeat(pa.scalar(length, pa.int32()), len(joined)), pa.array(start[part].astype(np.int32)), pa.array(n[part])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "start", "n"])
+
     if step < shards:
-        n, first = np.bincount(word, minlength=vocabulary)[1:], np.zeros(vocabulary, np.int64)
+        n, first = np.bincount(word, minlength=len(numbers)), np.zeros(len(numbers), np.int64)
         first[word[::-1]] = np.arange(len(word))[::-1]
-        seen = np.flatnonzero(n) + 1
-        yield from rows(first[seen], 1, np.zeros(len(seen)), slot[seen], n[seen - 1])
-    frequent = since[slot]
+        yield from rows(first[1:], 1, np.zeros(len(n) - 1), n[1:])
+    frequent = since[_slot(word_hash)]
     frequent[0] = _NEVER
-    # For the phrase of the current length that begins at each word: its number, its hash, and the step at which it became frequent.
-    number, hashed, known = word, word_hash[word], frequent[word]
+    # For the phrase of the current length that begins at each word: its hash, and the step at which it became frequent.
+    hashed, known = word_hash[word], frequent[word]
     for length in range(2, longest + 1):
         begins = np.maximum(known[:-1], known[1:])
         at = np.flatnonzero(begins < step)
         if not len(at):
             return
-        last = word[at + length - 1]
-        _, first, numbered, n = np.unique(number[at] * vocabulary + last, return_index=True, return_inverse=True, return_counts=True)
-        phrase_hash = (hashed[at[first]] * _SPREAD) ^ word_hash[last[first]]
-        slot, start = (phrase_hash * _SPREAD >> np.uint64(40)).astype(np.int64), begins[at[first]].astype(np.int64) + 1
-        active = step < start + shards
-        yield from rows(at[first[active]], length, start[active], slot[active], n[active])
-        known = np.full(len(begins), _NEVER, np.uint8)
-        known[at] = since[slot][numbered]
-        number, wide = np.zeros(len(begins), np.int64), np.zeros(len(begins), np.uint64)
-        number[at], wide[at] = numbered, phrase_hash[numbered]
-        hashed = wide
+        hashes, start = (hashed[at] * _SPREAD) ^ word_hash[word[at + length - 1]], begins[at].astype(np.int64) + 1
+        active = np.flatnonzero(step < start + shards)
+        if len(active):
+            places, n = _counted(word, at[active], hashes[active], length)
+            yield from rows(places, length, begins[places].astype(np.int64) + 1, n)
+        known, hashed = np.full(len(begins), _NEVER, np.uint8), np.zeros(len(begins), np.uint64)
+        known[at], hashed[at] = since[_slot(hashes)], hashes
 
 
 def _count_shard(step: int, shards: int, longest: int, since, block_bytes: int) -> Callable:
@@ -105,10 +117,24 @@ def _count_shard(step: int, shards: int, longest: int, since, block_bytes: int)
     return run
 
 
+def _phrase_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow function: the slots of (lang, phrase), each once for a batch."""
+    for batch in batches:
+        slots = []
+        for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
+            seed, hashed = xxhash.xxh64_intdigest(lang.encode()), None
+            for word in phrase.encode().split(b" "):
+                own = xxhash.xxh64_intdigest(word, seed)
+                hashed = own if hashed is None else (hashed * int(_SPREAD) & 2**64 - 1) ^ own
+            slots.append(hashed)
+        yield pa.RecordBatch.from_arrays([pa.array(np.unique(_slot(np.array(slots, np.uint64))))], ["slot"])
+
+
 def _slots_of(phrases: DataFrame) -> np.ndarray:
     """The slots that phrases fall into, brought to the driver as bitmaps of at most 2 MB in all."""
     place = F.col("slot") + 1
-    bitmaps = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    slots = phrases.select("lang", "phrase").mapInArrow(_phrase_slots, "slot long")
+    bitmaps = slots.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     found = [(r.part - 1) * 32768 + np.flatnonzero(np.unpackbits(np.frombuffer(r.bits, np.uint8), bitorder="little")) for r in bitmaps.collect()]
     return np.concatenate([np.zeros(0, np.int64), *found])
 
@@ -129,24 +155,22 @@ def frequent_phrases(docs: DataFrame, at_least: int, longest: int = 5, shards: i
     while step <= last_step:
         known = spark.sparkContext.broadcast(since)
         shard = dealt.where(F.col("shard") == step % shards).select("lang", "text")
-        counts = shard.mapInArrow(_count_shard(step, shards, longest, known, block_bytes), _COUNTED)
-        counts = counts.withColumns({"phrase": F.col("phrase").cast("string"), "fresh": F.col("n")})
+        counts = shard.mapInArrow(_count_shard(step, shards, longest, known, block_bytes), _COUNTED).withColumn("phrase", F.col("phrase").cast("string"))
         if open_counts is not None:
-            counts = counts.unionByName(open_counts.withColumn("fresh", F.lit(0).cast("long")))
-        summed = counts.groupBy("lang", "phrase", "words", "start", "slot").agg(F.sum("n").alias("n"), F.sum("fresh").alias("fresh"))
-        summed = stored(summed, f"phrase-counts-{step}")
+            counts = counts.unionByName(open_counts)
+        summed = stored(counts.groupBy("lang", "phrase", "words", "start").agg(F.sum("n").alias("n")), f"phrase-counts-{step}")
         known.destroy()
 
-        risen = summed.where((F.col("n") >= at_least) & (F.col("n") - F.col("fresh") < at_least) & (F.col("words") < longest))
-        slots = _slots_of(risen)
-        if len(slots):
-            since[slots] = np.minimum(since[slots], step)
+        slots = _slots_of(summed.where((F.col("n") >= at_least) & (F.col("words") < longest)))
+        risen = slots[since[slots] == _NEVER]
+        if len(risen):
+            since[risen] = step
             last_step = step + shards
         ends_here = F.col("start") == step - shards + 1
         if step == shards - 1:
             totals = summed.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
         complete.append(summed.where(ends_here & (F.col("n") >= at_least)).select("lang", "phrase", "words", "n"))
-        open_counts = summed.where(~ends_here).drop("fresh")
+        open_counts = summed.where(~ends_here)
         step += 1
     found = complete[0]
     for more in complete[1:]:
