@@ -1,15 +1,13 @@
 """Incremental merges: apply new raw versions to silver and gold without a full rebuild.
 
-For each entity a state table keeps the newest raw version of every key. It is
-partitioned by a hash bucket of the key. A batch touches only the buckets of
-its keys: those buckets of the state are re-derived as latest(old state rows
-+ batch rows), and the matching buckets of the clean and reject tables are
-rewritten from them (copy-on-write, like a MERGE on plain parquet). Other
-buckets stay untouched.
+For each entity a change log keeps the newest raw version of every key. A batch
+appends its own rows to it and rewrites nothing; readers take the newest version
+of each key and derive the clean and rejected rows from it, which needs no further
+shuffle. fold() gathers the appended changes in a job of its own.
 
 Re-applying a batch changes nothing: the newest-version choice is a total
 order over whole rows, so adding rows that are already present picks the same
-row. All tables of one batch are committed together.
+row.
 
 The gold fact is kept by date partition: a batch rewrites only the days that
 hold a new or changed transaction, under its old date or its new one.
@@ -20,23 +18,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.operators import customers, gold, merchants, transactions
 from paylake.operators import latest as latest_ops
 from paylake.schemas import CUSTOMER, MERCHANT, TRANSACTION
+from paylake.sources.change_log import ChangeLog
 from paylake.sources.warehouse import Warehouse, partition_in, partition_values
 
-BUCKET = "key_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def key_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    """Hash bucket of a key; all NULL keys share one bucket."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 @dataclass(frozen=True)
 class Entity:
     """How one raw entity becomes its silver tables."""
@@ -49,17 +39,17 @@ class Entity:
     clean: Callable[[DataFrame], DataFrame]
     rejects: Callable[[DataFrame], DataFrame]
 
-    @property
-    def state_table(self) -> str:
-        return f"silver/{self.name}_latest_state"
+    def versions(self, wh: Warehouse) -> ChangeLog:
+        """The newest raw version of every key."""
+        return ChangeLog(wh, f"silver/{self.name}_versions", self.key, self.latest)
 
-    @property
-    def clean_table(self) -> str:
-        return f"silver/{self.name}_incremental"
+    def clean_rows(self, wh: Warehouse) -> DataFrame:
+        """The silver table as of all batches so far."""
+        return self.clean(self.tag(self.versions(wh).read()))
 
-    @property
-    def reject_table(self) -> str:
-        return f"silver/{self.name}_incremental_rejects"
+    def reject_rows(self, wh: Warehouse) -> DataFrame:
+        """The rejected rows as of all batches so far."""
+        return self.rejects(self.tag(self.versions(wh).read()))
 
 
 CUSTOMERS = Entity(
@@ -93,80 +83,39 @@ TRANSACTIONS = Entity(
 )
 
 
-def _touched_buckets(batch: DataFrame, entity: Entity, buckets: int) -> list[int]:
-    """Distinct buckets of the batch's keys: at most `buckets` small integers."""
-    rows = batch.select(key_bucket(entity.key, buckets).alias(BUCKET)).distinct().collect()
-    return sorted(r[0] for r in rows)
-
-
-def _read_or_empty(wh: Warehouse, table: str, schema) -> DataFrame:
-    if wh.exists(table):
-        return wh.read(table)
-    return wh.spark.createDataFrame([], schema)
-
-
-def merge_batch(wh: Warehouse, entity: Entity, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> dict[str, DataFrame]:
-    """Merge raw versions into the entity's state, clean and reject tables.
+def merge_batch(wh: Warehouse, entity: Entity, batch: DataFrame) -> None:
+    """Merge raw versions into an entity; what is written is the newest row of each key in the batch."""
+    entity.versions(wh).append(batch.select(*entity.columns))
 
-    Returns the new state rows of the touched buckets ("state"), the previous
-    ones ("previous_state") and the touched bucket list ("buckets").
-    """
-    batch = batch.select(*entity.columns)
-    touched = _touched_buckets(batch, entity, buckets)
-    if not touched and wh.exists(entity.clean_table):
-        return {"buckets": []}
-    bucket_filter = partition_in(BUCKET, touched)
-    state_schema = batch.withColumn(BUCKET, key_bucket(entity.key, buckets)).schema
-    previous = _read_or_empty(wh, entity.state_table, state_schema).where(bucket_filter)
-    merged = entity.latest(previous.select(*entity.columns).unionByName(batch))
-    merged = merged.withColumn(BUCKET, key_bucket(entity.key, buckets))
-    values = [str(b) for b in touched]
-    with wh.atomic():
-        state = wh.replace_partitions(entity.state_table, merged, BUCKET, values).where(bucket_filter)
-        tagged = entity.tag(state.select(*entity.columns)).withColumn(BUCKET, key_bucket(entity.key, buckets))
-        wh.replace_partitions(entity.clean_table, _with_bucket(entity.clean(tagged), entity, buckets), BUCKET, values)
-        wh.replace_partitions(entity.reject_table, _with_bucket(entity.rejects(tagged), entity, buckets), BUCKET, values)
-    return {"state": state, "previous_state": previous, "buckets": touched}
-
-
-def _with_bucket(df: DataFrame, entity: Entity, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, key_bucket(entity.key, buckets))
 
-
-def current(wh: Warehouse, table: str) -> DataFrame:
-    """A bucketed silver table without its bucket column."""
-    return wh.read(table).drop(BUCKET)
-
-
-def upsert_customers(wh: Warehouse, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def upsert_customers(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Apply raw customer versions; returns the silver customer table after the batch."""
-    merge_batch(wh, CUSTOMERS, batch, buckets)
-    return current(wh, CUSTOMERS.clean_table)
+    merge_batch(wh, CUSTOMERS, batch)
+    return CUSTOMERS.clean_rows(wh)
 
 
-def upsert_merchants(wh: Warehouse, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def upsert_merchants(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Apply raw merchant versions; returns the silver merchant table after the batch."""
-    merge_batch(wh, MERCHANTS, batch, buckets)
-    return current(wh, MERCHANTS.clean_table)
+    merge_batch(wh, MERCHANTS, batch)
+    return MERCHANTS.clean_rows(wh)
 
 
-def upsert_transactions(wh: Warehouse, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def upsert_transactions(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Apply raw transaction versions; returns the silver fact after the batch."""
-    merge_batch(wh, TRANSACTIONS, batch, buckets)
-    return current(wh, TRANSACTIONS.clean_table)
+    merge_batch(wh, TRANSACTIONS, batch)
+    return TRANSACTIONS.clean_rows(wh)
 
 
 FACT_TABLE = "gold/fact_transactions_incremental"
 DATE_KEY = "transaction_date_key"
 
 
-def _fact_rows(state: DataFrame, keys: DataFrame) -> DataFrame:
-    """Gold fact rows that newest raw versions of the given transactions lead to."""
-    tagged = transactions.tag_transactions(state.select(*TRANSACTION.fieldNames()).join(keys, "transaction_id", "left_semi"))
-    return gold.fact_transactions(transactions.clean_transactions(None, tagged))
+def _fact_rows(versions: DataFrame) -> DataFrame:
+    """Gold fact rows that newest raw versions lead to."""
+    return gold.fact_transactions(transactions.clean_transactions(None, transactions.tag_transactions(versions)))
 
 
-def refresh_fact_partitions(wh: Warehouse, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> list[str]:
+def refresh_fact_partitions(wh: Warehouse, batch: DataFrame) -> list[str]:
     """Merge raw transaction versions and rewrite only the gold fact days they touch.
 
     A day is touched when a transaction of the batch had a fact row there
@@ -174,15 +123,16 @@ def refresh_fact_partitions(wh: Warehouse, batch: DataFrame, buckets: int = DEFA
     partition. Returns the rewritten days (None for the NULL partition).
     """
     with wh.atomic():
-        merged = merge_batch(wh, TRANSACTIONS, batch, buckets)
-        if not merged["buckets"] and wh.exists(FACT_TABLE):
-            return []
+        log = TRANSACTIONS.versions(wh)
         keys = batch.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-        new_rows, old_rows = (_fact_rows(merged[state], keys) for state in ("state", "previous_state"))
+        old_rows = _fact_rows(log.rows_of(keys)) if wh.exists(log.table) else None
+        merge_batch(wh, TRANSACTIONS, batch)
+        new_rows = _fact_rows(log.rows_of(keys))
         if not wh.exists(FACT_TABLE):
             wh.replace(FACT_TABLE, new_rows, DATE_KEY)
             return partition_values(new_rows, DATE_KEY)
-        days = partition_values(new_rows.select(DATE_KEY).unionByName(old_rows.select(DATE_KEY)), DATE_KEY)
+        dates = new_rows.select(DATE_KEY)
+        days = partition_values(dates if old_rows is None else dates.unionByName(old_rows.select(DATE_KEY)), DATE_KEY)
         if not days:
             return []
         kept = wh.read(FACT_TABLE).where(partition_in(DATE_KEY, days)).join(keys, "transaction_id", "left_anti")

@@ -11,6 +11,7 @@ from paylake.operators.transactions import passes_all_rules, transaction_reject_
 from paylake.plans import incremental
 from paylake.schemas import BRONZE
 from paylake.sources.bronze import source_path
+from paylake.sources.change_log import ChangeLog
 from paylake.sources.warehouse import Warehouse, partition_in
 
 
@@ -128,7 +129,7 @@ def fraud_alerts_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, avail
         "alert_versions",
         "first_load_timestamp",
     )
-    return _upsert_by_key_stream(running, wh, ALERTS, "transaction_id", checkpoint, available_now)
+    return _upsert_by_key_stream(running, wh, ALERTS, checkpoint, available_now)
 
 
 REJECT_ALERTS = "silver/reject_alerts"
@@ -142,7 +143,7 @@ def reject_alerts_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, avai
     """
     reasons = stream.select(transaction_reject_reason().alias("reject_reason")).where("reject_reason IS NOT NULL")
     running = reasons.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("reject_count"))
-    return _upsert_by_key_stream(running, wh, REJECT_ALERTS, "reject_reason", checkpoint, available_now)
+    return _upsert_by_key_stream(running, wh, REJECT_ALERTS, checkpoint, available_now)
 
 
 EVENT_SUMMARY = "gold/transaction_event_summary"
@@ -152,12 +153,15 @@ def event_summary_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, avai
     """Running per-transaction summary of all raw log events (exact repeats counted once).
 
     The state that recognises repeats holds a digest of each row, not the row
-    with its messages. JSON leaves NULL fields out, so NULL and empty text differ.
+    with its messages. JSON leaves NULL fields out, so NULL and empty text differ; it would
+    cut times to milliseconds, so they go into the digest as numbers.
     """
+    times = [name for name, kind in stream.dtypes if kind.startswith("timestamp")]
+    whole_row = F.struct(*(F.unix_micros(F.col(c).cast("timestamp")).alias(c) if c in times else c for c in stream.columns))
     code = F.trim(F.col("error_code"))
     distinct_rows = (
         stream.where(F.col("transaction_id").isNotNull())
-        .select("transaction_id", "event_time", "error_code", "event_type", F.sha2(F.to_json(F.struct("*")), 256).alias("row_digest"))
+        .select("transaction_id", "event_time", "error_code", "event_type", F.sha2(F.to_json(whole_row), 256).alias("row_digest"))
         .dropDuplicates(["row_digest"])
     )
     running = distinct_rows.groupBy("transaction_id").agg(
@@ -167,33 +171,29 @@ def event_summary_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, avai
         F.max(F.when((code != "") & (F.upper(code) != rules.NO_VALUE), 1).otherwise(0)).alias("has_error"),
         F.max(F.when(norm("event_type") == rules.FRAUD_DETECTION_EVENT, 1).otherwise(0)).alias("has_fraud_detection"),
     )
-    return _upsert_by_key_stream(running, wh, EVENT_SUMMARY, "transaction_id", checkpoint, available_now)
+    return _upsert_by_key_stream(running, wh, EVENT_SUMMARY, checkpoint, available_now)
 
 
-def _upsert_by_key_stream(running: DataFrame, wh: Warehouse, table: str, key: str, checkpoint: str, available_now: bool):
-    """Write a running aggregate in update mode, replacing the rows of updated keys.
+#: Tables that hold the newest state of a running aggregate, and their keys.
+_RUNNING = {ALERTS: "transaction_id", REJECT_ALERTS: "reject_reason", EVENT_SUMMARY: "transaction_id"}
 
-    The target is bucketed by key hash and only touched buckets are rewritten.
-    Replacing a key's row with its latest aggregate is idempotent.
+
+def running_table(wh: Warehouse, table: str) -> ChangeLog:
+    """The change log behind a running aggregate: read() gives its current rows, fold() gathers its changes."""
+    return ChangeLog(wh, table, _RUNNING[table])
+
+
+def _upsert_by_key_stream(running: DataFrame, wh: Warehouse, table: str, checkpoint: str, available_now: bool):
+    """Write a running aggregate in update mode: each batch appends the rows of updated keys.
+
+    A key's last appended row counts, so a batch costs what it changes, however large the table is.
     """
-    buckets = incremental.DEFAULT_BUCKETS
+    log = running_table(wh, table)
     if not wh.exists(table):
-        empty = wh.spark.createDataFrame([], running.schema).withColumn(incremental.BUCKET, incremental.key_bucket(key, buckets))
-        wh.replace(table, empty, incremental.BUCKET)
-
-    def apply(batch: DataFrame) -> None:
-        # Stored first: several steps read the updates, and each would run the stateful query again.
-        updated = wh.replace(f"{table}_updates", batch.withColumn(incremental.BUCKET, incremental.key_bucket(key, buckets)))
-        touched = [str(r[0]) for r in updated.select(incremental.BUCKET).distinct().collect()]
-        if not touched:
-            return
-        old = wh.read(table).where(partition_in(incremental.BUCKET, touched))
-        content = old.join(updated.select(key), key, "left_anti").unionByName(updated)
-        wh.replace_partitions(table, content, incremental.BUCKET, touched)
-
+        log.append(wh.spark.createDataFrame([], running.schema))
     writer = (
         running.writeStream.outputMode("update")
-        .foreachBatch(_exactly_once(wh, table.replace("/", "_"), apply))
+        .foreachBatch(_exactly_once(wh, table.replace("/", "_"), log.append))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -228,7 +228,7 @@ def stream_silver_transaction_upsert(spark: SparkSession, root: str) -> DataFram
     wh = Warehouse.fresh(spark, "stream-upsert")
     incremental.merge_batch(wh, incremental.TRANSACTIONS, _no_transactions(spark))
     upsert_transactions_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/upsert")
-    return incremental.current(wh, incremental.TRANSACTIONS.clean_table)
+    return incremental.TRANSACTIONS.clean_rows(wh)
 
 
 def stream_daily_status_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -243,18 +243,18 @@ def stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw transactions into one fraud alert per transaction; return the alerts."""
     wh = Warehouse.fresh(spark, "stream-alerts")
     fraud_alerts_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/alerts")
-    return incremental.current(wh, ALERTS)
+    return running_table(wh, ALERTS).read()
 
 
 def stream_reject_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw transactions into running reject counts per reason; return the counts."""
     wh = Warehouse.fresh(spark, "stream-rejects")
     reject_alerts_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/rejects")
-    return incremental.current(wh, REJECT_ALERTS)
+    return running_table(wh, REJECT_ALERTS).read()
 
 
 def stream_transaction_event_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw log events into a running per-transaction summary; return the summary."""
     wh = Warehouse.fresh(spark, "stream-events")
     event_summary_stream(_stream_of(spark, root, "transaction_log"), wh, f"{wh.root}/_checkpoints/events")
-    return incremental.current(wh, EVENT_SUMMARY)
+    return running_table(wh, EVENT_SUMMARY).read()

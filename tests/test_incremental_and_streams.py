@@ -39,8 +39,8 @@ def test_customer_upsert_matches_rebuild_and_is_idempotent(spark, wh):
     for part in (rows[:3], rows[3:5], rows[5:]):
         incremental.upsert_customers(wh, frame(spark, "customer", part))
     incremental.upsert_customers(wh, frame(spark, "customer", rows[3:5]))
-    assert_same_rows(incremental.current(wh, incremental.CUSTOMERS.clean_table).collect(), customers.clean_customers(raw).collect())
-    assert_same_rows(incremental.current(wh, incremental.CUSTOMERS.reject_table).collect(), customers.reject_customers(raw).collect())
+    assert_same_rows(incremental.CUSTOMERS.clean_rows(wh).collect(), customers.clean_customers(raw).collect())
+    assert_same_rows(incremental.CUSTOMERS.reject_rows(wh).collect(), customers.reject_customers(raw).collect())
 
 
 def test_fact_refresh_moves_rows_between_days(spark, wh):
@@ -92,9 +92,9 @@ def test_stream_upsert_equals_batch_build(spark, wh, data_dir):
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "1").parquet(os.path.join(folder, "part*"))
     streams.upsert_transactions_stream(stream, wh, os.path.join(wh.root, "_ck"))
     tagged = transactions.tag_transactions(latest_transactions(raw))
-    assert_same_rows(incremental.current(wh, incremental.TRANSACTIONS.clean_table).collect(),
+    assert_same_rows(incremental.TRANSACTIONS.clean_rows(wh).collect(),
                      transactions.clean_transactions(raw, tagged).collect())
-    assert_same_rows(incremental.current(wh, incremental.TRANSACTIONS.reject_table).collect(),
+    assert_same_rows(incremental.TRANSACTIONS.reject_rows(wh).collect(),
                      transactions.reject_transactions(raw, tagged).collect())
 
 
@@ -106,7 +106,7 @@ def test_fraud_alerts_first_valid_version(spark, wh):
     frame(spark, "transaction", rows).coalesce(1).write.parquet(os.path.join(folder, "part0"))
     stream = spark.readStream.schema(frame(spark, "transaction", rows).schema).parquet(os.path.join(folder, "part*"))
     streams.fraud_alerts_stream(stream, wh, os.path.join(wh.root, "_ck"))
-    got = {r["transaction_id"]: (r["customer_id"], r["alert_versions"]) for r in incremental.current(wh, streams.ALERTS).collect()}
+    got = {r["transaction_id"]: (r["customer_id"], r["alert_versions"]) for r in streams.running_table(wh, streams.ALERTS).read().collect()}
     assert got == {"T1": (6, 2), "T3": (8, 2)}
 
 
@@ -122,7 +122,7 @@ def test_event_summary_and_daily_totals_over_several_batches(spark, data_dir):
     folder = _files(spark, logs.unionByName(logs.limit(50)), 3)
     stream = spark.readStream.schema(logs.schema).option("maxFilesPerTrigger", "1").parquet(os.path.join(folder, "part*"))
     streams.event_summary_stream(stream, wh, os.path.join(wh.root, "_ck"))
-    assert_same_rows(incremental.current(wh, streams.EVENT_SUMMARY).collect(), con.execute(sql.STREAM_TRANSACTION_EVENT_SUMMARY).fetchall())
+    assert_same_rows(streams.running_table(wh, streams.EVENT_SUMMARY).read().collect(), con.execute(sql.STREAM_TRANSACTION_EVENT_SUMMARY).fetchall())
 
     raw = read_bronze(spark, root, "transaction")
     wh2 = Warehouse.fresh(spark, "totals")
@@ -142,7 +142,7 @@ def test_reject_counts_over_several_batches(spark, wh, data_dir):
     folder = _files(spark, raw, 3)
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "1").parquet(os.path.join(folder, "part*"))
     streams.reject_alerts_stream(stream, wh, os.path.join(wh.root, "_ck"))
-    assert_same_rows(incremental.current(wh, streams.REJECT_ALERTS).collect(), duck(root).execute(sql.STREAM_REJECT_ALERTS).fetchall())
+    assert_same_rows(streams.running_table(wh, streams.REJECT_ALERTS).read().collect(), duck(root).execute(sql.STREAM_REJECT_ALERTS).fetchall())
 
 
 def test_replayed_batch_is_applied_once(spark, wh):
@@ -165,10 +165,10 @@ def test_failed_batch_leaves_no_trace_and_can_rerun(spark, wh):
     with pytest.raises(RuntimeError):
         streams._exactly_once(wh, "upsert", boom)(batch, 0)
     fresh = Warehouse(spark, wh.root)
-    assert not fresh.exists(incremental.TRANSACTIONS.clean_table)
+    assert not fresh.tables()
     streams._exactly_once(fresh, "upsert", lambda b: incremental.merge_batch(fresh, incremental.TRANSACTIONS, b))(batch, 0)
-    assert [r["transaction_id"] for r in incremental.current(fresh, incremental.TRANSACTIONS.clean_table).collect()] == ["T1"]
-    assert [r["transaction_id"] for r in incremental.current(fresh, incremental.TRANSACTIONS.reject_table).collect()] == ["T2"]
+    assert [r["transaction_id"] for r in incremental.TRANSACTIONS.clean_rows(fresh).collect()] == ["T1"]
+    assert [r["transaction_id"] for r in incremental.TRANSACTIONS.reject_rows(fresh).collect()] == ["T2"]
 
 
 def test_fact_refresh_keeps_undated_rows(spark, wh):
