@@ -12,12 +12,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paylake.operators import audit, customers, dashboard, fraud, gold, history, logs, merchants, purchases, reports, transactions
+from paylake.operators import (
+    audit, customers, dashboard, exposure, fraud, gold, history, logs, merchants, purchases, reports, similar_names, transactions, trends,
+)
 from paylake.operators import latest as latest_ops
 from paylake.plans import dashboard as dashboard_plan
 from paylake.plans import gold as gold_plan
+from paylake.plans import incremental
 from paylake.plans import silver as silver_plan
+from paylake.plans.change_feed import change_feed
 from paylake.plans.erasure import closed_customers, erase_customers
 from paylake.plans.layers import Layers
 from paylake.plans.warehouse import build_warehouse, ingest_bronze, source_files
@@ -29,6 +34,8 @@ DASHBOARD_AS_OF = "2026-12-31"
 DASHBOARD_DAYS = 90
 # Fraud is learned from transactions before this day and scored from it on.
 FRAUD_SCORED_SINCE = dt.date(2026, 12, 1)
+# The change feed compares the fact before and after the deliveries from this moment on.
+FEED_SINCE = dt.datetime(2026, 12, 1)
 
 
 def _as_of(spark: SparkSession) -> str:
@@ -482,3 +489,50 @@ def customer_erasure(spark: SparkSession, root: str) -> DataFrame:
     build_warehouse(spark, wh, root=root)
     erase_customers(wh, closed_customers(wh))
     return wh.read(gold_plan.TABLES["fact_transactions"])
+
+
+def warehouse_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows inserted, deleted and updated by the deliveries since FEED_SINCE.
+
+    The fact is committed from the earlier deliveries first, then refreshed with the
+    others, those without a load time among them.
+    """
+    wh = Warehouse.fresh(spark, "change-feed")
+    raw = Layers(spark, root).bronze("transaction")
+    earlier = F.coalesce(F.col("load_timestamp") < F.lit(FEED_SINCE), F.lit(False))
+    versions = []
+    for batch in (raw.where(earlier), raw.where(~earlier)):
+        incremental.refresh_fact_partitions(wh, batch)
+        versions.append(wh.commits(incremental.FACT_TABLE)[-1].version)
+    return change_feed(wh, incremental.FACT_TABLE, "transaction_id", *versions)
+
+
+# ---- trends ------------------------------------------------------------------
+
+
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions and AUD amounts by customer country, payment type and status, with every subtotal."""
+    layers = Layers(spark, root)
+    return trends.revenue_cube(layers.fact, layers.clean_customers)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the customers who first paid in a week that pays again in each later week."""
+    return trends.customer_retention(Layers(spark, root).fact)
+
+
+def amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Usual and large payment sizes per merchant country over rolling 30 days, from stored daily sketches."""
+    layers = Layers(spark, root)
+    sketches = Warehouse.fresh(spark, "amounts").replace("gold/daily_amounts", trends.daily_amount_sketches(layers.fact, layers.clean_merchants))
+    return trends.rolling_percentiles(sketches)
+
+
+def same_merchant_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of merchants that may be registered twice, by nearly equal names."""
+    return similar_names.same_merchant_candidates(Layers(spark, root).clean_merchants)
+
+
+def fraud_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """How closely each customer and merchant is tied to known fraud by payments."""
+    return exposure.fraud_exposure(Layers(spark, root).fact)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake import rules
@@ -59,9 +59,11 @@ def _exactly_once(wh: Warehouse, stream_name: str, apply):
     return handle
 
 
-def merge_stream(stream: DataFrame, wh: Warehouse, name: str, apply, checkpoint: str, available_now: bool = True):
+def merge_stream(
+    stream: DataFrame, wh: Warehouse, name: str, apply, checkpoint: str, available_now: bool = True, output_mode: str = "append"
+):
     """Run apply(batch) on every micro-batch exactly once, with progress in checkpoint."""
-    writer = stream.writeStream.foreachBatch(_exactly_once(wh, name, apply)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(_exactly_once(wh, name, apply)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
@@ -146,6 +148,17 @@ def reject_alerts_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, avai
     return _upsert_by_key_stream(running, wh, REJECT_ALERTS, checkpoint, available_now)
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A digest that only exact repeats of a whole row share.
+
+    JSON leaves NULL fields out, so NULL and empty text differ; it would cut times to
+    milliseconds, so they go in as numbers.
+    """
+    times = [name for name, kind in rows.dtypes if kind.startswith("timestamp")]
+    values = (F.unix_micros(F.col(c).cast("timestamp")).alias(c) if c in times else c for c in rows.columns)
+    return F.sha2(F.to_json(F.struct(*values)), 256)
+
+
 EVENT_SUMMARY = "gold/transaction_event_summary"
 
 
@@ -153,15 +166,12 @@ def event_summary_stream(stream: DataFrame, wh: Warehouse, checkpoint: str, avai
     """Running per-transaction summary of all raw log events (exact repeats counted once).
 
     The state that recognises repeats holds a digest of each row, not the row
-    with its messages. JSON leaves NULL fields out, so NULL and empty text differ; it would
-    cut times to milliseconds, so they go into the digest as numbers.
+    with its messages.
     """
-    times = [name for name, kind in stream.dtypes if kind.startswith("timestamp")]
-    whole_row = F.struct(*(F.unix_micros(F.col(c).cast("timestamp")).alias(c) if c in times else c for c in stream.columns))
     code = F.trim(F.col("error_code"))
     distinct_rows = (
         stream.where(F.col("transaction_id").isNotNull())
-        .select("transaction_id", "event_time", "error_code", "event_type", F.sha2(F.to_json(whole_row), 256).alias("row_digest"))
+        .select("transaction_id", "event_time", "error_code", "event_type", row_digest(stream).alias("row_digest"))
         .dropDuplicates(["row_digest"])
     )
     running = distinct_rows.groupBy("transaction_id").agg(
@@ -191,21 +201,13 @@ def _upsert_by_key_stream(running: DataFrame, wh: Warehouse, table: str, checkpo
     log = running_table(wh, table)
     if not wh.exists(table):
         log.append(wh.spark.createDataFrame([], running.schema))
-    writer = (
-        running.writeStream.outputMode("update")
-        .foreachBatch(_exactly_once(wh, table.replace("/", "_"), log.append))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        _run(query)
-    return query
+    return merge_stream(running, wh, table.replace("/", "_"), log.append, checkpoint, available_now, "update")
 
 
 # ---- runnable jobs over a folder of raw tables (one pass until caught up) ----
 
-def _stream_of(spark: SparkSession, root: str, entity: str) -> DataFrame:
+def stream_of(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """The raw table of an entity in folder root, as a stream."""
     # A glob, so that a table may be one file or a folder of part files.
     return read_raw_stream(spark, f"{source_path(root, entity)[:-1]}[t]", entity)
 
@@ -219,7 +221,7 @@ def stream_bronze_transaction_ingest(spark: SparkSession, root: str) -> DataFram
     """Stream the raw transaction files of root into a bronze table; return the table."""
     wh = Warehouse.fresh(spark, "stream-ingest")
     table = f"{wh.root}/bronze/transaction"
-    ingest_stream(_stream_of(spark, root, "transaction"), table, f"{wh.root}/_checkpoints/bronze_transaction")
+    ingest_stream(stream_of(spark, root, "transaction"), table, f"{wh.root}/_checkpoints/bronze_transaction")
     return spark.read.schema(BRONZE["transaction"]).parquet(table)
 
 
@@ -227,7 +229,7 @@ def stream_silver_transaction_upsert(spark: SparkSession, root: str) -> DataFram
     """Stream raw transactions into the silver fact and rejects; return the final fact."""
     wh = Warehouse.fresh(spark, "stream-upsert")
     incremental.merge_batch(wh, incremental.TRANSACTIONS, _no_transactions(spark))
-    upsert_transactions_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/upsert")
+    upsert_transactions_stream(stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/upsert")
     return incremental.TRANSACTIONS.clean_rows(wh)
 
 
@@ -235,26 +237,26 @@ def stream_daily_status_totals(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw transactions into running per-day, per-status totals; return the totals."""
     wh = Warehouse.fresh(spark, "stream-totals")
     _refresh_daily_totals(wh, _no_transactions(spark))
-    daily_status_totals_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/totals")
+    daily_status_totals_stream(stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/totals")
     return wh.read(DAILY_TOTALS).select("transaction_date", "transaction_status", "transaction_count", "total_amount_aud")
 
 
 def stream_fraud_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw transactions into one fraud alert per transaction; return the alerts."""
     wh = Warehouse.fresh(spark, "stream-alerts")
-    fraud_alerts_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/alerts")
+    fraud_alerts_stream(stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/alerts")
     return running_table(wh, ALERTS).read()
 
 
 def stream_reject_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw transactions into running reject counts per reason; return the counts."""
     wh = Warehouse.fresh(spark, "stream-rejects")
-    reject_alerts_stream(_stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/rejects")
+    reject_alerts_stream(stream_of(spark, root, "transaction"), wh, f"{wh.root}/_checkpoints/rejects")
     return running_table(wh, REJECT_ALERTS).read()
 
 
 def stream_transaction_event_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stream raw log events into a running per-transaction summary; return the summary."""
     wh = Warehouse.fresh(spark, "stream-events")
-    event_summary_stream(_stream_of(spark, root, "transaction_log"), wh, f"{wh.root}/_checkpoints/events")
+    event_summary_stream(stream_of(spark, root, "transaction_log"), wh, f"{wh.root}/_checkpoints/events")
     return running_table(wh, EVENT_SUMMARY).read()
