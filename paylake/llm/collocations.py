@@ -139,7 +139,7 @@ def _slots_of(phrases: DataFrame) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *found])
 
 
-def frequent_phrases(docs: DataFrame, at_least: int, longest: int = 5, shards: int = 4, block_bytes: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, at_least: int, longest: int = 5, shards: int = 3, block_bytes: int = 8 << 20) -> tuple[DataFrame, DataFrame]:
     """Phrases (lang, phrase, words, n) of up to longest words with n >= at_least, and word totals (lang, total).
 
     Every n is exact and covers all texts. block_bytes is the text that a task sums up before it hands on counts. Two tables result; both are written to the shared folder.
@@ -178,7 +178,7 @@ def frequent_phrases(docs: DataFrame, at_least: int, longest: int = 5, shards: i
     return stored(found, "frequent-phrases"), stored(totals, "word-totals")
 
 
-def collocations(docs: DataFrame, at_least: int = 100, longest: int = 5, top: int = 2000, shards: int = 4, block_bytes: int = 8 << 20) -> DataFrame:
+def collocations(docs: DataFrame, at_least: int = 100, longest: int = 5, top: int = 2000, shards: int = 3, block_bytes: int = 8 << 20) -> DataFrame:
     """The top phrases of each language: lang, rank, phrase, a, l, r, n and score.
 
     Texts are lower-cased within A-Z and end a piece at . , ; : ! ? and line breaks;
