@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -38,6 +40,8 @@ _EDGE = CLASSES
 _WIDTH = 32
 _SHAPES = ((len(AROUND), CLASSES + 1, _WIDTH), (_WIDTH,), (_WIDTH, CLASSES), (CLASSES,))
 _STEP_ROWS = 2048
+#: Different words that a task counts before it hands the counts on.
+_DISTINCT_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -59,10 +63,27 @@ def _ending() -> Column:
     return F.pmod(F.crc32(F.right("word", F.lit(2)).cast("binary")), F.lit(ENDINGS))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow function: the words of texts with their counts, summed in the task until there are many different ones."""
+    counts: Counter[bytes] = Counter()
+
+    def counted() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "count"])
+
+    for batch in batches:
+        for text in batch.column("text"):
+            counts.update(text.as_py().split())  # bytes part at ASCII white space only
+            if len(counts) > _DISTINCT_WORDS:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
 def vocabulary(docs: DataFrame) -> Vocabulary:
     """Counted over every word of docs; the driver gets the common words (64 characters at most) and one sum per ending."""
-    words = docs.select(F.explode(F.split(whole_text(), r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")
-    counts = stored(words.groupBy("word").count(), "word-counts")
+    words = docs.select(whole_text().cast("binary").alias("text")).mapInArrow(_count_words, "word binary, count long")
+    counts = words.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("count").alias("count"))
+    counts = stored(counts, "word-counts")
     short = counts.where(F.length("word") <= 64)
     frequent = [r[0] for r in short.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
     total = F.sum("count") + F.count_if(F.col("count") == 1) + 1
