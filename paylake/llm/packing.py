@@ -42,7 +42,6 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.model, self.letters, self.remembered = self.tokenizer.model, _byte_letters(), remembered
 
     def __missing__(self, word: bytes) -> bytes:

@@ -17,15 +17,14 @@ def tokenizer_file():
 
 @pytest.fixture(scope="module")
 def tokenizer(tokenizer_file):
-    found = Tokenizer.from_file(tokenizer_file)
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(tokenizer_file)
 
 
 def test_words_have_the_ids_of_the_whole_text(tokenizer, tokenizer_file):
     words, draws = WordEncoder(tokenizer_file), random.Random(3)
     letters = "abzABZéÉüßñÑłŁİıſµªŉǅσΣςЖж09²½'.,;!-_|<>@#́̊  ‍\x00\x1f  \n\t中あ한😀"
     texts = ["It's, the end... 3.5, ẘ W̊", "<|endoftext|> x", "ΟΔΟΣ ΣΟΦΟΣ.", "it's. they'll, o'clock"]
+    texts += ["<|startoftext|>", "a<|startoftext|>b. <|endoftext|>, <|STARTOFTEXT|>.", "x<|endoftext|><|endoftext|>y"]
     texts += ["".join(draws.choices(letters, k=draws.randrange(40))) for _ in range(3000)]
     for text in texts:
         assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
