@@ -82,3 +82,28 @@ def log_count_check(raw_log: DataFrame, raw_txn: DataFrame) -> DataFrame:
     logs = raw_log.agg(F.count(F.lit(1)).alias("log_rows"), F.lit(None).cast("bigint").alias("txn_rows"))
     txns = raw_txn.agg(F.lit(None).cast("bigint").alias("log_rows"), F.count_distinct("transaction_id").alias("txn_rows"))
     return logs.unionByName(txns).agg(F.max("log_rows").alias("log_rows"), F.max("txn_rows").alias("txn_rows"))
+
+
+#: Outcome that a log event tells, by its type and, for errors, by its code.
+LOGGED_STATUS = {"COMPLETION": "APPROVED", "FRAUD_DETECTION": "FRAUD_DETECTED"}
+LOGGED_ERROR_STATUS = {"DO_NOT_HONOR": "DECLINED", "TIMEOUT": "TIMED_OUT", "SYSTEM_ERROR": "ERROR"}
+
+
+def status_log_conflicts(clean_txn: DataFrame, clean_log: DataFrame) -> DataFrame:
+    """Transactions whose latest log event tells another outcome than their status.
+
+    Transactions without an event, or with one that tells no outcome, are left out.
+    """
+    event, code = F.col("event_type"), F.col("error_code")
+    told = F.lit(None).cast("string")
+    for known, status in LOGGED_STATUS.items():
+        told = F.when(event == known, F.lit(status)).otherwise(told)
+    for known, status in LOGGED_ERROR_STATUS.items():
+        told = F.when((event == "ERROR") & (code == known), F.lit(status)).otherwise(told)
+    events = clean_log.select("transaction_id", told.alias("logged_status"), "event_time", "system_component").where("logged_status IS NOT NULL")
+    statuses = clean_txn.select("transaction_id", "transaction_status", "amount_aud")
+    return (
+        statuses.join(events, "transaction_id")
+        .where("logged_status <> transaction_status")
+        .select("transaction_id", "transaction_status", "logged_status", "event_time", "system_component", "amount_aud")
+    )

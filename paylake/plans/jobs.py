@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylake.operators import (
-    audit, customers, dashboard, exposure, fraud, gold, history, logs, merchants, purchases, reports, similar_names, transactions, trends,
+    audit, customers, dashboard, exposure, fraud, gold, history, logs, merchants, purchases, refunds, reports, similar_names, transactions, trends,
+    velocity,
 )
 from paylake.operators import latest as latest_ops
 from paylake.plans import dashboard as dashboard_plan
@@ -25,6 +26,7 @@ from paylake.plans import silver as silver_plan
 from paylake.plans.change_feed import change_feed
 from paylake.plans.erasure import closed_customers, erase_customers
 from paylake.plans.layers import Layers
+from paylake.plans.quarantine import replay_quarantine
 from paylake.plans.warehouse import build_warehouse, ingest_bronze, source_files
 from paylake.sources.shared import stored
 from paylake.sources.warehouse import Warehouse
@@ -507,6 +509,31 @@ def warehouse_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return change_feed(wh, incremental.FACT_TABLE, "transaction_id", *versions)
 
 
+def refund_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Each approved refund with the purchase it pays back, no purchase being used twice."""
+    return refunds.refund_matching(Layers(spark, root).transactions_tagged)
+
+
+def transaction_velocity_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction with what its customer did in the 24 hours and 7 days before it."""
+    return velocity.transaction_velocity_features(Layers(spark, root).fact)
+
+
+def status_log_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose log tells another outcome than their status."""
+    layers = Layers(spark, root)
+    return logs.status_log_conflicts(layers.clean_transactions, layers.clean_logs)
+
+
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected transactions with a currency in lower case, repaired and back in a newly built warehouse."""
+    wh = Warehouse.fresh(spark, "quarantine")
+    with wh.atomic():
+        clean = silver_plan.build_transactions(Layers(spark, root), wh)
+        wh.replace(gold_plan.TABLES["fact_transactions"], gold.fact_transactions(clean), partition_by="transaction_date_key")
+    return replay_quarantine(wh)
+
+
 # ---- trends ------------------------------------------------------------------
 
 

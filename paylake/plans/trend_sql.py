@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paylake.plans.answer_sql import CLEAN_CUSTOMERS, CLEAN_MERCHANTS, CLEAN_TRANSACTIONS, GOLD_FACT_TRANSACTIONS
+from paylake.plans.answer_sql import CLEAN_CUSTOMERS, CLEAN_LOGS, CLEAN_MERCHANTS, CLEAN_TRANSACTIONS, GOLD_FACT_TRANSACTIONS, LATEST_TRANSACTIONS
 
 UNLOGGED_TRANSACTIONS = """
 WITH dates AS (
@@ -73,3 +73,35 @@ WITH named AS (
 SELECT merchant_id, other_merchant_id, merchant_name, other_merchant_name, shared / (both_sizes - shared) AS similarity
 FROM compared WHERE 10 * shared >= 8 * (both_sizes - shared)
 """
+
+TRANSACTION_VELOCITY = f"""
+WITH f AS (SELECT * FROM ({GOLD_FACT_TRANSACTIONS}) g)
+SELECT t.transaction_id, t.customer_id,
+  count(*) FILTER (WHERE p.transaction_date >= t.transaction_date - INTERVAL 24 HOUR) AS attempts_24h,
+  count(*) FILTER (WHERE p.transaction_date >= t.transaction_date - INTERVAL 24 HOUR AND p.transaction_status <> 'APPROVED') AS failures_24h,
+  CAST(coalesce(sum(p.amount_aud) FILTER (WHERE p.transaction_date >= t.transaction_date - INTERVAL 7 DAY), 0) AS DECIMAL(28, 2)) AS amount_aud_7d,
+  count(DISTINCT p.merchant_id) FILTER (WHERE p.transaction_date >= t.transaction_date - INTERVAL 7 DAY) AS merchants_7d,
+  max(p.transaction_date) AS previous_transaction_date
+FROM f t LEFT JOIN f p ON p.customer_id = t.customer_id AND p.transaction_date < t.transaction_date
+GROUP BY t.transaction_id, t.customer_id
+"""
+
+STATUS_LOG_CONFLICTS = f"""
+SELECT * FROM (
+  SELECT t.transaction_id, t.transaction_status,
+    CASE WHEN event_type = 'COMPLETION' THEN 'APPROVED' WHEN event_type = 'FRAUD_DETECTION' THEN 'FRAUD_DETECTED'
+      WHEN event_type = 'ERROR' AND error_code = 'DO_NOT_HONOR' THEN 'DECLINED' WHEN event_type = 'ERROR' AND error_code = 'TIMEOUT' THEN 'TIMED_OUT'
+      WHEN event_type = 'ERROR' AND error_code = 'SYSTEM_ERROR' THEN 'ERROR' END AS logged_status,
+    event_time, system_component, amount_aud
+  FROM ({CLEAN_TRANSACTIONS}) t JOIN ({CLEAN_LOGS}) l USING (transaction_id)
+) c WHERE logged_status <> transaction_status
+"""
+
+# The clean rows of the newest versions with capital currencies, without those that were clean as they came.
+RECOVERED_TRANSACTIONS = f"""
+WITH newest AS ({LATEST_TRANSACTIONS}), was_clean AS (SELECT transaction_id FROM ({CLEAN_TRANSACTIONS}) c),
+bronze_transaction AS (
+  SELECT * REPLACE (translate(currency, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS currency) FROM newest
+)
+SELECT * FROM ({CLEAN_TRANSACTIONS}) r WHERE transaction_id NOT IN (SELECT transaction_id FROM was_clean)
+"""
