@@ -1,10 +1,12 @@
 """Main text of web pages, by wrappers inferred from pages of the same host.
 
 A wrapper is a regular expression without unions over page structure: elements in
-order, each of which may be optional or repeated, and slots for text. It starts as
+order, each of which may be optional or repeated, and texts. It starts as
 the structure of one page and is aligned with that of the others; where they
-differ, elements become optional or repeated. The wrapper also sums up how much
-text its slots hold, which shows what can be left out without losing any.
+differ, elements become optional or repeated and texts become slots. What every
+page says at the same place belongs to the host's template and not to an
+article. The wrapper also sums up how much text its slots hold, which shows what can
+be left out without losing any.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
-from functools import lru_cache
+from functools import lru_cache, reduce
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -61,11 +64,21 @@ FURNITURE_MARKS = re.compile(
 COMMENTS = re.compile(r"(?<![^\s_-])(?:comments?|replies|respond)(?![^\s_-])", re.IGNORECASE)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 TEXT = "#"
+#: Elements nested deeper become children of the one at this depth, as browsers do it too.
+MAX_DEPTH = 200
+#: Texts are template only if they stand on so many pages that differ otherwise.
+TEMPLATE_PAGES = 3
+#: A page is told from others by its longest texts; a place remembers some of the pages that have it.
+LONGEST_TEXTS, REMEMBERED_PAGES = 4, 8
 
 
 @dataclass
 class Node:
-    """An element of a page or a wrapper, or a text slot (named #)."""
+    """An element of a page or a wrapper, or a text (named #).
+
+    In a wrapper, shared holds the digests of what all pages so far say at this place, pages the
+    digests of the longest texts of some of these pages, and template what is known to be template.
+    """
 
     name: str
     children: list[Node] = field(default_factory=list)
@@ -74,6 +87,9 @@ class Node:
     optional: bool = False
     repeated: bool = False
     skipped: bool = False
+    shared: frozenset[str] = frozenset()
+    pages: frozenset[str] = frozenset()
+    template: frozenset[str] = frozenset()
 
     @property
     def furniture(self) -> bool:
@@ -81,16 +97,36 @@ class Node:
         return tag in FURNITURE or bool(marks and tag not in ("html", "body", "article", "main") and FURNITURE_MARKS.search(marks))
 
 
+def digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=6).hexdigest()
+
+
+def _name(tag: str, token: str) -> str:
+    """Name of an element: its tag, its first class, and every class, id or role that tells furniture.
+
+    Other ids and classes often belong to one page only; numbers count as alike.
+    """
+    marks = []
+    for found in _MARKS.finditer(token):
+        values = " ".join(filter(None, found.groups())).split()
+        first = values[:1] if found[0][:5].lower() == "class" else []
+        marks += first + [v for v in values[len(first) :] if FURNITURE_MARKS.search(v) or COMMENTS.search(v)]
+    return " ".join([tag, *(re.sub(r"\d+", "0", mark) for mark in marks)])
+
+
 def parse(html: str) -> Node:
     """Elements and text blocks of a page; unclosed and misplaced tags are mended, inline ones dropped."""
     root = Node("")
     stack, buffer, links, linked, at = [root], [], 0, 0, 0
 
+    def holder() -> Node:
+        return stack[min(len(stack), MAX_DEPTH) - 1]
+
     def close_block() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(buffer)).split())
         if text:
-            stack[-1].children.append(Node(TEXT, text=text, chars=max(len(text) - linked, 0)))
+            holder().children.append(Node(TEXT, text=text, chars=max(len(text) - linked, 0)))
         buffer.clear()
         linked = 0
 
@@ -116,9 +152,8 @@ def parse(html: str) -> Node:
             continue
         while len(stack) > 1 and name in ENDED_BY.get(stack[-1].name.partition(" ")[0], ()):
             stack.pop()
-        marks = " ".join(filter(None, (v for m in _MARKS.findall(token[0]) for v in m)))
-        node = Node(f"{name} {marks}".strip())
-        stack[-1].children.append(node)
+        node = Node(_name(name, token[0]))
+        holder().children.append(node)
         if name not in VOID and not token[0].endswith("/>"):
             stack.append(node)
     buffer.append(html[at:])
@@ -126,13 +161,13 @@ def parse(html: str) -> Node:
     return root
 
 
-def align(left: list[Node], right: list[Node]) -> list[Node]:
+def align(left: list[Node], right: list[Node], same_page: bool = False) -> list[Node]:
     """Children of two alike elements as one sequence; what only one side has becomes optional."""
     out: list[Node] = []
     matcher = SequenceMatcher(None, [n.name for n in left], [n.name for n in right], autojunk=False)
     for same, a, b, c, d in matcher.get_opcodes():
         if same == "equal":
-            out += [merge(x, y) for x, y in zip(left[a:b], right[c:d])]
+            out += [merge(x, y, same_page) for x, y in zip(left[a:b], right[c:d])]
         else:
             for node in left[a:b] + right[c:d]:
                 node.optional = True
@@ -140,10 +175,13 @@ def align(left: list[Node], right: list[Node]) -> list[Node]:
     return fold(out)
 
 
-def merge(left: Node, right: Node) -> Node:
+def merge(left: Node, right: Node, same_page: bool = False) -> Node:
+    """Two alike elements as one. Of their texts stay those that all pages share; one page shares all of its own."""
     return Node(
-        left.name, align(left.children, right.children), "", left.chars + right.chars,
+        left.name, align(left.children, right.children, same_page), "", left.chars + right.chars,
         left.optional or right.optional, left.repeated or right.repeated,
+        shared=left.shared | right.shared if same_page else left.shared & right.shared,
+        pages=frozenset(sorted(left.pages | right.pages)[:REMEMBERED_PAGES]),
     )
 
 
@@ -153,28 +191,55 @@ def fold(nodes: list[Node]) -> list[Node]:
     for node in nodes:
         if out and out[-1].name == node.name:
             optional = out[-1].optional and node.optional
-            out[-1] = merge(out[-1], node)
+            out[-1] = merge(out[-1], node, same_page=True)
             out[-1].repeated, out[-1].optional = True, optional
         else:
             out.append(node)
     return out
 
 
+def _texts(node: Node) -> Iterator[Node]:
+    """Text nodes of a page or wrapper in order."""
+    if node.name == TEXT:
+        yield node
+    for child in node.children:
+        yield from _texts(child)
+
+
 def generalised(page: Node) -> Node:
-    """The structure of one page as a wrapper: texts become slots, repeated elements one."""
-    return Node(page.name, fold([generalised(c) for c in page.children]), "", page.chars)
+    """The structure of one page as a wrapper: repeated elements become one."""
+    longest = sorted({n.text for n in _texts(page)}, key=lambda text: (-len(text), text))[:LONGEST_TEXTS]
+    pages = frozenset([" ".join(map(digest, longest))])
+
+    def general(node: Node) -> Node:
+        if node.name == TEXT:
+            return Node(TEXT, chars=node.chars, shared=frozenset([digest(node.text)]), pages=pages)
+        return Node(node.name, fold([general(c) for c in node.children]), "", node.chars)
+
+    return general(page)
+
+
+def finished(wrapper: Node) -> Node:
+    """wrapper with its template texts told from those that only copies of one page share."""
+    shared = frozenset().union(*(n.shared for n in _texts(wrapper)))
+    for node in _texts(wrapper):
+        own = {next((text for text in page.split() if text not in shared), None) for page in node.pages} - {None}
+        node.template = node.shared if len(own) >= TEMPLATE_PAGES else frozenset()
+        node.shared = node.pages = frozenset()
+    return wrapper
 
 
 def to_json(node: Node) -> str:
     def plain(n: Node) -> list:
-        return [n.name, n.chars, int(n.optional) + 2 * int(n.repeated), [plain(c) for c in n.children]]
+        texts = [sorted(n.shared), sorted(n.pages), sorted(n.template)] if n.name == TEXT else []
+        return [n.name, n.chars, int(n.optional) + 2 * int(n.repeated), [plain(c) for c in n.children], *texts]
 
     return json.dumps(plain(node), separators=(",", ":"), ensure_ascii=False)
 
 
 def from_json(text: str) -> Node:
     def node(n: list) -> Node:
-        return Node(n[0], [node(c) for c in n[3]], "", n[1], bool(n[2] & 1), bool(n[2] & 2))
+        return Node(n[0], [node(c) for c in n[3]], "", n[1], bool(n[2] & 1), bool(n[2] & 2), False, *map(frozenset, n[4:]))
 
     return node(json.loads(text))
 
@@ -223,6 +288,40 @@ def _headed(node: Node) -> bool:
     return not node.skipped and (node.name[:2] in HEADINGS or any(map(_headed, node.children)))
 
 
+@lru_cache(4096)
+def template_texts(wrapper: str) -> frozenset[tuple[str, str]]:
+    """(place, digest) of each text of the host's template; a place is the names from the root down."""
+    found = set()
+
+    def visit(node: Node, place: str) -> None:
+        found.update((place, text) for text in node.template)
+        for child in node.children:
+            visit(child, f"{place}/{child.name}")
+
+    visit(from_json(wrapper), "")
+    return frozenset(found)
+
+
+def mark_template(page: Node, template: frozenset[tuple[str, str]]) -> Node:
+    """page with the texts of its host's template marked as skipped, unless it says nothing else."""
+    same: list[Node] = []
+
+    def visit(node: Node, place: str) -> None:
+        if node.name == TEXT and (place, digest(node.text)) in template:
+            same.append(node)
+        for child in node.children:
+            visit(child, f"{place}/{child.name}")
+
+    if template:
+        visit(page, "")
+        for node in same:
+            node.skipped = True
+        if not _mass(page):
+            for node in same:
+                node.skipped = False
+    return page
+
+
 @lru_cache(4096)
 def article_path(wrapper: str) -> tuple[str, ...]:
     """Names from the root to the element that holds a host's articles.
@@ -246,9 +345,11 @@ def article_path(wrapper: str) -> tuple[str, ...]:
 
 
 def _blocks(node: Node) -> Iterator[str]:
+    if node.skipped:
+        return
     if node.name == TEXT:
         yield node.text
-    elif not node.skipped:
+    else:
         for child in node.children:
             yield from _blocks(child)
 
@@ -261,7 +362,7 @@ def _at(nodes: list[Node], path: tuple[str, ...]) -> list[Node]:
 
 def extract(html: str, wrapper: str) -> str:
     """Text blocks of the page's article, in page order; of the whole page where the wrapper's article lacks some of its text."""
-    page = mark_furniture(parse(html))
+    page = mark_template(mark_furniture(parse(html)), template_texts(wrapper))
     regions = _at([page], article_path(wrapper))
     if not regions or sum(map(_mass, regions)) < _mass(page):
         regions = [page]
@@ -287,15 +388,15 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["host", "outline", "wrapper"])
 
     def one(group: pd.DataFrame) -> pd.DataFrame:
-        first, *rest = map(from_json, sorted(group["wrapper"]))
-        for other in rest:
-            first = merge(first, other)
-        return group.head(1).assign(wrapper=to_json(first))
+        return group.head(1).assign(wrapper=to_json(reduce(merge, map(from_json, sorted(group["wrapper"])))))
+
+    def last(group: pd.DataFrame) -> pd.DataFrame:
+        return group.head(1).assign(wrapper=to_json(finished(reduce(merge, map(from_json, sorted(group["wrapper"]))))))
 
     schema = "host string, outline string, wrapper string"
     found = pages.mapInPandas(structures, schema)
     partial = found.groupBy("host", F.pmod(F.hash("outline"), F.lit(64))).applyInPandas(one, schema)
-    return partial.groupBy("host").applyInPandas(one, schema).select("host", "wrapper")
+    return partial.groupBy("host").applyInPandas(last, schema).select("host", "wrapper")
 
 
 def _outline(node: Node) -> str:
@@ -306,7 +407,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """pages (url, html and more) with text: the main text of each page.
 
     Text blocks are joined by an empty line, white space inside a block is one
-    space, and character references are decoded. NULL or empty html gives an
+    space, and character references are decoded. Texts that all pages of a host have at the
+    same place are left out where at least three of them differ otherwise. NULL or empty html gives an
     empty text; pages without a url share one wrapper. Every row is kept, and
     an input column text is replaced.
     """

@@ -3,7 +3,7 @@ from html import unescape
 
 import pytest
 
-from paylake.llm.wrappers import extract, extract_main_text, generalised, merge, parse, to_json
+from paylake.llm.wrappers import extract, extract_main_text, generalised, infer_wrappers, merge, parse, to_json
 
 
 def page(body, title="A title"):
@@ -66,7 +66,7 @@ def test_differences_become_optional_or_repeated():
 def test_odd_pages(spark):
     rows = [
         (1, None, None), (2, "", ""), (3, "no url", "just text < 5 & more"), (4, "//h", "<p>open <b>bold"), (5, "//h", "</div></p><ul><li>"),
-        (6, "//h", "<!-- never closed"), (7, None, "<script>x"), (7, None, "<div " + "a" * 50_000), (8, "//h", "<div>" * 600 + "deep"),
+        (6, "//h", "<!-- never closed"), (7, None, "<script>x"), (7, None, "<div " + "a" * 50_000), (8, "//h", "<div>" * 5_000 + "deep" + "</div>" * 5_000),
     ]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'mine' text", "'mine' host", "'mine' wrapper")
     found = extract_main_text(pages).collect()
@@ -79,3 +79,33 @@ def test_odd_pages(spark):
 def test_hosts_ignore_case_and_paths(spark, url):
     pages = spark.createDataFrame([(1, url, "<p>Text</p>")], "page_id long, url string, html string")
     assert extract_main_text(pages).first().text == "Text"
+
+
+def promoted(i, text=None):
+    """A page whose template shows only by being the same on every page; ids and some classes are its own."""
+    text = text or f"Story number {i} goes its own way, with words that no other page has: {'x' * (i + 3)}."
+    return (
+        f"<body class='page-{i}'><div class=b1><ul><li>Start here<li>Our shops</ul></div><div id=post-{i} class='story topic-{i * 7}'><h1>Title {i}</h1>"
+        f"<p>{text}</p><p>Read on in our paper, four weeks for free.</p></div><div class=b7>Chairs at half price, only this week!</div></body>"
+    )
+
+
+def test_what_all_pages_say_is_template(spark):
+    pages = spark.createDataFrame([(i, "http://shop.example/", promoted(i)) for i in range(20)], "page_id long, url string, html string")
+    for r in extract_main_text(pages).collect():
+        own = f"Title {r.page_id}\n\nStory number {r.page_id} goes"
+        assert r.text.startswith(own) and r.text.count("\n\n") == 1
+        assert "half price" in extract(r.html, to_json(parse("")))
+
+
+def test_copies_of_one_page_are_no_template(spark):
+    """Equal pages alone tell nothing about the host's template."""
+    rows = [(i, "http://copies.example/", promoted(1)) for i in range(9)] + [(9, "http://copies.example/", promoted(2))]
+    for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert "Story number" in r.text and "Title" in r.text and "half price" in r.text
+
+
+def test_wrappers_do_not_grow_with_the_pages(spark):
+    rows = [("few" if i < 10 else "many", promoted(i)) for i in range(400)]
+    sizes = {r.host: len(r.wrapper) for r in infer_wrappers(spark.createDataFrame(rows, "host string, html string")).collect()}
+    assert sizes["many"] < sizes["few"] + 100
