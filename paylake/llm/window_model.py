@@ -151,18 +151,27 @@ def joined(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return line, np.flatnonzero(line != _EDGE)
 
 
-def _forward(model: list[np.ndarray], line: np.ndarray, places: np.ndarray) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
-    """Classes around each place, the hidden layer, the chances of every class (a row each), and the log of the true one's."""
+def _forward(
+    model: list[np.ndarray], line: np.ndarray, places: np.ndarray, space: np.ndarray | None = None
+) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Classes around each place, the hidden layer, the weights of every class (a row each), their totals, and the log-chance of the true class.
+
+    space is memory for the weights that callers use again and again.
+    """
     inner, bias, outer, base = model
     around = [line[places + shift] for shift in AROUND]
-    hidden = np.maximum(sum(part.take(seen, 0) for part, seen in zip(inner, around)) + bias, 0)
-    chances = outer.T @ hidden.T + base[:, None]
-    chances -= chances.max(0)
-    own = chances[line[places], np.arange(len(places))]
-    np.exp(chances, out=chances)
-    total = chances.sum(0)
-    chances /= total
-    return around, hidden, chances, own - np.log(total)
+    hidden = inner[0].take(around[0], 0)
+    for part, seen in zip(inner[1:], around[1:]):
+        hidden += part.take(seen, 0)
+    hidden += bias
+    np.maximum(hidden, 0, out=hidden)
+    weights = np.matmul(outer.T, hidden.T, out=None if space is None else space[: CLASSES * len(places)].reshape(CLASSES, -1))
+    weights += base[:, None]
+    weights -= weights.max(0)
+    own = weights[line[places], np.arange(len(places))]
+    np.exp(weights, out=weights)
+    total = weights.sum(0)
+    return around, hidden, weights, total, own - np.log(total)
 
 
 def _summed(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -181,12 +190,14 @@ class Trainer:
     def __init__(self, model: list[np.ndarray], rate: float):
         self.model, self.rate, self.places = [part.copy() for part in model], rate, 0
         self.squares = [np.full(shape, 1e-4, np.float32) for shape in _SHAPES]
+        self.space = np.empty(CLASSES * _STEP_ROWS, np.float32)
 
     def learn(self, line: np.ndarray, places: np.ndarray) -> None:
-        around, hidden, error, _ = _forward(self.model, line, places)
-        error[line[places], np.arange(len(places))] -= 1
-        error /= len(places)
-        back = (error.T @ self.model[2].T) * (hidden > 0)
+        around, hidden, error, total, _ = _forward(self.model, line, places, self.space)
+        error *= 1 / (total * np.float32(len(places)))
+        error[line[places], np.arange(len(places))] -= np.float32(1 / len(places))
+        back = error.T @ self.model[2].T
+        back *= hidden > 0
         inner = np.stack([_summed(back, seen) for seen in around])
         for part, square, slope in zip(self.model, self.squares, (inner, back.sum(0), (error @ hidden).T, error.sum(1))):
             square += slope * slope
@@ -231,10 +242,10 @@ def log_likelihoods(documents: list[bytes], model: list[np.ndarray], words: Voca
     """Summed log-probability of each document's words, if all but the frequent ones had been seen once."""
     line, places = joined(documents)
     inside = np.concatenate([np.zeros(FREQUENT), -np.log(words.others)])
-    logs = np.zeros(len(line))
+    logs, space = np.zeros(len(line)), np.empty(CLASSES * _STEP_ROWS, np.float32)
     for at in range(0, len(places), _STEP_ROWS):
         some = places[at : at + _STEP_ROWS]
-        logs[some] = _forward(model, line, some)[-1] + inside[line[some]]
+        logs[some] = _forward(model, line, some, space)[-1] + inside[line[some]]
     ends = np.cumsum([len(d) + 2 for d in documents])
     return np.diff(np.concatenate([[0], np.concatenate([[0], np.cumsum(logs)])[ends]]))
 
