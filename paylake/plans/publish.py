@@ -23,7 +23,7 @@ def publish_table(spark: SparkSession, db: str, name: str, stored: DataFrame, lo
     A partitioned table without rows has no files to take columns from, so its
     view spells them out.
     """
-    if stored.inputFiles():
+    if not stored.isEmpty():
         return publish_view(spark, db, name, f"SELECT * FROM parquet.`{location}`")
     columns = ", ".join(f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in stored.dtypes)
     return publish_view(spark, db, name, f"SELECT {columns} WHERE false")
