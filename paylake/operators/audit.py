@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from paylake import rules
 from paylake.functions import ratio_half_up, to_double
+from paylake.operators.quality import count_if
+from paylake.operators.transactions import CLEAN, OUTCOME
 
 
 def merge_rows(frames: list[DataFrame]) -> DataFrame:
@@ -25,6 +27,9 @@ def _one_row(frames: Mapping[str, DataFrame]) -> DataFrame:
     return merge_rows([df.agg(F.count(F.lit(1)).alias(name)) for name, df in frames.items()])
 
 
+_LABELS = {"customer": "CUSTOMERS", "merchant": "MERCHANTS", "transaction": "TRANSACTIONS", "transaction_log": "TRANSACTION_LOGS"}
+
+
 def data_quality_summary(
     bronze: Mapping[str, DataFrame], clean: Mapping[str, DataFrame], rejects: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -34,20 +39,31 @@ def data_quality_summary(
     rejects keys: customer, merchant, transaction. Clean % divides by raw rows,
     repeats included; Orphaned (removed) is raw minus clean log rows.
     """
-    names = {"customer": "CUSTOMERS", "merchant": "MERCHANTS", "transaction": "TRANSACTIONS", "transaction_log": "TRANSACTION_LOGS"}
-    frames: dict[str, DataFrame] = {}
-    for entity in names:
-        frames[f"{entity}_bronze"] = bronze[entity]
-        frames[f"{entity}_clean"] = clean[entity]
-        if entity in rejects:
-            frames[f"{entity}_rejects"] = rejects[entity]
-    wide = _one_row(frames)
+    frames = {f"{entity}_{kind}": df for kind, of in (("bronze", bronze), ("clean", clean), ("rejects", rejects)) for entity, df in of.items()}
+    return _reconciled(_one_row(frames))
+
+
+def data_quality_of_versions(bronze: Mapping[str, DataFrame], tagged: Mapping[str, DataFrame], clean_logs: DataFrame) -> DataFrame:
+    """The same rows as data_quality_summary, from newest versions tagged with what became of them.
+
+    Clean and rejected rows of an entity are counted in one pass, so its newest versions are found once.
+    """
+    counts = [_one_row({f"{entity}_bronze": df for entity, df in bronze.items()} | {"transaction_log_clean": clean_logs})]
+    for entity, versions in tagged.items():
+        rejected = F.col("reject_reason").isNotNull()
+        ok = F.col(OUTCOME) == CLEAN if OUTCOME in versions.columns else ~rejected
+        counts.append(versions.agg(count_if(ok).alias(f"{entity}_clean"), count_if(rejected).alias(f"{entity}_rejects")))
+    return _reconciled(merge_rows(counts))
+
+
+def _reconciled(wide: DataFrame) -> DataFrame:
+    """One row of counts as rows for each table and metric."""
     rows = []
-    for entity, label in names.items():
+    for entity, label in _LABELS.items():
         raw, ok = F.col(f"{entity}_bronze"), F.col(f"{entity}_clean")
         third = (
             ("Silver Rejects", F.col(f"{entity}_rejects"))
-            if entity in rejects
+            if f"{entity}_rejects" in wide.columns
             else ("Orphaned (removed)", raw - ok)
         )
         for metric, value in (

@@ -183,7 +183,8 @@ def data_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     """Bronze-to-silver reconciliation: raw, clean, rejected counts and clean share per entity."""
     layers = Layers(spark, root)
     bronze = {e: layers.bronze(e) for e in ("customer", "merchant", "transaction", "transaction_log")}
-    return audit.data_quality_summary(bronze, _clean(layers), _rejects(layers))
+    tagged = {"customer": layers.customers_tagged, "merchant": layers.merchants_tagged, "transaction": layers.transactions_tagged}
+    return audit.data_quality_of_versions(bronze, tagged, layers.clean_logs)
 
 
 def silver_row_counts(spark: SparkSession, root: str) -> DataFrame:
