@@ -94,7 +94,8 @@ def _phrases(lang: str, texts: list[bytes], step: int, shards: int, longest: int
             places, n = _counted(word, at[active], hashes[active], length)
             yield from rows(places, length, begins[places].astype(np.int64) + 1, n)
         known, hashed = np.full(len(begins), _NEVER, np.uint8), np.zeros(len(begins), np.uint64)
-        known[at], hashed[at] = since[_slot(hashes)], hashes
+        # A slot may have been taken earlier by another phrase; this one is known only since its own count could start.
+        known[at], hashed[at] = np.maximum(since[_slot(hashes)], begins[at]), hashes
 
 
 def _count_shard(step: int, shards: int, longest: int, since, block_bytes: int) -> Callable:

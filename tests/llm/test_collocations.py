@@ -1,9 +1,10 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from paylake.llm.collocations import collocations
+from paylake.llm.collocations import _phrase_slots, collocations
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -61,6 +62,15 @@ def test_a_phrase_that_becomes_frequent_in_the_last_shard(spark):
     assert found(docs, at_least=1) == brute_force(rows, 1)
 
 
+def test_phrases_that_share_a_slot(spark):
+    """Made-up words: "w7369" is frequent at once and shares its slot with "w279 w279", whose word comes a shard later."""
+    both = pa.RecordBatch.from_pydict({"lang": ["en", "en"], "phrase": ["w7369", "w279 w279"]})
+    assert [batch.num_rows for batch in _phrase_slots(iter([both]))] == [1]
+    rows = [("w7369 " * 5, "en"), ("w279 " * 9, "en"), ("another text", "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    assert found(docs, at_least=3) == brute_force(rows, 3)
+
+
 @pytest.mark.parametrize("table", ["odd_documents", "clashing_documents", "no_documents"])
 def test_odd_tables(request, table):
     docs = request.getfixturevalue(table)
