@@ -25,6 +25,7 @@ from paylake.operators import customers, gold, merchants, transactions
 from paylake.operators import latest as latest_ops
 from paylake.schemas import CUSTOMER, MERCHANT, TRANSACTION
 from paylake.sources.change_log import ChangeLog
+from paylake.sources.shared import sent_if_few, stored
 from paylake.sources.warehouse import Warehouse, partition_in, partition_values
 
 @dataclass(frozen=True)
@@ -83,9 +84,9 @@ TRANSACTIONS = Entity(
 )
 
 
-def merge_batch(wh: Warehouse, entity: Entity, batch: DataFrame) -> None:
-    """Merge raw versions into an entity; what is written is the newest row of each key in the batch."""
-    entity.versions(wh).append(batch.select(*entity.columns))
+def merge_batch(wh: Warehouse, entity: Entity, batch: DataFrame) -> DataFrame:
+    """Merge raw versions into an entity; writes and returns the newest row of each key in the batch."""
+    return entity.versions(wh).append(batch.select(*entity.columns))
 
 
 def upsert_customers(wh: Warehouse, batch: DataFrame) -> DataFrame:
@@ -121,21 +122,30 @@ def refresh_fact_partitions(wh: Warehouse, batch: DataFrame) -> list[str]:
     A day is touched when a transaction of the batch had a fact row there
     before, or has one there now; rows without a date form their own (NULL)
     partition. Returns the rewritten days (None for the NULL partition).
+
+    Only transactions that an earlier batch held too are compared with what is
+    stored; new ones go straight to their day.
     """
     with wh.atomic():
         log = TRANSACTIONS.versions(wh)
-        keys = batch.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-        old_rows = _fact_rows(log.rows_of(keys)) if wh.exists(log.table) else None
-        merge_batch(wh, TRANSACTIONS, batch)
-        new_rows = _fact_rows(log.rows_of(keys))
+        keys = batch.select("transaction_id").where(F.col("transaction_id").isNotNull())
+        known = log.rows_of(keys) if wh.exists(log.table) else None
+        newest = merge_batch(wh, TRANSACTIONS, batch)
+        if known is not None:
+            repeated = sent_if_few(known.select("transaction_id"))
+            both = newest.join(repeated, "transaction_id", "left_semi").unionByName(known)
+            merged = stored(TRANSACTIONS.latest(both), "merged-versions")
+            newest = newest.join(repeated, "transaction_id", "left_anti").unionByName(merged)
+        new_rows = _fact_rows(newest)
         if not wh.exists(FACT_TABLE):
-            wh.replace(FACT_TABLE, new_rows, DATE_KEY)
-            return partition_values(new_rows, DATE_KEY)
+            return partition_values(wh.replace(FACT_TABLE, new_rows, DATE_KEY), DATE_KEY)
         dates = new_rows.select(DATE_KEY)
-        days = partition_values(dates if old_rows is None else dates.unionByName(old_rows.select(DATE_KEY)), DATE_KEY)
+        days = partition_values(dates if known is None else dates.unionByName(_fact_rows(known).select(DATE_KEY)), DATE_KEY)
         if not days:
             return []
-        kept = wh.read(FACT_TABLE).where(partition_in(DATE_KEY, days)).join(keys, "transaction_id", "left_anti")
+        kept = wh.read(FACT_TABLE).where(partition_in(DATE_KEY, days))
+        if known is not None:
+            kept = kept.join(repeated, "transaction_id", "left_anti")
         wh.replace_partitions(FACT_TABLE, kept.unionByName(new_rows), DATE_KEY, days)
     return days
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paylake.operators.latest import latest_per_key
+from paylake.sources.shared import sent_if_few, stored
 from paylake.sources.warehouse import Warehouse
 
 #: When a row was appended, where the rows themselves don't tell which one is newer.
@@ -34,13 +35,14 @@ class ChangeLog:
     def __init__(self, wh: Warehouse, table: str, key: str, newest: Callable[[DataFrame], DataFrame] | None = None):
         self.wh, self.table, self.key, self._newest = wh, table, key, newest
 
-    def append(self, rows: DataFrame) -> None:
-        """Add new versions of some keys."""
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add new versions of some keys; returns the rows that were written."""
         if self._newest is None:
             rows = rows.withColumn(CHANGED, F.lit(time.time_ns()))
         else:
             rows = self._newest(rows)
         self.wh.append(self.table, rows)
+        return self.wh.last_written(self.table).drop(CHANGED)
 
     def _newest_rows(self, rows: DataFrame) -> DataFrame:
         return self._newest(rows) if self._newest else latest_per_key(rows, self.key, [CHANGED], null_is_newest=False)
@@ -63,9 +65,15 @@ class ChangeLog:
         return self._merged().drop(CHANGED)
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The newest rows of the keys that a frame holds; later changes don't show in it."""
-        found = [self._of_keys(part, keys, "left_semi") for part in self.wh.whole_and_changes(self.table) if part is not None]
-        return self._newest_rows(found[0] if len(found) == 1 else found[0].unionByName(found[1])).drop(CHANGED)
+        """The newest rows of the keys that a frame holds, stored; later changes don't show in it.
+
+        The keys alone are compared first, so that whole rows move only where their key was found.
+        """
+        parts = [part for part in self.wh.whole_and_changes(self.table) if part is not None]
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        found = stored(self._of_keys(rows.select(self.key), keys, "left_semi").distinct().withColumnRenamed(self.key, "__found"), "known-keys")
+        rows = rows.join(sent_if_few(found), F.col(self.key).eqNullSafe(F.col("__found")), "left_semi")
+        return stored(self._newest_rows(rows).drop(CHANGED), "known-rows")
 
     def fold(self) -> None:
         """Write the merged content as one whole version, if there are changes since the last one."""

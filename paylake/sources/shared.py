@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paylake.session import shared_dir
 
@@ -19,3 +20,11 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_few(keys: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Keys of a stored table for a join: up to the given number they are sent to where the other rows lie.
+
+    Beyond it Spark picks the join, which may shuffle both sides.
+    """
+    return F.broadcast(keys) if keys.count() <= rows else keys

@@ -171,6 +171,15 @@ def test_failed_batch_leaves_no_trace_and_can_rerun(spark, wh):
     assert [r["transaction_id"] for r in incremental.TRANSACTIONS.reject_rows(fresh).collect()] == ["T2"]
 
 
+def test_fact_refresh_reads_earlier_versions_once(spark, wh, monkeypatch):
+    reads, read = [], Warehouse.whole_and_changes
+    monkeypatch.setattr(Warehouse, "whole_and_changes", lambda *of: reads.append(of) or read(*of))
+    for load in (10, 20):
+        incremental.refresh_fact_partitions(wh, frame(spark, "transaction", [txn("T1", load=load), txn(f"T{load}", load=load)]))
+    assert len(reads) == 1
+    assert sorted(r.transaction_id for r in wh.read(incremental.FACT_TABLE).collect()) == ["T1", "T10", "T20"]
+
+
 def test_fact_refresh_keeps_undated_rows(spark, wh):
     undated = list(txn("T0"))
     undated[3] = None
