@@ -8,6 +8,7 @@ from paylake.operators import outages
 from paylake.plans import incremental, jobs
 from paylake.plans import trend_sql as sql
 from paylake.plans.layers import Layers
+from paylake.sources import change_log
 from paylake.sources.bronze import read_bronze
 from paylake.sources.warehouse import Warehouse
 from paylake.streaming import monitors
@@ -75,6 +76,16 @@ def test_feed_turns_the_old_version_into_the_new_one(spark, data_dir):
     assert_same_rows(rebuilt.collect(), Layers(spark, os.path.join(data_dir, "odd")).fact.select(*rebuilt.columns).collect())
 
 
+def test_feed_reads_earlier_versions_once(spark, data_dir, monkeypatch):
+    reads, read = [], Warehouse.whole_and_changes
+    monkeypatch.setattr(Warehouse, "whole_and_changes", lambda *of: reads.append(of) or read(*of))
+    for module in (incremental, change_log):  # as with more repeated transactions than are sent around
+        monkeypatch.setattr(module, "sent_if_few", lambda keys: keys)
+    root = os.path.join(data_dir, "odd")
+    assert_same_rows(jobs.warehouse_change_feed(spark, root).collect(), duck(root).execute(sql.CHANGE_FEED).fetchall())
+    assert len(reads) == 1
+
+
 def test_feed_reads_only_rewritten_partitions(spark):
     day, wh, versions = 86400, Warehouse.fresh(spark, "feed"), []
     for rows in ([txn(f"T{i}", when=i * day) for i in range(5)], [txn("T3", when=3 * day, amount=7.0, load=20)]):
