@@ -57,9 +57,11 @@ def profile_logs(raw_log: DataFrame, clean_txn: DataFrame, latest: DataFrame | N
     """Six (metric, value) counts over raw and deduplicated log events.
 
     Distinct non-NULL transaction ids equal deduplicated rows minus the NULL
-    group, so one window pass yields both.
+    group, so one window pass yields both. It takes only the columns that
+    tell which event is the latest and whether that one has an id.
     """
-    latest = latest_log_events(raw_log) if latest is None else latest
+    if latest is None:
+        latest = latest_log_events(raw_log.select("log_id", "transaction_id", "event_time", "load_timestamp"))
     orphans = latest.join(clean_txn.select("transaction_id"), "transaction_id", "left_anti")
     on_latest = latest.agg(
         F.count(F.lit(1)).alias("log_deduped_count"),

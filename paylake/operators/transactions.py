@@ -136,7 +136,8 @@ def profile_transactions(raw: DataFrame, latest: DataFrame | None = None) -> Dat
     second distinct aggregation is needed.
     """
     latest = latest_transactions(raw) if latest is None else latest
-    cur, st = currency_code("currency"), norm("transaction_status")
+    cur = F.col(CUR) if CUR in latest.columns else currency_code("currency")
+    st = F.col(ST) if ST in latest.columns else norm("transaction_status")
     on_latest = latest.agg(
         F.count(F.lit(1)).alias("transaction_distinct_ids"),
         count_if(F.col("transaction_id").isNull()).alias("txn_id_null"),

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paylake.operators import audit, customers, logs, merchants, transactions
-from paylake.operators.latest import latest_log_events
 from paylake.plans.layers import Layers
 from paylake.plans.publish import publish_table
 from paylake.sources.warehouse import Warehouse
@@ -91,7 +90,7 @@ def build_logs(layers: Layers, wh: Warehouse, clean_txn: DataFrame | None = None
         clean_txn = wh.read(TABLES["transaction"]) if wh.exists(TABLES["transaction"]) else build_transactions(layers, wh)
     raw_log = layers.bronze("transaction_log")
     clean = wh.replace(TABLES["transaction_log"], logs.clean_logs(raw_log, clean_txn))
-    wh.replace(PROFILES["transaction_log"], logs.profile_logs(raw_log, clean_txn, latest_log_events(raw_log)))
+    wh.replace(PROFILES["transaction_log"], logs.profile_logs(raw_log, clean_txn))
     return clean
 
 

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from paylake.operators import audit, dashboard
+from paylake.operators import audit, dashboard, transactions
 from paylake.plans import jobs
 from paylake.plans.layers import Layers
 from paylake.sources.bronze import read_bronze
@@ -35,6 +35,17 @@ def test_projection_reaches_the_scan(spark, data_dir):
     assert "ReadSchema: struct<transaction_id:string>" in plan
 
 
+def test_profiles_read_no_more_than_they_need(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    assert "error_message" not in plan_of(jobs.profile_logs(spark, root))
+    layers = Layers(spark, root)
+    raw = layers.bronze("transaction")
+    tagged = Warehouse.fresh(spark, "plan").replace("silver/tagged", layers.transactions_tagged)
+    profile = transactions.profile_transactions(raw, tagged)
+    assert "currency#" not in plan_of(profile)
+    assert profile.collect() == transactions.profile_transactions(raw).collect()
+
+
 def test_lookback_prunes_fact_partitions(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     wh = Warehouse.fresh(spark, "plan")
