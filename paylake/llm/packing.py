@@ -34,9 +34,10 @@ class WordEncoder(dict):
     For vocabularies that lower-case and never join tokens over white space, so
     that a text's ids are those of its words. Latin words go straight to the BPE
     model; everything else takes the tokenizer's full path, with the same ids.
+    A word before a full stop or comma is remembered once, without it.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -49,8 +50,8 @@ class WordEncoder(dict):
         head = text.rstrip(".,")
         lower = text.lower()
         if head != text and head.lower()[-1:].isalnum():
-            ids = self[head.encode()] + self[text[len(head) :].encode()]
-        elif text.isalpha() and lower.isalpha() and max(text) < _LATIN_END and len(text) < 100:
+            return self[head.encode()] + self[text[len(head) :].encode()]
+        if text.isalpha() and lower.isalpha() and max(text) < _LATIN_END and len(text) < 100:
             letters = lower.encode().decode("latin-1").translate(self.letters)
             ids = np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
         else:
@@ -155,15 +156,18 @@ PIECES = pa.schema(
 
 
 def _packed(pieces: list[tuple], capacity: int, first_sequence: int) -> Iterator[pa.RecordBatch]:
-    """Rows of one batch of pieces (doc_id, piece, start, length, ids), packed together."""
+    """Rows of one batch of pieces (doc_id, piece, start, length, ids), packed together.
+
+    They leave a few at a time, as Spark and the worker both hold copies of what is handed over.
+    """
     lengths = [p[3] for p in pieces]
     bins = pack(lengths, capacity)
     filled, offsets = np.zeros(bins.max() + 1, np.int64), []
     for bin_id, length in zip(bins.tolist(), lengths):
         offsets.append(filled[bin_id])
         filled[bin_id] += length
-    for at in range(0, len(pieces), 2000):
-        columns = [*zip(*pieces[at : at + 2000]), first_sequence + bins[at : at + 2000], offsets[at : at + 2000]]
+    for at in range(0, len(pieces), 250):
+        columns = [*zip(*pieces[at : at + 250]), first_sequence + bins[at : at + 250], offsets[at : at + 250]]
         yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, PIECES)], schema=PIECES)
 
 

@@ -23,7 +23,7 @@ def own_columns(docs: DataFrame, *added: str) -> DataFrame:
     return docs.drop(*[c for c in docs.columns if c.lower() in {a.lower() for a in added}])
 
 
-def batches_by_size(spark: SparkSession, megabytes: int = 8) -> None:
+def batches_by_size(spark: SparkSession, megabytes: int = 2) -> None:
     """Hand texts to Python in batches of bounded size, not only of a number of rows.
 
     Texts differ in length by orders of magnitude, and a worker holds several copies of a batch.

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from paylake.llm.packing import WordEncoder, best_fit, pack, pack_documents
+from paylake.llm.packing import WordEncoder, _packed, best_fit, pack, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,19 @@ def test_words_have_the_ids_of_the_whole_text(tokenizer, tokenizer_file):
         assert np.frombuffer(words.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_are_remembered_without_punctuation(tokenizer_file):
+    words = WordEncoder(tokenizer_file)
+    words.encode("paper paper, paper. paper... stone.")
+    assert set(words) == {b"paper", b"stone", b",", b".", b"..."}
+
+
+def test_rows_are_handed_over_a_few_megabytes_at_a_time():
+    ids = bytes(4 * 4096)
+    batches = list(_packed([(i, 0, 0, 4096, ids) for i in range(1024)], 4096, 0))
+    assert sum(map(len, batches)) == 1024
+    assert max(b.nbytes for b in batches) < 5 << 20
+
+
 def check(rows, docs, tokenizer, capacity):
     """Sequences are gapless and within capacity; pieces put together give back every document's ids."""
     sequences, pieces = defaultdict(list), defaultdict(list)
