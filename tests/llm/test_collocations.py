@@ -1,10 +1,11 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from paylake.llm.collocations import _phrase_slots, collocations
+from paylake.llm.collocations import SLOTS, _phrase_slots, _phrases, _summed, collocations
 
 COLUMNS = ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
 
@@ -71,6 +72,16 @@ def test_phrases_that_share_a_slot(spark):
     assert found(docs, at_least=3) == brute_force(rows, 3)
 
 
+def test_rare_phrases_are_not_handed_on():
+    """Made-up text: of its many phrases only the frequent ones become rows, once for all blocks of a task."""
+    frequent = np.zeros(SLOTS, bool)
+    known = pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "phrase": ["red", "fox", "red fox"]})
+    frequent[next(_phrase_slots(iter([known]))).column("slot").to_numpy()] = True
+    blocks = (batch for _ in range(3) for batch in _phrases("en", [b"the Red fox saw a red\tfox", b"red. fox"], 5, frequent))
+    rows = [(r["phrase"], r["words"], r["n"]) for batch in _summed(blocks) for r in batch.to_pylist()]
+    assert sorted(rows) == [(b"", 0, 27), (b"fox", 1, 9), (b"red", 1, 9), (b"red fox", 2, 6)]
+
+
 @pytest.mark.parametrize("table", ["odd_documents", "clashing_documents", "no_documents"])
 def test_odd_tables(request, table):
     docs = request.getfixturevalue(table)
