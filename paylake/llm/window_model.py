@@ -18,7 +18,6 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -100,10 +99,16 @@ def vocabulary(docs: DataFrame) -> Vocabulary:
     return Vocabulary(tuple(frequent), tuple(others.get(i, 1) for i in range(ENDINGS)), common, counts)
 
 
-class _Classes(dict):
+def _ending_class(word: bytes) -> int:
+    ending = word[-2:]
+    return FREQUENT + zlib.crc32(ending if ending.isascii() else word.decode()[-2:].encode()) % ENDINGS
+
+
+class _Numbers(dict):
+    """Numbers of the known words. Any other word has the number of its class, counted on from theirs."""
+
     def __missing__(self, word: bytes) -> int:
-        found = self[word] = FREQUENT + zlib.crc32(word.decode()[-2:].encode()) % ENDINGS
-        return found
+        return len(self) + _ending_class(word)
 
 
 def word_classes(docs: DataFrame, words: Vocabulary) -> DataFrame:
@@ -115,18 +120,24 @@ def word_classes(docs: DataFrame, words: Vocabulary) -> DataFrame:
     """
     frequent = {word.encode(): i for i, word in enumerate(words.frequent)}
     logs = {word.encode(): math.log(count) for word, count in words.common.items()} | dict.fromkeys(frequent, 0.0)
-
-    @F.pandas_udf("classes binary, log_counts double, rare string")
-    def classes(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in texts:
-            known, rows = _Classes(frequent), []
-            for text in series:
-                found = (text or "").encode().split()
-                rare = b" ".join([word for word in found if word not in logs])
-                rows.append((bytes(map(known.__getitem__, found)), sum(map(logs.get, found, repeat(0.0))), rare.decode()))
-            yield pd.DataFrame(rows, columns=["classes", "log_counts", "rare"])
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", classes("text").alias("words"))
+    known = _Numbers(zip(logs, range(len(logs))))
+    class_of = np.array([frequent[w] if w in frequent else _ending_class(w) for w in logs] + list(range(CLASSES)), np.uint8)
+    log_of = np.array([*logs.values(), *[0.0] * CLASSES])
+
+    @F.arrow_udf("classes binary, log_counts double, rare string")
+    def classes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found, sums, rare = [], [], []
+            for text in texts:
+                split = text.as_py().split()  # bytes part at ASCII white space only
+                numbers = np.fromiter(map(known.__getitem__, split), np.int64, len(split))
+                found.append(class_of.take(numbers).tobytes())
+                sums.append(log_of.take(numbers).sum())
+                rare.append(b" ".join([split[i] for i in np.flatnonzero(numbers >= len(known)).tolist()]))
+            columns = [pa.array(found, pa.binary()), pa.array(sums, pa.float64()), pa.array(rare, pa.binary()).cast(pa.string())]
+            yield pa.StructArray.from_arrays(columns, ["classes", "log_counts", "rare"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", classes(whole_text().cast("binary")).alias("words"))
     return stored(rows, "word-classes").select("row", "doc_id", "words.*")
 
 

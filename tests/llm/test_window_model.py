@@ -5,7 +5,7 @@ import pytest
 
 from paylake.llm import window_model
 from paylake.llm.window_model import (
-    AROUND, CLASSES, Trainer, initial, log_likelihoods, score_corpus, score_documents, train, vocabulary, word_classes,
+    AROUND, CLASSES, Trainer, _Numbers, initial, log_likelihoods, score_corpus, score_documents, train, vocabulary, word_classes,
 )
 
 
@@ -79,6 +79,13 @@ def test_words_of_one_ending_score_by_their_counts(spark, monkeypatch, common):
     assert [scores[i] - scores[3] for i in range(4)] == pytest.approx([np.log(20), np.log(3), 0, 0], abs=1e-4)
 
 
+def test_other_words_are_numbered_by_their_endings_and_not_kept():
+    known = _Numbers({b"the": 0, b"of": 1})
+    numbers = [known[w.encode()] for w in ("of", "singen", "fragen", "grün", "kühn", "ü", "the")]
+    assert numbers[0] == 1 and numbers[-1] == 0 and len(known) == 2
+    assert numbers[1] == numbers[2] and all(2 + 96 <= n < 2 + CLASSES for n in numbers[1:-1])
+
+
 def test_every_word_is_learned_from():
     draws = np.random.default_rng(2)
     documents = [bytes(draws.integers(0, CLASSES, n, np.uint8)) for n in (0, 1, 7, 5000, 300)]
