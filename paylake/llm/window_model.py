@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -39,8 +40,13 @@ _EDGE = CLASSES
 _WIDTH = 32
 _SHAPES = ((len(AROUND), CLASSES + 1, _WIDTH), (_WIDTH,), (_WIDTH, CLASSES), (CLASSES,))
 _STEP_ROWS = 2048
-#: Different words that a task counts before it hands the counts on.
-_DISTINCT_WORDS = 1 << 19
+#: exp of scores up to this size, and sums of them, stay well inside float32.
+_SAFE = 60
+_ONES = np.ones(CLASSES, np.float32)
+#: The places of a class's row in a flat table.
+_CELLS = np.arange((CLASSES + 1) * _WIDTH).reshape(-1, _WIDTH)
+#: Words with counts, different ones in each batch, that a task holds before it sums them and hands them on.
+_HELD_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -63,26 +69,33 @@ def _ending() -> Column:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow function: the words of texts with their counts, summed in the task until there are many different ones."""
-    counts: Counter[bytes] = Counter()
+    """mapInArrow function: the words of texts with their counts, summed in the task as long as few are held."""
+    held, size = [], 0
 
-    def counted() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "count"])
+    def counted(texts: pa.Array) -> pa.RecordBatch:
+        words = pc.ascii_split_whitespace(texts).flatten()  # with an empty one where a text begins or ends in white space
+        return pa.RecordBatch.from_arrays(words.value_counts().flatten(), ["word", "count"])
+
+    def summed() -> list[pa.RecordBatch]:
+        counts = pa.Table.from_batches(held).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        return counts.rename_columns(["word", "count"]).filter(pc.field("word") != "").to_batches()
 
     for batch in batches:
-        for text in batch.column("text"):
-            counts.update(text.as_py().split())  # bytes part at ASCII white space only
-            if len(counts) > _DISTINCT_WORDS:
-                yield counted()
-                counts.clear()
-    yield counted()
+        held.append(counted(batch.column("text")))
+        size += len(held[-1])
+        if size > _HELD_WORDS:
+            yield from summed()
+            held, size = [], 0
+    if held:
+        yield from summed()
+        held.clear()
+    pa.default_memory_pool().release_unused()  # the Python worker stays for other tasks
 
 
 def vocabulary(docs: DataFrame) -> Vocabulary:
     """Counted over every word of docs; the driver gets the common words (64 characters at most) and one sum per ending."""
-    words = docs.select(whole_text().cast("binary").alias("text")).mapInArrow(_count_words, "word binary, count long")
-    counts = words.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("count").alias("count"))
-    counts = stored(counts, "word-counts")
+    words = docs.select(whole_text().alias("text")).mapInArrow(_count_words, "word string, count long")
+    counts = stored(words.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     short = counts.where(F.length("word") <= 64)
     frequent = [r[0] for r in short.orderBy(F.desc("count"), "word").limit(FREQUENT).collect()]
     total = F.sum("count") + F.count_if(F.col("count") == 1) + 1
@@ -127,17 +140,25 @@ def word_classes(docs: DataFrame, words: Vocabulary) -> DataFrame:
     @F.arrow_udf("classes binary, log_counts double, rare string")
     def classes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            lists = pc.ascii_split_whitespace(texts)
+            words = lists.flatten().dictionary_encode()  # each different word is looked up once
+            distinct, places = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), words.indices.to_numpy()
+            number_of = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))
+            number_of[distinct == b""] = -1  # where a text begins or ends in white space
             found, sums, rare = [], [], []
-            for text in texts:
-                split = text.as_py().split()  # bytes part at ASCII white space only
-                numbers = np.fromiter(map(known.__getitem__, split), np.int64, len(split))
+            for start, end in pairwise([0, *lists.value_lengths().to_numpy().cumsum().tolist()]):
+                own = places[start:end]
+                own = own[number_of.take(own) >= 0]
+                numbers = number_of.take(own)
                 found.append(class_of.take(numbers).tobytes())
                 sums.append(log_of.take(numbers).sum())
-                rare.append(b" ".join([split[i] for i in np.flatnonzero(numbers >= len(known)).tolist()]))
+                rare.append(b" ".join(distinct[own[numbers >= len(known)]]))
             columns = [pa.array(found, pa.binary()), pa.array(sums, pa.float64()), pa.array(rare, pa.binary()).cast(pa.string())]
             yield pa.StructArray.from_arrays(columns, ["classes", "log_counts", "rare"])
+            del lists, words, distinct, places
+            pa.default_memory_pool().release_unused()  # the Python worker stays for other tasks
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", classes(whole_text().cast("binary")).alias("words"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", classes(whole_text()).alias("words"))
     return stored(rows, "word-classes").select("row", "doc_id", "words.*")
 
 
@@ -162,37 +183,29 @@ def joined(documents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return line, np.flatnonzero(line != _EDGE)
 
 
-def _forward(
-    model: list[np.ndarray], line: np.ndarray, places: np.ndarray, space: np.ndarray | None = None
-) -> tuple[list, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Classes around each place, the hidden layer, the weights of every class (a row each), their totals, and the log-chance of the true class.
+def _forward(model: list[np.ndarray], line: np.ndarray, places: np.ndarray, space: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+    """Classes around each place, the hidden layer with a last column of ones, and the scores of all classes there (a row for each place).
 
-    space is memory for the weights that callers use again and again.
+    exp of the scores gives the classes' chances, up to a factor for each place. space
+    is memory for the scores that callers use again and again.
     """
     inner, bias, outer, base = model
     around = [line[places + shift] for shift in AROUND]
-    hidden = inner[0].take(around[0], 0)
+    sums = inner[0].take(around[0], 0)
     for part, seen in zip(inner[1:], around[1:]):
-        hidden += part.take(seen, 0)
-    hidden += bias
-    np.maximum(hidden, 0, out=hidden)
-    weights = np.matmul(outer.T, hidden.T, out=None if space is None else space[: CLASSES * len(places)].reshape(CLASSES, -1))
-    weights += base[:, None]
-    weights -= weights.max(0)
-    own = weights[line[places], np.arange(len(places))]
-    np.exp(weights, out=weights)
-    total = weights.sum(0)
-    return around, hidden, weights, total, own - np.log(total)
+        sums += part.take(seen, 0)
+    sums += bias
+    hidden = np.ones((len(places), _WIDTH + 1), np.float32)
+    np.maximum(sums, 0, out=hidden[:, :-1])
+    scores = np.matmul(hidden, np.vstack([outer, base]), out=space[: len(places)])
+    if scores.max() > _SAFE or scores.min() < -_SAFE:
+        scores -= scores.max(1, keepdims=True)
+    return around, hidden, scores
 
 
 def _summed(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The sum of the rows of each class."""
-    order = classes.argsort(kind="stable")
-    ordered = classes[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=ordered[0] ^ 1))
-    out = np.zeros((CLASSES + 1, rows.shape[1]), np.float32)
-    out[ordered[starts]] = np.add.reduceat(rows.take(order, 0), starts)
-    return out
+    return np.bincount(_CELLS.take(classes, 0).ravel(), rows.ravel(), _CELLS.size).reshape(_CELLS.shape)
 
 
 class Trainer:
@@ -201,16 +214,28 @@ class Trainer:
     def __init__(self, model: list[np.ndarray], rate: float):
         self.model, self.rate, self.places = [part.copy() for part in model], rate, 0
         self.squares = [np.full(shape, 1e-4, np.float32) for shape in _SHAPES]
-        self.space = np.empty(CLASSES * _STEP_ROWS, np.float32)
+        self.space = np.empty((_STEP_ROWS, CLASSES), np.float32)
+
+    def slopes(self, line: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """How the mean loss over places changes with each part of the model.
+
+        Chances are never scaled to a sum of 1: dividing the narrow hidden layer instead gives the same slopes.
+        """
+        around, hidden, error = _forward(self.model, line, places, self.space)
+        np.exp(error, out=error)
+        total = error @ _ONES
+        error[np.arange(len(places)), line[places]] -= total
+        share = 1 / (total[:, None] * np.float32(len(places)))
+        back = error @ self.model[2].T
+        back *= share
+        back *= hidden[:, :-1] > 0
+        hidden *= share
+        outer, exact = hidden.T @ error, back.astype(np.float64)
+        inner = np.array([_summed(exact, seen) for seen in around], np.float32)
+        return inner, back.sum(0), outer[:-1], outer[-1]
 
     def learn(self, line: np.ndarray, places: np.ndarray) -> None:
-        around, hidden, error, total, _ = _forward(self.model, line, places, self.space)
-        error *= 1 / (total * np.float32(len(places)))
-        error[line[places], np.arange(len(places))] -= np.float32(1 / len(places))
-        back = error.T @ self.model[2].T
-        back *= hidden > 0
-        inner = np.stack([_summed(back, seen) for seen in around])
-        for part, square, slope in zip(self.model, self.squares, (inner, back.sum(0), (error @ hidden).T, error.sum(1))):
+        for part, square, slope in zip(self.model, self.squares, self.slopes(line, places)):
             square += slope * slope
             part -= self.rate * slope / np.sqrt(square)
         self.places += len(places)
@@ -253,10 +278,12 @@ def log_likelihoods(documents: list[bytes], model: list[np.ndarray], words: Voca
     """Summed log-probability of each document's words, if all but the frequent ones had been seen once."""
     line, places = joined(documents)
     inside = np.concatenate([np.zeros(FREQUENT), -np.log(words.others)])
-    logs, space = np.zeros(len(line)), np.empty(CLASSES * _STEP_ROWS, np.float32)
+    logs, space = np.zeros(len(line)), np.empty((_STEP_ROWS, CLASSES), np.float32)
     for at in range(0, len(places), _STEP_ROWS):
         some = places[at : at + _STEP_ROWS]
-        logs[some] = _forward(model, line, some, space)[-1] + inside[line[some]]
+        scores, true = _forward(model, line, some, space)[-1], line[some]
+        own = scores[np.arange(len(some)), true]
+        logs[some] = own - np.log(np.exp(scores, out=scores) @ _ONES) + inside[true]
     ends = np.cumsum([len(d) + 2 for d in documents])
     return np.diff(np.concatenate([[0], np.concatenate([[0], np.cumsum(logs)])[ends]]))
 

@@ -1,11 +1,14 @@
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from paylake.llm import window_model
 from paylake.llm.window_model import (
-    AROUND, CLASSES, Trainer, _Numbers, initial, log_likelihoods, score_corpus, score_documents, train, vocabulary, word_classes,
+    AROUND, CLASSES, Trainer, _Numbers, initial, joined, log_likelihoods, score_corpus, score_documents, train, vocabulary, word_classes,
 )
 
 
@@ -102,3 +105,48 @@ def test_odd_tables(request, table):
     rows = score_corpus(docs).collect()
     assert len(rows) == docs.count()
     assert all((r.per_word is None and r.log_likelihood == 0) if not r.n_words else r.log_likelihood < 0 for r in rows)
+
+
+def test_slopes_are_those_of_the_mean_loss():
+    """Also where scores are far too large for exp."""
+    draws = np.random.default_rng(5)
+    line, places = joined([bytes(draws.integers(0, CLASSES, n, np.uint8)) for n in (1, 40, 300)])
+    for size in (1, 3000):
+        trainer = Trainer(initial(), 0.05)
+        trainer.model[2] *= size
+        inner, bias, outer, base = [part.astype(np.float64) for part in trainer.model]
+        sums = sum(inner[i][line[places + shift]] for i, shift in enumerate(AROUND)) + bias
+        hidden = np.maximum(sums, 0)
+        scores = hidden @ outer + base
+        chances = np.exp(scores - scores.max(1, keepdims=True))
+        error = (chances / chances.sum(1, keepdims=True) - np.eye(CLASSES)[line[places]]) / len(places)
+        back = error @ outer.T * (sums > 0)
+        expected = [np.zeros_like(inner), back.sum(0), hidden.T @ error, error.sum(0)]
+        for i, shift in enumerate(AROUND):
+            np.add.at(expected[0][i], line[places + shift], back)
+        for found, right in zip(trainer.slopes(line, places), expected):
+            assert found == pytest.approx(right, rel=1e-3, abs=1e-4 * np.abs(right).max())
+
+
+@pytest.mark.parametrize("held", [window_model._HELD_WORDS, 3])
+def test_words_are_parted_at_ascii_white_space_only(monkeypatch, held):
+    monkeypatch.setattr(window_model, "_HELD_WORDS", held)
+    texts = ["".join(f"a{chr(i)}b" for i in range(128)), " the  old\tdog\n", "", " \r\n", "the old the dog the", "\x0bdog\x0c"]
+    batches = [pa.RecordBatch.from_pydict({"text": some}) for some in (texts[:2], texts[2:4], texts[4:])]
+    found = Counter()
+    for batch in window_model._count_words(iter(batches)):
+        for row in batch.to_pylist():
+            found[row["word"].encode()] += row["count"]
+    assert found == Counter(word for text in texts for word in text.encode().split())
+    assert not list(window_model._count_words(iter([])))
+
+
+def test_words_of_texts_with_odd_white_space(spark):
+    texts = ["", "  ", " the  old\tdog\n", "gr\u00fcn\u00a0gras the\x0b", None, "the"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    words = window_model.Vocabulary(("the",), (1,) * 32, {"the": 6, "old": 4}, None)
+    rows = {r.doc_id: r for r in word_classes(docs, words).collect()}
+    ending = lambda word: 96 + zlib.crc32(word[-2:].encode()) % 32
+    assert [list(rows[i].classes) for i in range(6)] == [[], [], [0, ending("old"), ending("dog")], [ending("gras"), 0], [], [0]]
+    assert [rows[i].rare for i in range(6)] == ["", "", "dog", "gr\u00fcn\u00a0gras", "", ""]
+    assert [rows[i].log_counts for i in range(6)] == pytest.approx([0, 0, np.log(4), 0, 0, 0])
